@@ -65,10 +65,8 @@ def _window_views(views: DataFrame, run_date: dt.date, days: int) -> DataFrame:
     return views.where(in_period("enter_time", start, run_date))
 
 
-def page_transitions(
-    views: DataFrame, run_date: dt.date, days: int = 1, platform: str | None = None, dedupe: bool = False
-) -> DataFrame:
-    """``(from_page, to_page, pv)``: neighbouring views of a user, self-loops included."""
+def _transition_rows(views: DataFrame, run_date: dt.date, days: int, platform: str | None, dedupe: bool) -> DataFrame:
+    """Neighbouring view pairs of the window with the enter time of the first view."""
     rows = _window_views(views, run_date, days).where(
         F.col("user_id").isNotNull() & F.col("page_name").isNotNull() & F.col("enter_time").isNotNull()
     )
@@ -80,26 +78,74 @@ def page_transitions(
     return (
         with_following(rows, 1, ["page_name"])
         .where(F.size("following") == 1)
-        .groupBy(F.col("page_name").alias("from_page"), F.get("following", 0)["page_name"].alias("to_page"))
+        .select(
+            F.col("page_name").alias("from_page"),
+            F.get("following", 0)["page_name"].alias("to_page"),
+            "enter_time",
+        )
+    )
+
+
+def page_transitions(
+    views: DataFrame, run_date: dt.date, days: int = 1, platform: str | None = None, dedupe: bool = False
+) -> DataFrame:
+    """``(from_page, to_page, pv)``: neighbouring views of a user, self-loops included."""
+    return (
+        _transition_rows(views, run_date, days, platform, dedupe)
+        .groupBy("from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("pv"))
     )
 
 
-def conversion_rates(edges: DataFrame, base_rank: int) -> DataFrame:
-    """Start and step rates of a transition table.
+def transitions_by_horizon(
+    views: DataFrame, run_date: dt.date, horizons, platform: str | None = None, dedupe: bool = False
+) -> DataFrame:
+    """``(days, from_page, to_page, pv)`` for several windows ``[T - days, T)`` from one sequence pass.
+
+    Every window ends at ``T``, so a pair lies in a window exactly when its
+    first view does: the longest window is sequenced once and each pair is
+    counted in the windows that contain its first view.
+    """
+    pairs = _transition_rows(views, run_date, max(horizons), platform, dedupe)
+    counts = pairs.groupBy("from_page", "to_page").agg(
+        *[F.count_if(F.col("enter_time") >= F.lit(last_days(run_date, h)[0])).alias(f"pv{h}") for h in horizons]
+    )
+    stacked = F.array(*[F.struct(F.lit(h).alias("days"), F.col(f"pv{h}").alias("pv")) for h in horizons])
+    return counts.select("from_page", "to_page", F.inline(stacked)).where(F.col("pv") > 0)
+
+
+def _base(stats: DataFrame, base_rank: int) -> Column:
+    """The rank-1 or rank-2 count (ties kept) from a group's max, its multiplicity and the next value."""
+    if base_rank == 1:
+        return F.col("_m1")
+    return F.when(F.col("_n1") >= 2, F.col("_m1")).otherwise(F.col("_m2"))
+
 
-    ``base`` is the ``base_rank``-th largest ``pv`` with ties kept, taken as a
-    scalar subquery over a distributed top-k; no base means no rows.
-    ``inflow(a)`` sums the transitions into ``a``.
+def conversion_rates(edges: DataFrame, base_rank: int, groups: list[str]) -> DataFrame:
+    """Start and step rates of transition tables, one per ``groups`` value (such as the horizon).
+
+    ``base`` is the ``base_rank``-th largest ``pv`` of the group with ties kept
+    (rank 1 or 2), found by two aggregates over the edge table, which has one
+    row per distinct page pair; a group without it gives no rows.
+    ``inflow(a)`` sums the group's transitions into ``a``.
     """
-    top = edges.select("pv").orderBy(F.desc("pv")).limit(base_rank)
-    base = top.agg(F.when(F.count(F.lit(1)) >= base_rank, F.min("pv")).alias("base")).scalar()
-    inflow = edges.groupBy(F.col("to_page").alias("from_page")).agg(F.sum("pv").alias("inflow"))
-    rated = edges.join(inflow, "from_page", "inner").select(
+    top = edges.groupBy(*groups).agg(F.max("pv").alias("_m1"))
+    with_top = edges.join(top, groups, "inner")
+    stats = with_top.groupBy(*groups).agg(
+        F.max("_m1").alias("_m1"),
+        F.count_if(F.col("pv") == F.col("_m1")).alias("_n1"),
+        F.max(F.when(F.col("pv") < F.col("_m1"), F.col("pv"))).alias("_m2"),
+    )
+    base = stats.select(*groups, _base(stats, base_rank).alias("base"))
+    inflow = edges.groupBy(*groups, F.col("to_page").alias("from_page")).agg(F.sum("pv").alias("inflow"))
+    rated = edges.join(inflow, [*groups, "from_page"], "inner")
+    rated = rated.join(base, groups, "inner")
+    rated = rated.select(
+        *groups,
         "from_page",
         "to_page",
         "pv",
-        half_up_rate(F.col("pv"), base).alias("start_rate"),
+        half_up_rate(F.col("pv"), F.col("base")).alias("start_rate"),
         half_up_rate(F.col("pv"), F.col("inflow")).alias("step_rate"),
     )
     return rated.where(
@@ -113,9 +159,9 @@ def conversion_rates(edges: DataFrame, base_rank: int) -> DataFrame:
 def page_conversion(views: DataFrame, run_date: dt.date, days: int, platform: str) -> DataFrame:
     """Android rates use the second-largest count; iOS removes resent views and uses the largest."""
     ios = platform == "ios"
-    edges = page_transitions(views, run_date, days, platform=platform, dedupe=ios)
-    return conversion_rates(edges, 1 if ios else 2).select(
-        "from_page", "to_page", "pv", "start_rate", "step_rate", F.lit(platform).alias("platform"), F.lit(days).alias("days")
+    edges = transitions_by_horizon(views, run_date, (days,), platform=platform, dedupe=ios)
+    return conversion_rates(edges, 1 if ios else 2, ["days"]).select(
+        "from_page", "to_page", "pv", "start_rate", "step_rate", F.lit(platform).alias("platform"), "days"
     )
 
 
@@ -131,15 +177,15 @@ CONVERSION_HORIZONS = (1, 7, 14, 30)
 
 
 def page_conversion_report(views: DataFrame, run_date: dt.date, horizons=CONVERSION_HORIZONS) -> DataFrame:
-    """All platform and horizon combinations in one table; one read of the longest window."""
-    longest = _window_views(views, run_date, max(horizons)).select(
-        "user_id", "page_name", "enter_time", "leave_time", "platform"
+    """All platform and horizon combinations in one table: one sequence pass per platform."""
+    parts = []
+    for platform in ("android", "ios"):
+        ios = platform == "ios"
+        edges = transitions_by_horizon(views, run_date, horizons, platform=platform, dedupe=ios)
+        parts.append(conversion_rates(edges, 1 if ios else 2, ["days"]).withColumn("platform", F.lit(platform)))
+    return parts[0].unionByName(parts[1]).select(
+        "platform", "days", "from_page", "to_page", "pv", "start_rate", "step_rate"
     )
-    parts = [page_conversion(longest, run_date, days, platform) for platform in ("android", "ios") for days in horizons]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("platform", "days", "from_page", "to_page", "pv", "start_rate", "step_rate")
 
 
 # --- exits --------------------------------------------------------------------
@@ -251,8 +297,8 @@ def _paths_expr(layers: Column, pages: Column) -> Column:
     return chosen
 
 
-def navigation_paths(views: DataFrame, page_map: DataFrame, run_date: dt.date, days: int = 1) -> DataFrame:
-    """``(user_id, path, path_count)``: root-to-leaf paths matched in each user's views of the window.
+def path_emissions(views: DataFrame, page_map: DataFrame, run_date: dt.date, days: int = 1) -> DataFrame:
+    """``(user_id, path, enter_time)``: one row per path emitted, with the enter time of its first view.
 
     Views are joined to their depth first, so unmapped pages do not break a
     sequence; only views of depth 1 can start a path, and they are selected
@@ -269,8 +315,13 @@ def navigation_paths(views: DataFrame, page_map: DataFrame, run_date: dt.date, d
     steps = F.concat(F.array(F.struct(F.col("layer"), F.col("page_name"))), F.col("following"))
     layer_text = F.array_join(F.transform(steps, lambda x: x["layer"].cast("string")), "")
     pages = F.transform(steps, lambda x: x["page_name"])
+    return seq.select("user_id", F.explode(_paths_expr(layer_text, pages)).alias("path"), "enter_time")
+
+
+def navigation_paths(views: DataFrame, page_map: DataFrame, run_date: dt.date, days: int = 1) -> DataFrame:
+    """``(user_id, path, path_count)``: root-to-leaf paths matched in each user's views of the window."""
     return (
-        seq.select("user_id", F.explode(_paths_expr(layer_text, pages)).alias("path"))
+        path_emissions(views, page_map, run_date, days)
         .groupBy("user_id", "path")
         .agg(F.count(F.lit(1)).alias("path_count"))
     )
@@ -319,10 +370,23 @@ PATH_HORIZONS = (1, 7, 30)
 
 
 def path_report(views: DataFrame, page_map: DataFrame, run_date: dt.date, horizons=PATH_HORIZONS) -> DataFrame:
-    """Path totals of each horizon, each computed on its own window."""
-    longest = _window_views(views, run_date, max(horizons))
-    parts = [path_totals(longest, page_map, run_date, days) for days in horizons]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("days", "path", "platform", "path_count", "report_date")
+    """Path totals of each horizon from one pass over the longest window.
+
+    A path lies inside a window ``[T - days, T)`` exactly when its first view
+    does, because the rest of the path follows it and every window ends at
+    ``T``; each emission is counted in the windows holding its first view.
+    """
+    d = report_day(run_date)
+    counts = (
+        path_emissions(views, page_map, run_date, max(horizons))
+        .withColumn("platform", path_platform(F.col("path")))
+        .where(F.col("platform").isNotNull())
+        .groupBy("path", "platform")
+        .agg(*[F.count_if(F.col("enter_time") >= F.lit(last_days(run_date, h)[0])).alias(f"c{h}") for h in horizons])
+    )
+    stacked = F.array(*[F.struct(F.lit(h).alias("days"), F.col(f"c{h}").alias("path_count")) for h in horizons])
+    return (
+        counts.select("path", "platform", F.inline(stacked))
+        .where(F.col("path_count") > 0)
+        .select("days", "path", "platform", "path_count", F.lit(d).alias("report_date"))
+    )
