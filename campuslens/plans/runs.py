@@ -28,16 +28,17 @@ def _write(spark: SparkSession, out: str, reports: dict[str, DataFrame]) -> Data
             sinks.append_report(df, path)
         else:
             sinks.replace_report(df, path)
-        written.append((name, path))
+        written.append((name, path, df.schema))
     return _summary(spark, written)
 
 
-def _summary(spark: SparkSession, written: list[tuple[str, str]]) -> DataFrame:
+def _summary(spark: SparkSession, written: list[tuple]) -> DataFrame:
+    """One row per written report, counted from what was written (an empty report has 0 rows)."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("path")
         )
-        for name, path in written
+        for name, path, schema in written
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -104,7 +105,7 @@ def device_totals_run(spark: SparkSession, root: str, run_date=None, store: str
         if previous is None:
             previous = devices.totals_from_scratch(kind, t.login_logs, T - dt.timedelta(days=1))
         path = sinks.write_snapshot(devices.advance_totals(kind, previous, t.login_logs, T), root_k, T)
-        written.append((f"{kind}_totals", path))
+        written.append((f"{kind}_totals", path, previous.schema))
     return _summary(spark, written)
 
 
@@ -125,7 +126,7 @@ def daily_usage_run(spark: SparkSession, root: str, run_date=None, store: str |
             "stay_time_buckets": audience.stay_time_buckets(t.app_sessions, T),
         },
     )
-    return summary.unionByName(_summary(spark, [("user_usage_totals", totals_path)]))
+    return summary.unionByName(_summary(spark, [("user_usage_totals", totals_path, totals.schema)]))
 
 
 def weekly_report_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
