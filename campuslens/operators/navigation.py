@@ -24,34 +24,36 @@ from campuslens.functions.numbers import half_up_rate
 VIEW_ORDER = ["enter_time", "page_name", "_leave_is_null", "leave_time"]
 
 
-def with_following(rows: DataFrame, n: int, fields: list[str], user: str = "user_id") -> DataFrame:
-    """Add ``following``: the next ``n`` rows' ``fields`` of the same user, in sequence order.
+def with_following(rows: DataFrame, n: int, fields: list[str], keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Add ``following``: the next ``n`` rows' ``fields`` of the same sequence, in order.
 
-    ``rows`` needs ``user``, ``enter_time``, ``page_name`` and ``leave_time``.
-    ``following`` has fewer than ``n`` entries near the end of a user's sequence.
+    A sequence is the rows sharing ``keys`` (a user, or a user on one platform).
+    ``rows`` needs the keys, ``enter_time``, ``page_name`` and ``leave_time``.
+    ``following`` has fewer than ``n`` entries near the end of a sequence.
     """
+    keys = list(keys)
     item = F.struct(*[F.col(f) for f in fields])
     keyed = rows.withColumn("_bucket", F.date_trunc("hour", "enter_time")).withColumn(
         "_leave_is_null", F.col("leave_time").isNull()
     )
-    w = Window.partitionBy(user, "_bucket").orderBy(*VIEW_ORDER)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*VIEW_ORDER)
     ranked = keyed.withColumn("_rn", F.row_number().over(w)).withColumn(
         "_ahead", F.collect_list(item).over(w.rowsBetween(1, n))
     )
     heads = (
         ranked.where(F.col("_rn") <= n)
-        .groupBy(user, "_bucket")
+        .groupBy(*keys, "_bucket")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), item.alias("_it")))).alias("_firsts"))
-        .select(user, "_bucket", F.transform("_firsts", lambda x: x["_it"]).alias("_head"))
+        .select(*keys, "_bucket", F.transform("_firsts", lambda x: x["_it"]).alias("_head"))
     )
-    wb = Window.partitionBy(user).orderBy("_bucket")
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
     tails = heads.select(
-        user,
+        *keys,
         "_bucket",
         F.slice(F.flatten(F.collect_list("_head").over(wb.rowsBetween(1, n))), 1, n).alias("_tail"),
     )
     return (
-        ranked.join(tails, [user, "_bucket"], "inner")
+        ranked.join(tails, [*keys, "_bucket"], "inner")
         .withColumn("following", F.slice(F.concat("_ahead", "_tail"), 1, n))
         .drop("_bucket", "_leave_is_null", "_rn", "_ahead", "_tail")
     )
@@ -65,20 +67,45 @@ def _window_views(views: DataFrame, run_date: dt.date, days: int) -> DataFrame:
     return views.where(in_period("enter_time", start, run_date))
 
 
-def _transition_rows(views: DataFrame, run_date: dt.date, days: int, platform: str | None, dedupe: bool) -> DataFrame:
-    """Neighbouring view pairs of the window with the enter time of the first view."""
+PLATFORMS = ("android", "ios")
+# Platforms whose logs resend views: one view is kept per user, page and enter time.
+RESENDING_PLATFORMS = ("ios",)
+
+
+def _transition_rows(
+    views: DataFrame, run_date: dt.date, days: int, platforms=None, dedupe_platforms=()
+) -> DataFrame:
+    """Neighbouring view pairs ``(platform, from_page, to_page, enter_time)`` of the window.
+
+    With ``platforms`` each platform's views form their own sequences and one
+    sequencing pass serves all of them; otherwise a user's views form one
+    sequence whatever the platform (``platform`` is then null).  Views of the
+    ``dedupe_platforms`` (``True`` for all views) are first reduced to one per
+    user, page and enter time.
+    """
     rows = _window_views(views, run_date, days).where(
         F.col("user_id").isNotNull() & F.col("page_name").isNotNull() & F.col("enter_time").isNotNull()
     )
-    if platform is not None:
-        rows = rows.where(F.col("platform") == F.lit(platform))
-    rows = rows.select("user_id", "page_name", "enter_time", "leave_time")
-    if dedupe:
-        rows = rows.dropDuplicates(["user_id", "page_name", "enter_time"])
+    if platforms is None:
+        rows = rows.select("user_id", F.lit(None).cast("string").alias("platform"), "page_name", "enter_time", "leave_time")
+        keys: tuple[str, ...] = ("user_id",)
+    else:
+        rows = rows.where(F.col("platform").isin(*platforms)).select(
+            "user_id", "platform", "page_name", "enter_time", "leave_time"
+        )
+        keys = ("user_id", "platform")
+    once_per_view = ["user_id", "platform", "page_name", "enter_time"]
+    if dedupe_platforms is True:
+        rows = rows.dropDuplicates(once_per_view)
+    elif dedupe_platforms:
+        resending = F.col("platform").isin(*dedupe_platforms)
+        once = rows.where(resending).dropDuplicates(once_per_view)
+        rows = rows.where(~resending).unionByName(once)
     return (
-        with_following(rows, 1, ["page_name"])
+        with_following(rows, 1, ["page_name"], keys)
         .where(F.size("following") == 1)
         .select(
+            "platform",
             F.col("page_name").alias("from_page"),
             F.get("following", 0)["page_name"].alias("to_page"),
             "enter_time",
@@ -90,66 +117,75 @@ def page_transitions(
     views: DataFrame, run_date: dt.date, days: int = 1, platform: str | None = None, dedupe: bool = False
 ) -> DataFrame:
     """``(from_page, to_page, pv)``: neighbouring views of a user, self-loops included."""
-    return (
-        _transition_rows(views, run_date, days, platform, dedupe)
-        .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("pv"))
-    )
+    platforms = None if platform is None else (platform,)
+    rows = _transition_rows(views, run_date, days, platforms, dedupe)
+    return rows.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("pv"))
 
 
 def transitions_by_horizon(
-    views: DataFrame, run_date: dt.date, horizons, platform: str | None = None, dedupe: bool = False
+    views: DataFrame, run_date: dt.date, horizons, platforms=PLATFORMS, dedupe_platforms=RESENDING_PLATFORMS
 ) -> DataFrame:
-    """``(days, from_page, to_page, pv)`` for several windows ``[T - days, T)`` from one sequence pass.
+    """``(platform, days, from_page, to_page, pv)`` for several windows ``[T - days, T)`` in one pass.
 
     Every window ends at ``T``, so a pair lies in a window exactly when its
     first view does: the longest window is sequenced once and each pair is
     counted in the windows that contain its first view.
     """
-    pairs = _transition_rows(views, run_date, max(horizons), platform, dedupe)
-    counts = pairs.groupBy("from_page", "to_page").agg(
+    pairs = _transition_rows(views, run_date, max(horizons), platforms, dedupe_platforms)
+    counts = pairs.groupBy("platform", "from_page", "to_page").agg(
         *[F.count_if(F.col("enter_time") >= F.lit(last_days(run_date, h)[0])).alias(f"pv{h}") for h in horizons]
     )
     stacked = F.array(*[F.struct(F.lit(h).alias("days"), F.col(f"pv{h}").alias("pv")) for h in horizons])
-    return counts.select("from_page", "to_page", F.inline(stacked)).where(F.col("pv") > 0)
+    return counts.select("platform", "from_page", "to_page", F.inline(stacked)).where(F.col("pv") > 0)
 
 
-def _base(stats: DataFrame, base_rank: int) -> Column:
-    """The rank-1 or rank-2 count (ties kept) from a group's max, its multiplicity and the next value."""
-    if base_rank == 1:
-        return F.col("_m1")
-    return F.when(F.col("_n1") >= 2, F.col("_m1")).otherwise(F.col("_m2"))
+def base_rank_of(platform: Column) -> Column:
+    """iOS rates are based on the largest transition count, Android on the second largest."""
+    return F.when(platform == "ios", F.lit(1)).otherwise(F.lit(2))
 
 
-def conversion_rates(edges: DataFrame, base_rank: int, groups: list[str]) -> DataFrame:
-    """Start and step rates of transition tables, one per ``groups`` value (such as the horizon).
+EDGE_TYPE = "struct<from_page:string,to_page:string,pv:bigint,base:bigint>"
 
-    ``base`` is the ``base_rank``-th largest ``pv`` of the group with ties kept
-    (rank 1 or 2), found by two aggregates over the edge table, which has one
-    row per distinct page pair; a group without it gives no rows.
-    ``inflow(a)`` sums the group's transitions into ``a``.
+
+def conversion_rates(edges: DataFrame, groups: list[str], base_rank: Column) -> DataFrame:
+    """Start and step rates of transition tables, one per ``groups`` value (platform and horizon).
+
+    The edge table is read once.  Per group, windows give the largest count,
+    how often it occurs and the next smaller count, from which the base of rank
+    1 or 2 (ties kept) follows; a group without it gives no rows.  For
+    ``inflow(a)``, the sum of the group's transitions into ``a``, every edge is
+    also listed under its target page and a window over ``(group, page)`` sums
+    them.  Groups hold one row per distinct page pair, never raw views.
     """
-    top = edges.groupBy(*groups).agg(F.max("pv").alias("_m1"))
-    with_top = edges.join(top, groups, "inner")
-    stats = with_top.groupBy(*groups).agg(
-        F.max("_m1").alias("_m1"),
-        F.count_if(F.col("pv") == F.col("_m1")).alias("_n1"),
-        F.max(F.when(F.col("pv") < F.col("_m1"), F.col("pv"))).alias("_m2"),
+    g = Window.partitionBy(*groups)
+    e = edges.withColumn("_m1", F.max("pv").over(g))
+    e = e.withColumn("_n1", F.sum((F.col("pv") == F.col("_m1")).cast("long")).over(g)).withColumn(
+        "_m2", F.max(F.when(F.col("pv") < F.col("_m1"), F.col("pv"))).over(g)
     )
-    base = stats.select(*groups, _base(stats, base_rank).alias("base"))
-    inflow = edges.groupBy(*groups, F.col("to_page").alias("from_page")).agg(F.sum("pv").alias("inflow"))
-    rated = edges.join(inflow, [*groups, "from_page"], "inner")
-    rated = rated.join(base, groups, "inner")
-    rated = rated.select(
+    base = F.when(base_rank == 1, F.col("_m1")).when(F.col("_n1") >= 2, F.col("_m1")).otherwise(F.col("_m2"))
+    edge = F.struct(F.col("from_page"), F.col("to_page"), F.col("pv"), base.alias("base"))
+    roles = e.select(
+        *groups,
+        F.explode(
+            F.array(
+                F.struct(F.col("to_page").alias("page"), F.col("pv").alias("in_pv"), F.lit(None).cast(EDGE_TYPE).alias("edge")),
+                F.struct(F.col("from_page").alias("page"), F.lit(0).cast("long").alias("in_pv"), edge.alias("edge")),
+            )
+        ).alias("r"),
+    ).select(*groups, "r.page", "r.in_pv", "r.edge")
+    w = Window.partitionBy(*groups, "page")
+    with_inflow = roles.withColumn("inflow", F.sum("in_pv").over(w)).where(F.col("edge").isNotNull())
+    rated = with_inflow.select(
         *groups,
-        "from_page",
-        "to_page",
-        "pv",
-        half_up_rate(F.col("pv"), F.col("base")).alias("start_rate"),
-        half_up_rate(F.col("pv"), F.col("inflow")).alias("step_rate"),
+        F.col("edge.from_page").alias("from_page"),
+        F.col("edge.to_page").alias("to_page"),
+        F.col("edge.pv").alias("pv"),
+        half_up_rate(F.col("edge.pv"), F.col("edge.base")).alias("start_rate"),
+        half_up_rate(F.col("edge.pv"), F.col("inflow")).alias("step_rate"),
     )
     return rated.where(
         (F.col("from_page") != F.col("to_page"))
+        & (F.col("step_rate").isNotNull())
         & F.col("start_rate").isNotNull()
         & (F.col("start_rate") <= 1)
         & (F.col("step_rate") <= 1)
@@ -158,10 +194,9 @@ def conversion_rates(edges: DataFrame, base_rank: int, groups: list[str]) -> Dat
 
 def page_conversion(views: DataFrame, run_date: dt.date, days: int, platform: str) -> DataFrame:
     """Android rates use the second-largest count; iOS removes resent views and uses the largest."""
-    ios = platform == "ios"
-    edges = transitions_by_horizon(views, run_date, (days,), platform=platform, dedupe=ios)
-    return conversion_rates(edges, 1 if ios else 2, ["days"]).select(
-        "from_page", "to_page", "pv", "start_rate", "step_rate", F.lit(platform).alias("platform"), "days"
+    edges = transitions_by_horizon(views, run_date, (days,), (platform,))
+    return conversion_rates(edges, ["platform", "days"], base_rank_of(F.col("platform"))).select(
+        "from_page", "to_page", "pv", "start_rate", "step_rate", "platform", "days"
     )
 
 
@@ -177,13 +212,9 @@ CONVERSION_HORIZONS = (1, 7, 14, 30)
 
 
 def page_conversion_report(views: DataFrame, run_date: dt.date, horizons=CONVERSION_HORIZONS) -> DataFrame:
-    """All platform and horizon combinations in one table: one sequence pass per platform."""
-    parts = []
-    for platform in ("android", "ios"):
-        ios = platform == "ios"
-        edges = transitions_by_horizon(views, run_date, horizons, platform=platform, dedupe=ios)
-        parts.append(conversion_rates(edges, 1 if ios else 2, ["days"]).withColumn("platform", F.lit(platform)))
-    return parts[0].unionByName(parts[1]).select(
+    """All platform and horizon combinations in one table from one sequencing pass."""
+    edges = transitions_by_horizon(views, run_date, horizons)
+    return conversion_rates(edges, ["platform", "days"], base_rank_of(F.col("platform"))).select(
         "platform", "days", "from_page", "to_page", "pv", "start_rate", "step_rate"
     )
 
