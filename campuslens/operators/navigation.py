@@ -40,12 +40,21 @@ def with_following(rows: DataFrame, n: int, fields: list[str], keys: tuple[str,
     ranked = keyed.withColumn("_rn", F.row_number().over(w)).withColumn(
         "_ahead", F.collect_list(item).over(w.rowsBetween(1, n))
     )
-    heads = (
-        ranked.where(F.col("_rn") <= n)
-        .groupBy(*keys, "_bucket")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), item.alias("_it")))).alias("_firsts"))
-        .select(*keys, "_bucket", F.transform("_firsts", lambda x: x["_it"]).alias("_head"))
-    )
+    if n == 1:
+        # the first row of a bucket is its smallest sort key: a plain aggregate,
+        # combined map side, instead of a second pass over the sorted window
+        heads = (
+            keyed.groupBy(*keys, "_bucket")
+            .agg(F.min(F.struct(*[F.col(c) for c in VIEW_ORDER], item.alias("_it"))).alias("_first"))
+            .select(*keys, "_bucket", F.array(F.col("_first._it")).alias("_head"))
+        )
+    else:
+        heads = (
+            ranked.where(F.col("_rn") <= n)
+            .groupBy(*keys, "_bucket")
+            .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), item.alias("_it")))).alias("_firsts"))
+            .select(*keys, "_bucket", F.transform("_firsts", lambda x: x["_it"]).alias("_head"))
+        )
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     tails = heads.select(
         *keys,
