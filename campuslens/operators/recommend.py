@@ -73,21 +73,31 @@ def topic_interests(calls: DataFrame, topics: DataFrame) -> DataFrame:
     return interests_from(views, topics, TOPIC, "topic_id", "view_time")
 
 
+def _micros(t: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, for range windows."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+
+
 def with_previous_interest(interests: DataFrame, profile: DataFrame, kind: ItemKind) -> DataFrame:
     """Add ``previous``: the latest interest of the user in the tag strictly before ``event_time``.
 
     Earlier interest comes from the other interest rows and from the stored
-    profile (``user_tags`` rows of this kind with an update time).  Times of
-    both are reduced to distinct ``(user, tag, time)`` and ``lag`` gives the
-    previous distinct time, which is the latest strictly earlier one.
+    profile (``user_tags`` rows of this kind with an update time).  Both are
+    put in one time line per ``(user, tag)`` and a range window ending one
+    microsecond before each row takes the latest earlier time, so interest
+    rows are read once and need no join back.
     """
     stored = profile.where(
         (F.col("tag_kind") == kind.name) & F.col("update_time").isNotNull() & F.col("tag").isNotNull()
-    ).select("user_id", "tag", F.col("update_time").alias("event_time"))
-    times = interests.select("user_id", "tag", "event_time").unionByName(stored).distinct()
-    w = Window.partitionBy("user_id", "tag").orderBy("event_time")
-    previous = times.withColumn("previous", F.lag("event_time").over(w))
-    return interests.join(previous, ["user_id", "tag", "event_time"], "left")
+    ).select("user_id", "tag", F.col("update_time").alias("event_time"), F.lit(False).alias("_event"))
+    events = interests.select("user_id", "tag", "event_time", F.lit(True).alias("_event"))
+    w = Window.partitionBy("user_id", "tag").orderBy(_micros(F.col("event_time"))).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        events.unionByName(stored)
+        .withColumn("previous", F.max("event_time").over(w))
+        .where(F.col("_event"))
+        .drop("_event")
+    )
 
 
 def substring_index(catalogue: DataFrame, kind: ItemKind) -> DataFrame:
@@ -117,23 +127,24 @@ def candidates(
     catalogue: DataFrame,
     reads: DataFrame,
     kind: ItemKind,
-    known: bool,
+    known: bool | None,
     days: int = RECENT_DAYS,
 ) -> DataFrame:
-    """``(user_id, tag, item_id, event_time)`` candidates of new (``known=False``) or known tags."""
-    rows = with_previous_interest(interests.select("user_id", "tag", "event_time"), profile, kind)
-    rows = rows.where(F.col("previous").isNotNull() if known else F.col("previous").isNull()).distinct()
+    """``(user_id, tag, item_id, event_time)`` candidates of new tags (``known=False``), known tags
+    (``known=True``) or both (``known=None``, one pass)."""
+    rows = with_previous_interest(interests.select("user_id", "tag", "event_time"), profile, kind).distinct()
+    if known is not None:
+        rows = rows.where(F.col("previous").isNotNull() if known else F.col("previous").isNull())
     matched = rows.join(substring_index(catalogue, kind), F.col("tag") == F.col("fragment"), "inner")
-    created, t = F.col("created_at"), F.col("event_time")
-    cond = created <= t
+    created, t, previous = F.col("created_at"), F.col("event_time"), F.col("previous")
     cutoff = _midnight_days_before(t, days)
-    if not known or kind.known_tag_age_limit:
-        cond = cond & ((created >= cutoff) if (kind.recent_inclusive and not known) else (created > cutoff))
-    if known:
-        cond = cond & (created > F.col("previous"))
+    new_ok = previous.isNull() & ((created >= cutoff) if kind.recent_inclusive else (created > cutoff))
+    known_ok = previous.isNotNull() & (created > previous)
+    if kind.known_tag_age_limit:
+        known_ok = known_ok & (created > cutoff)
     read = reads.where(F.col("item_kind") == kind.name).select("user_id", "item_id").distinct()
     return (
-        matched.where(cond)
+        matched.where((created <= t) & (new_ok | known_ok))
         .select("user_id", "tag", "item_id", "event_time")
         .join(read, ["user_id", "item_id"], "left_anti")
     )
@@ -174,6 +185,4 @@ def publish(cands: DataFrame, kind: ItemKind) -> tuple[DataFrame, DataFrame]:
 
 
 def all_candidates(interests, profile, catalogue, reads, kind: ItemKind, days: int = RECENT_DAYS) -> DataFrame:
-    return candidates(interests, profile, catalogue, reads, kind, False, days).unionByName(
-        candidates(interests, profile, catalogue, reads, kind, True, days)
-    )
+    return candidates(interests, profile, catalogue, reads, kind, None, days)

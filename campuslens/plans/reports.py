@@ -358,12 +358,12 @@ def topic_interests(spark, root, run_date=None):
     return recommend.topic_interests(_calls(t), t.topics)
 
 
-def _article_candidates(t: Tables, known: bool):
+def _article_candidates(t: Tables, known: bool | None):
     interests = recommend.article_interests(_calls(t), t.articles)
     return recommend.candidates(interests, t.user_tags, t.articles, t.item_reads, recommend.ARTICLE, known)
 
 
-def _topic_candidates(t: Tables, known: bool):
+def _topic_candidates(t: Tables, known: bool | None):
     interests = recommend.topic_interests(_calls(t), t.topics)
     return recommend.candidates(interests, t.user_tags, t.topics, t.item_reads, recommend.TOPIC, known)
 
@@ -386,24 +386,24 @@ def topic_candidates_known_tag(spark, root, run_date=None):
 
 def publish_article_recommendations(spark, root, run_date=None):
     t = Tables(spark, root)
-    cands = _article_candidates(t, False).unionByName(_article_candidates(t, True))
+    cands = _article_candidates(t, None)
     return recommend.publish(cands, recommend.ARTICLE)[0]
 
 
 def publish_topic_recommendations(spark, root, run_date=None):
     t = Tables(spark, root)
-    cands = _topic_candidates(t, False).unionByName(_topic_candidates(t, True))
+    cands = _topic_candidates(t, None)
     return recommend.publish(cands, recommend.TOPIC)[0]
 
 
 def article_audience(spark, root, run_date=None):
     """The distinct ``(article_id, user_id)`` audience of every article recommendation."""
     t = Tables(spark, root)
-    cands = _article_candidates(t, False).unionByName(_article_candidates(t, True))
+    cands = _article_candidates(t, None)
     return recommend.publish(cands, recommend.ARTICLE)[1]
 
 
 def topic_audience(spark, root, run_date=None):
     t = Tables(spark, root)
-    cands = _topic_candidates(t, False).unionByName(_topic_candidates(t, True))
+    cands = _topic_candidates(t, None)
     return recommend.publish(cands, recommend.TOPIC)[1]
