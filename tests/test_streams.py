@@ -70,3 +70,19 @@ def test_login_feed_matches_batch(spark):
     expected = jobs.login_locations(spark.read.parquet(os.path.join(root, "login_logs.parquet")))
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_collector_restart_picks_up_new_input_without_duplicates(spark):
+    """Half the input, a stop, then the rest (with a redelivered copy) arrives before the restart."""
+    source = spark.read.parquet(os.path.join(data_dir("sf0.01"), "api_log.parquet"))
+    folder = tempfile.mkdtemp(prefix="api-log-growing-")
+    work = tempfile.mkdtemp(prefix="collector-restart-")
+    source.where(F.col("offset") % 2 == 0).coalesce(1).write.parquet(os.path.join(folder, "first"))
+    jobs.collect_api_views(_stream_of(spark, folder, source.schema), f"{work}/out", f"{work}/checkpoint")
+    source.where(F.col("offset") % 2 == 1).coalesce(1).write.parquet(os.path.join(folder, "second"))
+    source.where(F.col("offset") % 10 == 0).coalesce(1).write.parquet(os.path.join(folder, "redelivered"))
+    jobs.collect_api_views(_stream_of(spark, folder, source.schema), f"{work}/out", f"{work}/checkpoint")
+    got = spark.read.parquet(f"{work}/out/question_views").drop("batch_id")
+    expected = ingest.question_views(ingest.parse_api_log(source)[0])
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
