@@ -92,11 +92,28 @@ def is_first_of_month(day: dt.date) -> bool:
     return day.day == 1
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_micros(t: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less wall time, computed from its fields.
+
+    Built from the date and the time of day, so no session time zone is involved
+    (differences of zone-aware timestamps shift by an hour across daylight-saving
+    changes; wall-clock differences do not).
+    """
+    c = F.col(t) if isinstance(t, str) else t
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * MICROS_PER_DAY + clock + seconds
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``, truncated toward zero; null if either is null."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e)
+    """Whole wall-clock seconds from ``start`` to ``end``, truncated toward zero; null if either is null."""
+    diff = wall_micros(end) - wall_micros(start)
+    whole = F.floor(F.abs(diff) / 1_000_000).cast("long")
+    return F.when(diff < 0, -whole).otherwise(whole)
 
 
 def capped_seconds(start: Column | str, end: Column | str, cap: int | None) -> Column:

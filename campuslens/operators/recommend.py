@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campuslens.functions.dates import wall_micros
 from campuslens.sources.ingest import article_reads, topic_views
 
 RECENT_DAYS = 50
@@ -73,9 +74,6 @@ def topic_interests(calls: DataFrame, topics: DataFrame) -> DataFrame:
     return interests_from(views, topics, TOPIC, "topic_id", "view_time")
 
 
-def _micros(t: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, for range windows."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
 
 
 def with_previous_interest(interests: DataFrame, profile: DataFrame, kind: ItemKind) -> DataFrame:
@@ -91,7 +89,7 @@ def with_previous_interest(interests: DataFrame, profile: DataFrame, kind: ItemK
         (F.col("tag_kind") == kind.name) & F.col("update_time").isNotNull() & F.col("tag").isNotNull()
     ).select("user_id", "tag", F.col("update_time").alias("event_time"), F.lit(False).alias("_event"))
     events = interests.select("user_id", "tag", "event_time", F.lit(True).alias("_event"))
-    w = Window.partitionBy("user_id", "tag").orderBy(_micros(F.col("event_time"))).rangeBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("user_id", "tag").orderBy(wall_micros("event_time")).rangeBetween(Window.unboundedPreceding, -1)
     return (
         events.unionByName(stored)
         .withColumn("previous", F.max("event_time").over(w))

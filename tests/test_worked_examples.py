@@ -291,3 +291,18 @@ def test_publish_suppresses_within_a_day(spark):
     got = sorted((r.article_id, r.item_time) for r in items.collect())
     assert got == [(7, ts("2024-01-10 09:00:00")), (7, ts("2024-01-12 08:00:00")), (8, ts("2024-01-13 08:00:00"))]
     assert audience_rows.count() == 6
+
+
+def test_seconds_are_wall_clock_whatever_the_session_zone(spark):
+    from campuslens.functions.dates import seconds_between
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(ts("2024-03-10 01:59:59.900000"), ts("2024-03-10 03:00:00.100000")),
+             (ts("2024-03-10 03:00:00"), ts("2024-03-10 02:59:58.500000"))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        assert [r.s for r in df.select(seconds_between("a", "b").alias("s")).collect()] == [3600, -1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
