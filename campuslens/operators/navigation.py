@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campuslens.functions.dates import in_period, last_days, report_day
+from campuslens.functions.dates import in_period, last_days, report_day, wall_micros
 from campuslens.functions.numbers import half_up_rate
 
 VIEW_ORDER = ["enter_time", "page_name", "_leave_is_null", "leave_time"]
@@ -33,7 +33,8 @@ def with_following(rows: DataFrame, n: int, fields: list[str], keys: tuple[str,
     """
     keys = list(keys)
     item = F.struct(*[F.col(f) for f in fields])
-    keyed = rows.withColumn("_bucket", F.date_trunc("hour", "enter_time")).withColumn(
+    # hour index of the wall time; zone-free, so buckets follow the sequence order
+    keyed = rows.withColumn("_bucket", F.floor(wall_micros("enter_time") / 3_600_000_000).cast("long")).withColumn(
         "_leave_is_null", F.col("leave_time").isNull()
     )
     w = Window.partitionBy(*keys, "_bucket").orderBy(*VIEW_ORDER)
