@@ -109,6 +109,27 @@ def wall_micros(t: Column | str) -> Column:
     return days * MICROS_PER_DAY + clock + seconds
 
 
+def _two_digits(v: Column) -> Column:
+    return F.lpad(v.cast("string"), 2, "0")
+
+
+def wall_text(t: Column | str, pattern: str) -> Column:
+    """``HH``, ``HH:mm`` or ``yyyy-MM-dd HH`` text of a zone-less time, built from its fields.
+
+    ``date_format`` would pass the value through the session time zone, which
+    moves wall times that fall in a daylight-saving gap.
+    """
+    c = F.col(t) if isinstance(t, str) else t
+    hour = _two_digits(F.hour(c))
+    if pattern == "HH":
+        return hour
+    if pattern == "HH:mm":
+        return F.concat(hour, F.lit(":"), _two_digits(F.minute(c)))
+    if pattern == "yyyy-MM-dd HH":
+        return F.concat(F.to_date(c).cast("string"), F.lit(" "), hour)
+    raise ValueError(f"unsupported pattern {pattern}")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole wall-clock seconds from ``start`` to ``end``, truncated toward zero; null if either is null."""
     diff = wall_micros(end) - wall_micros(start)

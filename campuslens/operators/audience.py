@@ -23,6 +23,7 @@ from campuslens.functions.dates import (
     period_label,
     previous_month,
     ts_lit,
+    wall_text,
 )
 from campuslens.functions.places import place_ok
 
@@ -116,7 +117,7 @@ def hourly_active_users(logins: DataFrame, run_date: dt.date) -> DataFrame:
     d = run_date - dt.timedelta(days=1)
     return (
         logins.where(in_period("login_time", d, run_date))
-        .groupBy(F.date_format("login_time", "HH").alias("time_section"))
+        .groupBy(wall_text("login_time", "HH").alias("time_section"))
         .agg(F.countDistinct("user_id").alias("uv"), F.count(F.lit(1)).alias("pv"))
         .select("time_section", "uv", "pv", F.lit(d).alias("report_date"))
     )
@@ -189,7 +190,7 @@ def user_place_hours(logins: DataFrame, run_date: dt.date) -> DataFrame:
     return (
         logins.where(in_period("login_time", d, run_date))
         .where(place_ok(False))
-        .groupBy(*PLACE_KEY, F.date_format("login_time", "yyyy-MM-dd HH").alias("time_section"))
+        .groupBy(*PLACE_KEY, wall_text("login_time", "yyyy-MM-dd HH").alias("time_section"))
         .agg(F.count(F.lit(1)).alias("login_count"))
         .select(*PLACE_KEY, "time_section", "login_count", F.lit(d).alias("report_date"))
     )
@@ -214,7 +215,7 @@ def ad_clicks_by_minute(views: DataFrame, run_date: dt.date, slots=DEFAULT_AD_SL
     return (
         views.where(in_period("enter_time", d, run_date))
         .select("user_id", "enter_time", F.explode(matched).alias("ad_name"))
-        .groupBy("ad_name", F.date_format("enter_time", "HH:mm").alias("click_time_section"))
+        .groupBy("ad_name", wall_text("enter_time", "HH:mm").alias("click_time_section"))
         .agg(F.count("user_id").alias("click_number"), F.countDistinct("user_id").alias("user_number"))
         .select("ad_name", "click_time_section", "click_number", "user_number", F.lit(d).alias("report_date"))
     )

@@ -15,7 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.functions.dates import capped_seconds, in_period, last_days, report_day, seconds_between, ts_lit
+from campuslens.functions.dates import (
+    capped_seconds,
+    in_period,
+    last_days,
+    report_day,
+    seconds_between,
+    ts_lit,
+    wall_text,
+)
 
 MODULE_CAP_SECONDS = 1800
 RETENTION_OFFSETS = (1, 3, 7, 14, 30)
@@ -62,7 +70,7 @@ def module_usage_hourly(views: DataFrame, page_map: DataFrame, run_date: dt.date
     return (
         _day_views(views, run_date)
         .join(page_map.select("page_name", "module_name"), "page_name", "left")
-        .groupBy("module_name", F.date_format("enter_time", "HH").alias("time_section"))
+        .groupBy("module_name", wall_text("enter_time", "HH").alias("time_section"))
         .agg(F.countDistinct("user_id").alias("user_number"), F.count("user_id").alias("use_number"))
         .select("module_name", "time_section", "user_number", "use_number", F.lit(d).alias("report_date"))
     )

@@ -306,3 +306,15 @@ def test_seconds_are_wall_clock_whatever_the_session_zone(spark):
         assert [r.s for r in df.select(seconds_between("a", "b").alias("s")).collect()] == [3600, -1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hour_labels_ignore_the_session_zone(spark):
+    from campuslens.functions.dates import wall_text
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(ts("2024-03-10 02:30:00"),)], "a timestamp_ntz")
+        row = df.select(wall_text("a", "HH").alias("h"), wall_text("a", "HH:mm").alias("m"), wall_text("a", "yyyy-MM-dd HH").alias("d")).first()
+        assert (row.h, row.m, row.d) == ("02", "02:30", "2024-03-10 02")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
