@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.functions.dates import capped_seconds, report_day, ts_lit
+from campuslens.functions.dates import capped_seconds, in_period, report_day, ts_lit
 
 REGION = ["province_id", "city_id", "area_id"]
 SEGMENTS = ("continuous", "loyal", "returning", "lost")
@@ -69,8 +69,16 @@ def segment_flags(active_days: DataFrame, run_date: dt.date) -> DataFrame:
     )
 
 
+# Days of activity the segments look at: twelve weeks before the run date.
+SEGMENT_HORIZON_DAYS = 84
+
+
 def _segment_counts(logins: DataFrame, user_reports: DataFrame, run_date: dt.date) -> DataFrame:
-    flags = segment_flags(user_active_days(logins), run_date)
+    # bound the launches by time first, so the scan reads only the twelve weeks it needs
+    recent = logins.where(
+        in_period("login_time", run_date - dt.timedelta(days=SEGMENT_HORIZON_DAYS), run_date)
+    )
+    flags = segment_flags(user_active_days(recent), run_date)
     flagged = flags.where(F.col("continuous") | F.col("loyal") | F.col("returning") | F.col("lost"))
     return (
         flagged.join(user_regions(user_reports), "user_id", "inner")

@@ -123,12 +123,25 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
+def _key_range(df: DataFrame, key: str):
+    """Smallest and largest key of a micro-batch (one row), to prune the earlier output by file statistics."""
+    return df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+
+
+def earlier_keys(spark: SparkSession, path: str, batch_id: int, key: str, bounds) -> DataFrame | None:
+    """Keys written by earlier batches within ``bounds``; the range filter reaches the Parquet scan."""
+    earlier = _earlier(spark, path, batch_id)
+    if earlier is None or bounds is None or bounds["lo"] is None:
+        return None
+    return earlier.where(F.col(key).between(bounds["lo"], bounds["hi"])).select(key)
+
+
 def write_new_by_key(df: DataFrame, batch_id: int, path: str, key: str) -> None:
     """Write rows whose ``key`` is not in an earlier batch of ``path`` into partition ``batch_id``."""
     fresh = df.dropDuplicates([key])
-    earlier = _earlier(df.sparkSession, path, batch_id)
+    earlier = earlier_keys(df.sparkSession, path, batch_id, key, _key_range(fresh, key))
     if earlier is not None:
-        fresh = fresh.join(earlier.select(key), key, "left_anti")
+        fresh = fresh.join(earlier, key, "left_anti")
     write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
@@ -174,9 +187,10 @@ def recommend_batch(
     else:
         views = ingest.topic_views(calls).where(F.col("view_time").isNotNull())
         interests = recommend.interests_from(views, catalogue, kind, "topic_id", "view_time")
+    seen = earlier_keys(spark, interests_path, batch_id, "offset", _key_range(calls, "offset"))
+    if seen is not None:
+        interests = interests.join(seen.distinct(), "offset", "left_anti")
     earlier = _earlier(spark, interests_path, batch_id)
-    if earlier is not None:
-        interests = interests.join(earlier.select("offset").distinct(), "offset", "left_anti")
     interests = interests.persist()
     stored = profile.select("user_id", "tag", "tag_kind", "level", "update_time")
     if earlier is not None:
