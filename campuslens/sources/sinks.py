@@ -63,6 +63,14 @@ def replace_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def append_catalog_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to a table of the session catalog, creating it on first use."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
 # --- snapshots ----------------------------------------------------------------
 
 

@@ -48,6 +48,29 @@ class Tables:
         return load(self.spark, self.root, name)
 
 
+def scan_dated_logs(
+    spark: SparkSession, root: str, name: str, run_date, days: int | None, platform: str | None = None
+) -> DataFrame:
+    """A log table limited to the log files of ``[T - days, T)`` (all before ``T`` when ``days`` is None).
+
+    The filter is on ``log_date``, the day of the log file, so with a table
+    partitioned by that column Spark prunes whole partitions; ``platform``
+    keeps one platform's logs where the table has that column.
+    """
+    t = as_date(run_date)
+    rows = load(spark, root, name).where(F.col("log_date") < F.lit(t))
+    if days is not None:
+        rows = rows.where(F.col("log_date") >= F.lit(t - dt.timedelta(days=days)))
+    if platform is not None:
+        rows = rows.where(F.col("platform") == F.lit(platform))
+    return rows
+
+
+def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table of the session catalog (for example a warehouse table)."""
+    return spark.table(name)
+
+
 def resolve_run_date(spark: SparkSession, root: str, run_date=None) -> dt.date:
     """The run date ``T`` of a job.
 

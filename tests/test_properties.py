@@ -107,3 +107,31 @@ def test_running_totals_equal_one_shot_sum(spark):
         stepped = devices.advance_totals(kind, previous, logins, RUN_DATE)
         one_shot = devices.totals_from_scratch(kind, logins, RUN_DATE)
         assert stepped.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stepped).count() == 0
+
+
+def test_sinks_replace_a_rerun_day_and_keep_snapshot_versions(spark, tmp_path):
+    from campuslens.sources import sinks
+
+    day1 = spark.createDataFrame([("a", 1, dt.date(2024, 1, 1))], "k string, v bigint, report_date date")
+    day2 = spark.createDataFrame([("a", 2, dt.date(2024, 1, 2))], "k string, v bigint, report_date date")
+    path = str(tmp_path / "report")
+    sinks.append_report(day1, path)
+    sinks.append_report(day2, path)
+    sinks.append_report(day2, path)
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == [1, 2]
+    store = str(tmp_path / "totals")
+    sinks.write_snapshot(day1.drop("report_date"), store, dt.date(2024, 1, 1))
+    previous = sinks.read_snapshot(spark, store, dt.date(2024, 1, 1))
+    sinks.write_snapshot(previous.withColumn("v", F.col("v") + 10), store, dt.date(2024, 1, 2))
+    assert sinks.read_snapshot(spark, store, dt.date(2024, 1, 1)).first().v == 1
+    assert sinks.read_snapshot(spark, store, dt.date(2024, 1, 2)).first().v == 11
+    changed = sinks.update_by_key(day1, spark.createDataFrame([("a", 5), ("zz", 9)], "k string, v bigint"), ["k"])
+    assert [(r.k, r.v) for r in changed.collect()] == [("a", 5)]
+
+
+def test_dated_log_scan_prunes_by_log_date(spark):
+    from campuslens.sources.tables import scan_dated_logs
+
+    rows = scan_dated_logs(spark, data_dir("sf0.01"), "page_views", RUN_DATE, 7, "ios")
+    bounds = rows.agg(F.min("log_date"), F.max("log_date"), F.countDistinct("platform")).first()
+    assert bounds[0] >= dt.date(2025, 11, 24) and bounds[1] <= dt.date(2025, 11, 30) and bounds[2] == 1
