@@ -110,10 +110,10 @@ def split_api_fields(value: Column) -> Column:
 def parse_api_log(api_log: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed calls ``(offset, user_id, path, call_time, item_id, field_count)`` and rejected records.
 
-    Copies of a record share its offset and value and are collapsed first, by
-    a hash aggregate on ``(offset, value)`` that combines copies map side.
+    Copies of a record share its offset and are collapsed first, one row per
+    offset; copies are combined map side before the shuffle on offset.
     """
-    records = api_log.select("offset", "value").distinct() if dedupe else api_log
+    records = api_log.dropDuplicates(["offset"]) if dedupe else api_log
     fields = split_api_fields(F.col("value"))
     parsed = records.select("offset", "value", fields.alias("fields"))
     n = F.size("fields")
