@@ -173,3 +173,19 @@ def exit_rate_run(spark: SparkSession, root: str, run_date=None, out: str | None
             "home_exit_rate": navigation.home_exit_rate(t.page_views, T),
         },
     )
+
+
+def module_retention_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """New users per module for ``D`` and the retention table advanced from its ``T - 1`` version.
+
+    Without a ``T - 1`` version the table is seeded once from all history; after
+    that each day reads only its own views.
+    """
+    t, T, store = _setup(spark, root, store, run_date, "module_retention_run")
+    previous = sinks.read_snapshot(spark, f"{store}/module_retention", T - dt.timedelta(days=1))
+    if previous is None:
+        previous = modules.module_retention(t.page_views, t.page_map, t.app_users, T - dt.timedelta(days=1))
+    table = modules.advance_module_retention(previous, t.page_views, t.page_map, t.app_users, T)
+    path = sinks.write_snapshot(table, f"{store}/module_retention", T)
+    summary = _write(spark, store, {"module_new_users": modules.module_new_users(t.page_views, t.page_map, t.app_users, T)})
+    return summary.unionByName(_summary(spark, [("module_retention", path, table.schema)]))

@@ -135,3 +135,22 @@ def test_dated_log_scan_prunes_by_log_date(spark):
     rows = scan_dated_logs(spark, data_dir("sf0.01"), "page_views", RUN_DATE, 7, "ios")
     bounds = rows.agg(F.min("log_date"), F.max("log_date"), F.countDistinct("platform")).first()
     assert bounds[0] >= dt.date(2025, 11, 24) and bounds[1] <= dt.date(2025, 11, 30) and bounds[2] == 1
+
+
+def test_retention_advanced_day_by_day_equals_one_shot(spark):
+    from campuslens.operators import modules
+
+    root = data_dir("odd")
+    views = spark.read.parquet(os.path.join(root, "page_views.parquet"))
+    page_map = spark.read.parquet(os.path.join(root, "page_map.parquet"))
+    users = spark.read.parquet(os.path.join(root, "app_users.parquet"))
+    start = dt.date(2025, 10, 20)
+    # seed with the one-shot table of the first day, then advance one day at a time
+    table = modules.module_retention(views, page_map, users, start)
+    day = start
+    while day < RUN_DATE:
+        day += dt.timedelta(days=1)
+        # materialise each day's table, as the daily job writes it, so plans stay small
+        table = spark.createDataFrame(modules.advance_module_retention(table, views, page_map, users, day).collect(), table.schema)
+    expected = modules.module_retention(views, page_map, users, RUN_DATE)
+    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
