@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campuslens.functions.dates import report_day
 from campuslens.operators import audience, content, devices, lifecycle, modules, navigation, recommend

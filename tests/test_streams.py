@@ -86,3 +86,26 @@ def test_collector_restart_picks_up_new_input_without_duplicates(spark):
     expected = ingest.question_views(ingest.parse_api_log(source)[0])
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_topic_recommender_does_not_depend_on_batches(spark):
+    folder = _split_api_log(spark, parts=3)
+    root = data_dir("sf0.01")
+    schema = spark.read.parquet(os.path.join(root, "api_log.parquet")).schema
+    work = tempfile.mkdtemp(prefix="topic-recommender-")
+    from campuslens.operators import recommend
+    from campuslens.sources.tables import load
+
+    jobs.run_recommender(
+        _stream_of(spark, folder, schema),
+        f"{work}/out",
+        f"{work}/checkpoint",
+        lambda: load(spark, root, "topics"),
+        lambda: load(spark, root, "user_tags"),
+        lambda: load(spark, root, "item_reads"),
+        recommend.TOPIC,
+    )
+    got = spark.read.parquet(f"{work}/out/audience").select("topic_id", "user_id").distinct()
+    expected = reports.topic_audience(spark, root)
+    assert got.exceptAll(expected).count() == 0
+    assert expected.exceptAll(got).count() == 0
