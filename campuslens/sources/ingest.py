@@ -121,15 +121,15 @@ def parse_api_log(api_log: DataFrame, dedupe: bool = True) -> tuple[DataFrame, D
         ~n.isin(15, 16), F.lit("field count")
     )
     accepted, rejected = _split(parsed, reason)
-    path = F.col("fields")[PATH_FIELD]
-    item = F.when(n == 16, F.col("fields")[ITEM_FIELD]).otherwise(
+    path = F.get("fields", PATH_FIELD)
+    item = F.when(n == 16, F.get("fields", ITEM_FIELD)).otherwise(
         F.when(F.length(path) > PATH_ITEM_OFFSET, F.substring(path, PATH_ITEM_OFFSET + 1, 1 << 30))
     )
     calls = accepted.select(
         "offset",
-        F.col("fields")[USER_FIELD].alias("user_id"),
+        F.get("fields", USER_FIELD).alias("user_id"),
         path.alias("path"),
-        parse_wall_time(F.col("fields")[TIME_FIELD]).alias("call_time"),
+        parse_wall_time(F.get("fields", TIME_FIELD)).alias("call_time"),
         item.alias("item_id"),
         n.cast("int").alias("field_count"),
     )
