@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.functions.dates import report_day
-from campuslens.operators import audience, content, devices, lifecycle, modules, navigation
+from campuslens.operators import alltime, audience, content, devices, lifecycle, modules, navigation
 from campuslens.sources import ingest, sinks
 from campuslens.sources.tables import Tables, resolve_run_date
 
@@ -189,3 +189,27 @@ def module_retention_run(spark: SparkSession, root: str, run_date=None, store: s
     path = sinks.write_snapshot(table, f"{store}/module_retention", T)
     summary = _write(spark, store, {"module_new_users": modules.module_new_users(t.page_views, t.page_map, t.app_users, T)})
     return summary.unionByName(_summary(spark, [("module_retention", path, table.schema)]))
+
+
+def all_time_mix_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """The all-time regional, device-model and screen reports over log files dated before ``T``.
+
+    Each report keeps a state of distinct ``(key, user)`` pairs as dated
+    versions; day ``D``'s log file is merged into the ``T - 1`` version, and
+    without one the state is seeded once from all earlier files.
+    """
+    t, T, store = _setup(spark, root, store, run_date, "all_time_mix_run")
+    d = report_day(T)
+    written = []
+    for kind in alltime.MIXES:
+        state_root = f"{store}/{kind}_pairs"
+        previous = sinks.read_snapshot(spark, state_root, d)
+        if previous is None:
+            previous = alltime.user_pairs(kind, alltime.log_files_of(t.login_logs, None, d))
+        pairs_path = sinks.write_snapshot(
+            alltime.advance_pairs(kind, previous, alltime.log_files_of(t.login_logs, d, T)), state_root, T
+        )
+        report = alltime.mix_from_pairs(kind, spark.read.parquet(pairs_path))
+        sinks.replace_report(report, f"{store}/{kind}")
+        written.append((kind, f"{store}/{kind}", report.schema))
+    return _summary(spark, written)

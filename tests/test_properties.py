@@ -154,3 +154,25 @@ def test_retention_advanced_day_by_day_equals_one_shot(spark):
         table = spark.createDataFrame(modules.advance_module_retention(table, views, page_map, users, day).collect(), table.schema)
     expected = modules.module_retention(views, page_map, users, RUN_DATE)
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["users_by_region", "device_model_mix", "screen_mix"])
+def test_all_time_pairs_advanced_by_file_equal_one_shot(spark, kind):
+    from campuslens.operators import alltime, audience, devices
+
+    logins = spark.read.parquet(os.path.join(data_dir("odd"), "login_logs.parquet"))
+    start = dt.date(2025, 11, 25)
+    pairs = alltime.user_pairs(kind, alltime.log_files_of(logins, None, start))
+    day = start
+    while day < RUN_DATE:
+        nxt = day + dt.timedelta(days=1)
+        pairs = alltime.advance_pairs(kind, pairs, alltime.log_files_of(logins, day, nxt))
+        day = nxt
+    got = alltime.mix_from_pairs(kind, pairs)
+    before = logins.where(F.col("log_date") < F.lit(RUN_DATE))
+    one_shot = {
+        "users_by_region": audience.users_by_region,
+        "device_model_mix": devices.device_model_mix,
+        "screen_mix": devices.screen_mix,
+    }[kind](before)
+    assert got.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(got).count() == 0
