@@ -318,3 +318,18 @@ def test_hour_labels_ignore_the_session_zone(spark):
         assert (row.h, row.m, row.d) == ("02", "02:30", "2024-03-10 02")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_calendar_gates(spark):
+    logins = spark.createDataFrame(
+        [("u1", ts("2025-12-01 08:00:00"), "P", "C", "A"), ("u1", ts("2025-11-20 08:00:00"), "P", "C", "A")],
+        "user_id string, login_time timestamp_ntz, province string, city string, area string",
+    )
+    tuesday = dt.date(2025, 12, 2)
+    assert audience.weekly_active_users(logins, tuesday).count() == 0
+    assert audience.monthly_active_users(logins, tuesday).count() == 0
+    assert [(r.period, r.open_count) for r in audience.app_opens(logins, tuesday).collect()] == [("d", 1)]
+    monday_first = dt.date(2025, 12, 1)
+    opens = {r.period: r.open_count for r in audience.app_opens(logins, monday_first).collect()}
+    assert opens == {"d": 0, "w": 0, "m": 1}
+    assert [r.active_date for r in audience.monthly_active_users(logins, monday_first).collect()] == ["2025-11"]
