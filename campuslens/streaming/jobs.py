@@ -195,6 +195,9 @@ def recommend_batch(
     stored = profile.select("user_id", "tag", "tag_kind", "level", "update_time")
     if earlier is not None:
         stored = stored.unionByName(_profile_rows(earlier, kind))
+    # only the batch's (user, tag) pairs need their earlier interest, so the
+    # growing profile is cut down to them before the time-ordered window
+    stored = stored.join(interests.select("user_id", "tag").distinct(), ["user_id", "tag"], "left_semi")
     cands = recommend.all_candidates(interests, stored, catalogue, reads, kind)
     items, audience = recommend.publish(cands, kind)
     earlier_items = _earlier(spark, items_path, batch_id)
