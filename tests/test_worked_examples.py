@@ -1,4 +1,4 @@
-"""Small hand-built inputs with known answers, including odd rows (nulls, repeats, ties)."""
+"""Small hand-built inputs (made up for the test) with known answers, including odd rows (nulls, repeats, ties)."""
 
 import datetime as dt
 
