@@ -213,3 +213,59 @@ def all_time_mix_run(spark: SparkSession, root: str, run_date=None, store: str |
         sinks.replace_report(report, f"{store}/{kind}")
         written.append((kind, f"{store}/{kind}", report.schema))
     return _summary(spark, written)
+
+
+def ingest_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
+    """Validate and store day ``D``'s raw rows, with quarantine tables for rejects.
+
+    Accepted page views go to ``page_views`` partitioned by ``view_date`` and
+    ``platform``, sessions to ``sessions`` by ``session_date``, camera viewings
+    to ``live_views`` by ``view_date``, and the user-day activity table to
+    ``user_active_days`` by ``activity_date``.  Each takes every row whose own
+    date is ``D``, whichever log file carried it, so a rerun replaces exactly
+    that day's partitions.  Rejected rows of day ``D``'s log file, with their
+    reason, go to ``quarantine/<table>`` under that day, so each input row
+    lands once, accepted by its date or rejected by its file.
+    """
+    t, T, out = _setup(spark, root, out, run_date, "ingest_run")
+    d = report_day(T)
+    day = F.lit(d)
+    written = []
+
+    def store(name, df, parts):
+        path = f"{out}/{name}"
+        sinks.write_partitions(df, path, parts)
+        written.append((name, path, df.schema))
+
+    def split_day(table, time_col, ingest_fn, date_col):
+        # accepted rows by their own date (any log file); rejects by the log file of D
+        rows = table.where((F.to_date(time_col) == day) | (F.col("log_date") == day))
+        accepted, rejected = ingest_fn(rows)
+        return accepted.where(F.col(date_col) == day), rejected.where(F.col("log_date") == day)
+
+    views, bad_views = split_day(t.page_views, "enter_time", ingest.ingest_page_views, "view_date")
+    store("page_views", views, ["view_date", "platform"])
+    store("quarantine/page_views", bad_views.withColumnRenamed("log_date", "ingest_date"), ["ingest_date"])
+    sessions, bad_sessions = split_day(t.app_sessions, "login_time", ingest.ingest_sessions, "session_date")
+    store("sessions", sessions, ["session_date"])
+    store("quarantine/sessions", bad_sessions.withColumnRenamed("log_date", "ingest_date"), ["ingest_date"])
+    live, bad_live = split_day(t.live_views, "start_time", ingest.ingest_live_views, "view_date")
+    store("live_views", live, ["view_date"])
+    store("quarantine/live_views", bad_live.withColumnRenamed("log_date", "ingest_date"), ["ingest_date"])
+    active = lifecycle.user_active_days(t.login_logs.where(F.to_date("login_time") == day))
+    store("user_active_days", active, ["activity_date"])
+    return _summary(spark, written)
+
+
+def api_log_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
+    """Parse the API log into typed calls by call date, with malformed records and their offsets quarantined."""
+    t, T, out = _setup(spark, root, out, run_date, "api_log_run")
+    calls, rejected = ingest.parse_api_log(t.api_log)
+    written = []
+    calls_path, rejects_path = f"{out}/api_calls", f"{out}/quarantine/api_log"
+    typed = calls.withColumn("call_date", F.to_date("call_time"))
+    sinks.write_partitions(typed, calls_path, ["call_date"])
+    written.append(("api_calls", calls_path, typed.schema))
+    sinks.replace_report(rejected, rejects_path)
+    written.append(("quarantine/api_log", rejects_path, rejected.schema))
+    return _summary(spark, written)

@@ -176,3 +176,25 @@ def test_all_time_pairs_advanced_by_file_equal_one_shot(spark, kind):
         "screen_mix": devices.screen_mix,
     }[kind](before)
     assert got.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(got).count() == 0
+
+
+def test_ingest_run_is_rerun_safe_and_places_each_row_once(spark, tmp_path):
+    from campuslens.plans import runs
+
+    root = data_dir("odd")
+    out = str(tmp_path / "ingest")
+    days = [dt.date(2025, 11, 29), dt.date(2025, 11, 30), dt.date(2025, 12, 1)]
+    for T in days:
+        runs.ingest_run(spark, root, T, out).collect()
+    runs.ingest_run(spark, root, days[-1], out).collect()
+    views = spark.read.parquet(os.path.join(root, "page_views.parquet"))
+    stored = spark.read.parquet(f"{out}/page_views")
+    first, last = days[0] - dt.timedelta(days=1), days[-1] - dt.timedelta(days=1)
+    in_range = F.to_date("enter_time").between(F.lit(first), F.lit(last))
+    expected = views.where(in_range & F.col("user_id").isNotNull() & F.col("page_name").isNotNull())
+    assert stored.count() == expected.count()
+    quarantined = spark.read.parquet(f"{out}/quarantine/page_views")
+    assert quarantined.count() == views.where(
+        F.col("log_date").between(F.lit(first), F.lit(last))
+        & (F.col("user_id").isNull() | F.col("page_name").isNull() | F.col("enter_time").isNull())
+    ).count()
