@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from campuslens.operators import recommend
 from campuslens.sources import ingest
+from campuslens.sources.lines import parse_login_messages
 from campuslens.sources.sinks import is_file, new_work_dir, path_exists, write_partitions
 from campuslens.sources.tables import load, table_path
 
@@ -114,6 +115,19 @@ def start_login_locations(logins: DataFrame, sink: str, checkpoint: str, availab
     return run_to_completion(writer, available_now)
 
 
+def start_login_message_feed(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """The login feed from raw launch messages (one or more comma-separated lines each)."""
+    valid, _ = parse_login_messages(messages)
+    writer = (
+        valid.select("user_id", "login_time", "province", "city", "area", "street", "lng", "lat")
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return run_to_completion(writer, available_now)
+
+
 # --- API collectors -----------------------------------------------------------
 
 

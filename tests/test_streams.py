@@ -109,3 +109,18 @@ def test_topic_recommender_does_not_depend_on_batches(spark):
     expected = reports.topic_audience(spark, root)
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_login_feed_from_raw_messages(spark):
+    folder = tempfile.mkdtemp(prefix="login-messages-")
+    # made-up launch messages for the test
+    with open(os.path.join(folder, "batch1.txt"), "w") as f:
+        f.write("u1,2024-01-28 08:00:01,iOS 10.2.1 iPhone 6s Plus 1.1.8,1080*1920,WIFI,P1,C1,A1,Main St,120.1,31.2\n")
+        f.write("u2,2024-01-28 08:00:02,Android 7 X 1.0.0,720*1280,,P1,C1,A1,Main St,120.1,31.2\n")
+    with open(os.path.join(folder, "batch2.txt"), "w") as f:
+        f.write(" u3 ,2024-01-28 09:00:00,Android 7 X 1.0.0,720*1280,4G,P2,C2,A2,High St,121.0,30.0\n")
+    work = tempfile.mkdtemp(prefix="login-feed-")
+    messages = spark.readStream.option("maxFilesPerTrigger", 1).text(folder)
+    jobs.start_login_message_feed(messages, f"{work}/out", f"{work}/checkpoint")
+    got = sorted((r.user_id, r.city) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [("u1", "C1"), ("u3", "C2")]
