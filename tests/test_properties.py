@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ def test_plan_has_no_cartesian_product_or_python(spark, name):
     df = getattr(reports, name)(spark, data_dir("sf0.01"), RUN_DATE)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+    # every window over event rows is partitioned: without a partition list the
+    # window spec starts with its first sort key
+    unpartitioned = re.findall(r"windowspecdefinition\([^,()]+ (?:ASC|DESC)", plan)
+    assert not unpartitioned
 
 
 def test_filters_reach_the_scan(spark):
