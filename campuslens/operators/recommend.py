@@ -80,21 +80,33 @@ def with_previous_interest(interests: DataFrame, profile: DataFrame, kind: ItemK
     """Add ``previous``: the latest interest of the user in the tag strictly before ``event_time``.
 
     Earlier interest comes from the other interest rows and from the stored
-    profile (``user_tags`` rows of this kind with an update time).  Both are
-    put in one time line per ``(user, tag)`` and a range window ending one
-    microsecond before each row takes the latest earlier time, so interest
-    rows are read once and need no join back.
+    profile (``user_tags`` rows of this kind with an update time), put in one
+    time line per ``(user, tag)``.  The line is split by day so that a very
+    active user and tag never land in one task: a range window inside each day
+    gives the latest earlier time of that day, and a window over the small
+    per-day maxima carries the latest time of all earlier days.
     """
     stored = profile.where(
         (F.col("tag_kind") == kind.name) & F.col("update_time").isNotNull() & F.col("tag").isNotNull()
     ).select("user_id", "tag", F.col("update_time").alias("event_time"), F.lit(False).alias("_event"))
     events = interests.select("user_id", "tag", "event_time", F.lit(True).alias("_event"))
-    w = Window.partitionBy("user_id", "tag").orderBy(wall_micros("event_time")).rangeBetween(Window.unboundedPreceding, -1)
+    line = events.unionByName(stored).withColumn("_day", F.to_date("event_time"))
+    same_day = (
+        Window.partitionBy("user_id", "tag", "_day")
+        .orderBy(wall_micros("event_time"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_days = Window.partitionBy("user_id", "tag").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        line.groupBy("user_id", "tag", "_day")
+        .agg(F.max("event_time").alias("_day_max"))
+        .select("user_id", "tag", "_day", F.max("_day_max").over(earlier_days).alias("_before"))
+    )
     return (
-        events.unionByName(stored)
-        .withColumn("previous", F.max("event_time").over(w))
+        line.withColumn("_within", F.max("event_time").over(same_day))
         .where(F.col("_event"))
-        .drop("_event")
+        .join(carried, ["user_id", "tag", "_day"], "inner")
+        .select("user_id", "tag", "event_time", F.greatest("_within", "_before").alias("previous"))
     )
 
 

@@ -333,3 +333,27 @@ def test_calendar_gates(spark):
     opens = {r.period: r.open_count for r in audience.app_opens(logins, monday_first).collect()}
     assert opens == {"d": 0, "w": 0, "m": 1}
     assert [r.active_date for r in audience.monthly_active_users(logins, monday_first).collect()] == ["2025-11"]
+
+
+def test_previous_interest_within_and_across_days(spark):
+    interests = spark.createDataFrame(
+        [("u", "art", ts("2024-01-01 10:00:00")), ("u", "art", ts("2024-01-01 12:00:00")),
+         ("u", "art", ts("2024-01-01 12:00:00")), ("u", "art", ts("2024-01-03 09:00:00")),
+         ("v", "art", ts("2024-01-01 11:00:00"))],
+        "user_id string, tag string, event_time timestamp_ntz",
+    )
+    profile = spark.createDataFrame(
+        [("u", "art", "article", 1, ts("2024-01-02 08:00:00")), ("u", "art", "topic", 1, ts("2024-01-02 23:00:00"))],
+        "user_id string, tag string, tag_kind string, level int, update_time timestamp_ntz",
+    )
+    got = sorted(
+        (r.user_id, r.event_time, r.previous)
+        for r in recommend.with_previous_interest(interests, profile, recommend.ARTICLE).collect()
+    )
+    assert got == [
+        ("u", ts("2024-01-01 10:00:00"), None),
+        ("u", ts("2024-01-01 12:00:00"), ts("2024-01-01 10:00:00")),
+        ("u", ts("2024-01-01 12:00:00"), ts("2024-01-01 10:00:00")),
+        ("u", ts("2024-01-03 09:00:00"), ts("2024-01-02 08:00:00")),
+        ("v", ts("2024-01-01 11:00:00"), None),
+    ]
