@@ -203,3 +203,19 @@ def test_ingest_run_is_rerun_safe_and_places_each_row_once(spark, tmp_path):
         F.col("log_date").between(F.lit(first), F.lit(last))
         & (F.col("user_id").isNull() | F.col("page_name").isNull() | F.col("enter_time").isNull())
     ).count()
+
+
+def test_device_totals_run_advances_stored_versions(spark, tmp_path):
+    from campuslens.operators import devices
+    from campuslens.plans import runs
+    from campuslens.sources import sinks
+
+    root = data_dir("odd")
+    store = str(tmp_path / "totals")
+    for T in (dt.date(2025, 11, 29), dt.date(2025, 11, 30), RUN_DATE, RUN_DATE):
+        runs.device_totals_run(spark, root, T, store).collect()
+    logins = spark.read.parquet(os.path.join(root, "login_logs.parquet"))
+    for kind in devices.TOTALS:
+        stored = sinks.read_snapshot(spark, f"{store}/{kind}_totals", RUN_DATE)
+        one_shot = devices.totals_from_scratch(kind, logins, RUN_DATE)
+        assert stored.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stored).count() == 0
