@@ -33,19 +33,26 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, root).login_logs``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, root).login_logs``.
+
+    Each table is opened once per accessor, so a job that uses a table in
+    several reports lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return load(self.spark, self.root, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return load(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = load(self.spark, self.root, name)
+        return self._opened[name]
 
 
 def scan_dated_logs(
