@@ -212,7 +212,8 @@ def recommend_batch(
     # only the batch's (user, tag) pairs need their earlier interest, so the
     # growing profile is cut down to them before the time-ordered window
     stored = stored.join(interests.select("user_id", "tag").distinct(), ["user_id", "tag"], "left_semi")
-    cands = recommend.all_candidates(interests, stored, catalogue, reads, kind)
+    # the batch's candidates feed both the item and the audience writes
+    cands = recommend.all_candidates(interests, stored, catalogue, reads, kind).persist()
     items, audience = recommend.publish(cands, kind)
     earlier_items = _earlier(spark, items_path, batch_id)
     if earlier_items is not None:
@@ -229,6 +230,7 @@ def recommend_batch(
     write_partitions(interests.select("*", tag), interests_path, ["batch_id"])
     write_partitions(items.select("*", tag), items_path, ["batch_id"])
     write_partitions(audience.select("*", tag), audience_path, ["batch_id"])
+    cands.unpersist()
     interests.unpersist()
 
 
