@@ -219,3 +219,13 @@ def test_device_totals_run_advances_stored_versions(spark, tmp_path):
         stored = sinks.read_snapshot(spark, f"{store}/{kind}_totals", RUN_DATE)
         one_shot = devices.totals_from_scratch(kind, logins, RUN_DATE)
         assert stored.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stored).count() == 0
+
+
+def test_command_line_writes_a_report(spark, tmp_path):
+    from campuslens.plans.__main__ import main
+
+    out = str(tmp_path / "exit")
+    assert main(["page_exit_rate", "--tables", data_dir("sf0.01"), "--run-date", "2025-12-01", "--out", out]) == 0
+    written = spark.read.parquet(out)
+    expected = reports.page_exit_rate(spark, data_dir("sf0.01"), RUN_DATE)
+    assert written.count() == expected.count() > 0
