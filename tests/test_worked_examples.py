@@ -357,3 +357,36 @@ def test_previous_interest_within_and_across_days(spark):
         ("u", ts("2024-01-03 09:00:00"), ts("2024-01-02 08:00:00")),
         ("v", ts("2024-01-01 11:00:00"), None),
     ]
+
+
+def test_sequences_match_a_plain_python_walk(spark):
+    """Random views (made up for the test) with ties, nulls and hour crossings against a direct walk."""
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for user in ("k", "u1", "u2"):
+        for _ in range(60 if user == "k" else 15):
+            enter = dt.datetime(2024, 1, 28, rng.randrange(24), rng.randrange(0, 60, 15))
+            leave = None if rng.random() < 0.2 else enter + dt.timedelta(seconds=rng.choice([10, 61, 200]))
+            rows.append((user, rng.choice("ABCD"), "f", enter, leave, "android"))
+    v = views(spark, rows)
+
+    def order(r):
+        return (r[3], r[1], r[4] is None, r[4] or dt.datetime.min)
+
+    pairs, exits = {}, {}
+    for user in ("k", "u1", "u2"):
+        seq = sorted((r for r in rows if r[0] == user), key=order)
+        for a, b in zip(seq, seq[1:]):
+            pairs[(a[1], b[1])] = pairs.get((a[1], b[1]), 0) + 1
+        kept = [r for r in seq if r[4] is not None]
+        for i, r in enumerate(kept):
+            last = i == len(kept) - 1
+            gone = last or kept[i + 1][4] > r[4] + dt.timedelta(seconds=60)
+            seen, out = exits.get(r[1], (0, 0))
+            exits[r[1]] = (seen + 1, out + int(gone))
+    got = {(r.from_page, r.to_page): r.pv for r in navigation.page_transitions(v, T).collect()}
+    assert got == pairs
+    flagged = navigation.flag_exits(v, T).groupBy("page_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_exit").alias("e"))
+    assert {r.page_name: (r.n, r.e) for r in flagged.collect()} == exits
