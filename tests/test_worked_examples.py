@@ -390,3 +390,33 @@ def test_sequences_match_a_plain_python_walk(spark):
     assert got == pairs
     flagged = navigation.flag_exits(v, T).groupBy("page_name").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_exit").alias("e"))
     assert {r.page_name: (r.n, r.e) for r in flagged.collect()} == exits
+
+
+def test_paths_match_a_plain_python_walk(spark):
+    """Random depth sequences (made up for the test) spread over hours against a direct pattern walk."""
+    import random
+
+    rng = random.Random(11)
+    pages = {f"p{d}{i}Activity": d for d in range(1, 6) for i in range(3)}
+    names = sorted(pages)
+    rows = []
+    t0 = dt.datetime(2024, 1, 28, 0, 1)
+    for n in range(120):
+        rows.append(("k", rng.choice(names), "f", t0 + dt.timedelta(minutes=11 * n), None, "android"))
+    v = views(spark, rows)
+    page_map = spark.createDataFrame([(p, "M", d) for p, d in pages.items()], "page_name string, module_name string, layer int")
+    seq = sorted(rows, key=lambda r: (r[3], r[1]))
+    expected = {}
+    for i, r in enumerate(seq):
+        if pages[r[1]] != 1:
+            continue
+        window = seq[i:i + 9]
+        layers = "".join(str(pages[w[1]]) for w in window)
+        for pattern, paths in navigation.PATH_PATTERNS:
+            if layers.startswith(pattern):
+                for path in paths:
+                    name = "-".join(window[int(p) - 1][1] for p in path)
+                    expected[name] = expected.get(name, 0) + 1
+                break
+    got = {r.path: r.path_count for r in navigation.navigation_paths(v, page_map, T).collect()}
+    assert got == expected and expected
