@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import embeddings, language, packing, personal, secrets
+from campuslens.llm import decontamination, embeddings, language, packing, personal, scoring, secrets, similarity
 from campuslens.llm.common import remainder, span_text
 
 
@@ -19,6 +19,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and edits."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of at most 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), tokenizer_path())
@@ -70,3 +77,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.95."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model learnt outside the held-out fold."""
+    docs = _table(spark, folder, "documents")
+    held_out = remainder("doc_id", 5) == 1
+    return scoring.score(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document at a Jaccard similarity of 0.8 on five-word runs."""
+    return similarity.similar_documents(_table(spark, folder, "documents"))
