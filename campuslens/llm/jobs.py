@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm import decontamination, embeddings, language, packing, personal, scoring, secrets, similarity
+from campuslens.llm import (
+    decontamination,
+    embeddings,
+    factors,
+    language,
+    packing,
+    personal,
+    scoring,
+    secrets,
+    similarity,
+    suffixes,
+)
 from campuslens.llm.common import remainder, span_text
 
 
@@ -89,3 +100,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document at a Jaccard similarity of 0.8 on five-word runs."""
     return similarity.similar_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_copied_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return suffixes.remove_copied_strings(_table(spark, folder, "documents"))
+
+
+def documents_without_copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return factors.remove_copied_passages(_table(spark, folder, "documents"))

@@ -114,7 +114,7 @@ class LanguageModel:
 class Identifier:
     """Scores whole texts, keeping the scores of a bounded number of words."""
 
-    def __init__(self, model: LanguageModel, cache_words: int = 500_000):
+    def __init__(self, model: LanguageModel, cache_words: int = 150_000):
         self.model, self.cache_words = model, cache_words
         self._clear()
 

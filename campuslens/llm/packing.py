@@ -33,7 +33,7 @@ class WordTokenizer:
     The tokenizer never joins text across blanks, so a text's ids are those of its words in order.
     """
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
