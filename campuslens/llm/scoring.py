@@ -126,7 +126,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def commonest(counts: DataFrame, most: int) -> DataFrame:
     """The rows with the largest `n`, at most `most`: all those that reach some power of two."""
     bins = counts.groupBy(F.floor(F.log2("n")).alias("bin")).count().orderBy(F.desc("bin")).collect()
-    least, held = 63, 0
+    least, held = 62, 0
     for row in bins:
         held += row["count"]
         if held > most:
