@@ -129,7 +129,8 @@ class Identifier:
         split = [words_of(t) for t in texts]
         if new := list(set().union(*split).difference(self.rows)):
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-            self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
+            parts = [self.model.word_scores(new[at : at + 10_000]) for at in range(0, len(new), 10_000)]
+            self.scores = np.concatenate([self.scores, *parts])
         totals = np.array(
             [self.scores[np.fromiter(map(self.rows.__getitem__, w), np.int64, len(w))].sum(0) for w in split]
         ).reshape(len(split), -1)

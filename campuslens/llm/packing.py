@@ -168,6 +168,7 @@ def pack(
                         ids, chunk, held = [], [], 0
         if chunk:
             yield flush()
+        tokenizer.words = {"": b""}  # the process may serve other work next
 
     return texts(docs, id_col, text_col).mapInArrow(packed, SCHEMA)
 
