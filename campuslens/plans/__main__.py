@@ -20,6 +20,7 @@ from campuslens.plans import reports, runs
 from campuslens.sources import sinks
 
 RUN_OUTPUT = {
+    "all_time_mix_run": "store",
     "device_totals_run": "store",
     "daily_usage_run": "store",
     "module_retention_run": "store",

@@ -216,43 +216,31 @@ def all_time_mix_run(spark: SparkSession, root: str, run_date=None, store: str |
 
 
 def ingest_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
-    """Validate and store day ``D``'s raw rows, with quarantine tables for rejects.
-
-    Accepted page views go to ``page_views`` partitioned by ``view_date`` and
-    ``platform``, sessions to ``sessions`` by ``session_date``, camera viewings
-    to ``live_views`` by ``view_date``, and the user-day activity table to
-    ``user_active_days`` by ``activity_date``.  Each takes every row whose own
-    date is ``D``, whichever log file carried it, so a rerun replaces exactly
-    that day's partitions.  Rejected rows of day ``D``'s log file, with their
-    reason, go to ``quarantine/<table>`` under that day, so each input row
-    lands once, accepted by its date or rejected by its file.
+    """Store what day ``D``'s log files brought: accepted views, sessions, viewings and user-day activity.
+
+    Every accepted row of the files is kept, late ones and those of faulty clocks too, in the folder of
+    the files' day (``log_date``) and below it by the row's own date.  Rejected rows go to
+    ``quarantine/<table>`` with their reason.  A rerun replaces exactly what the files brought.  User-day
+    activity is partial: add up the launches of a user and date over the log dates.
     """
     t, T, out = _setup(spark, root, out, run_date, "ingest_run")
     d = report_day(T)
-    day = F.lit(d)
     written = []
 
     def store(name, df, parts):
-        path = f"{out}/{name}"
-        sinks.write_partitions(df, path, parts)
-        written.append((name, path, df.schema))
-
-    def split_day(table, time_col, ingest_fn, date_col):
-        # accepted rows by their own date (any log file); rejects by the log file of D
-        rows = table.where((F.to_date(time_col) == day) | (F.col("log_date") == day))
-        accepted, rejected = ingest_fn(rows)
-        return accepted.where(F.col(date_col) == day), rejected.where(F.col("log_date") == day)
-
-    views, bad_views = split_day(t.page_views, "enter_time", ingest.ingest_page_views, "view_date")
-    store("page_views", views, ["view_date", "platform"])
-    store("quarantine/page_views", bad_views.withColumnRenamed("log_date", "ingest_date"), ["ingest_date"])
-    sessions, bad_sessions = split_day(t.app_sessions, "login_time", ingest.ingest_sessions, "session_date")
-    store("sessions", sessions, ["session_date"])
-    store("quarantine/sessions", bad_sessions.withColumnRenamed("log_date", "ingest_date"), ["ingest_date"])
-    live, bad_live = split_day(t.live_views, "start_time", ingest.ingest_live_views, "view_date")
-    store("live_views", live, ["view_date"])
-    store("quarantine/live_views", bad_live.withColumnRenamed("log_date", "ingest_date"), ["ingest_date"])
-    active = lifecycle.user_active_days(t.login_logs.where(F.to_date("login_time") == day))
+        folder = sinks.replace_day(df, f"{out}/{name}", "log_date", d, parts)
+        kept = df.drop("log_date")
+        written.append((name, folder, kept.schema))
+
+    def store_table(name, table, ingest_fn, parts):
+        accepted, rejected = ingest_fn(table.where(F.col("log_date") == F.lit(d)))
+        store(name, accepted, parts)
+        store(f"quarantine/{name}", rejected, [])
+
+    store_table("page_views", t.page_views, ingest.ingest_page_views, ["view_date", "platform"])
+    store_table("sessions", t.app_sessions, ingest.ingest_sessions, ["session_date"])
+    store_table("live_views", t.live_views, ingest.ingest_live_views, ["view_date"])
+    active = lifecycle.user_active_days(t.login_logs.where(F.col("log_date") == F.lit(d)))
     store("user_active_days", active, ["activity_date"])
     return _summary(spark, written)
 

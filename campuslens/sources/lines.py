@@ -26,7 +26,7 @@ def _fields(text: Column) -> Column:
 
 def _split_lines(lines: DataFrame, expected: int) -> tuple[DataFrame, DataFrame]:
     parsed = lines.select("value", _fields(F.col("value")).alias("f"))
-    ok = F.size("f") == expected
+    ok = F.col("f").isNotNull() & (F.size("f") == expected)
     accepted = parsed.where(ok)
     rejected = parsed.where(~ok).select("value", F.lit("field count").alias("reason"))
     return accepted, rejected

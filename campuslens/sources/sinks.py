@@ -9,6 +9,8 @@ from, and stream outputs replace their own ``batch_id`` partition.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +18,17 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder: ``spark.checkpoint.dir`` when set, else the warehouse folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The folder of ``spark.checkpoint.dir``, which all executors share.
+
+    A session whose tasks all run in this process may use a temporary folder instead; on a cluster a
+    missing setting is an error, since other machines could not read a local folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="campuslens-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -53,6 +60,14 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def replace_day(df: DataFrame, path: str, column: str, day, partition_by: list[str]) -> str:
+    """Write all rows of one day to its own folder, also when none are left; returns the folder."""
+    folder = f"{path}/{column}={day}"
+    writer = df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder)
+    return folder
+
+
 def append_report(df: DataFrame, path: str, partition_by: str = "report_date") -> None:
     """Append a dated report; rerunning a day replaces that day's rows."""
     write_partitions(df, path, [partition_by])

@@ -20,7 +20,6 @@ LOG_TABLES = ("login_logs", "page_views", "app_sessions")
 
 RUN_DATE_CONF = "campuslens.run_date"
 
-_run_date_cache: dict[str, dt.date] = {}
 
 
 def table_path(root: str, name: str) -> str:
@@ -90,8 +89,6 @@ def resolve_run_date(spark: SparkSession, root: str, run_date=None) -> dt.date:
     conf = spark.conf.get(RUN_DATE_CONF, None)
     if conf:
         return as_date(conf)
-    if root in _run_date_cache:
-        return _run_date_cache[root]
     parts = [load(spark, root, t).select(F.max("log_date").alias("d")) for t in LOG_TABLES]
     frame = parts[0]
     for p in parts[1:]:
@@ -99,5 +96,4 @@ def resolve_run_date(spark: SparkSession, root: str, run_date=None) -> dt.date:
     newest = frame.agg(F.max("d").alias("d")).first()["d"]
     if newest is None:
         raise ValueError(f"no log_date found under {root}; pass run_date")
-    _run_date_cache[root] = newest
     return newest

@@ -46,7 +46,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
 def kafka_messages(
     spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None, **options
 ) -> DataFrame:
-    """Messages of a topic from the latest offset: ``(offset, partition, received_at, value)``."""
+    """Messages of a topic from the latest offset, as topic_records gives them."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -55,15 +55,20 @@ def kafka_messages(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return (
-        reader.options(**options)
-        .load()
-        .select(
-            "offset",
-            "partition",
-            F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
-            F.col("value").cast("string").alias("value"),
-        )
+    return topic_records(reader.options(**options).load())
+
+
+def topic_records(messages: DataFrame) -> DataFrame:
+    """Topic messages as ``(offset, partition, received_at, value)``.
+
+    A topic numbers the messages of each partition anew, while the jobs downstream take equal offsets for
+    copies.  The partition therefore fills the last 16 bits of the offset, which keeps the order too.
+    """
+    return messages.select(
+        (F.shiftleft("offset", 16) + F.col("partition")).alias("offset"),
+        "partition",
+        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").cast("string").alias("value"),
     )
 
 

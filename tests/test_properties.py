@@ -183,26 +183,52 @@ def test_all_time_pairs_advanced_by_file_equal_one_shot(spark, kind):
     assert got.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(got).count() == 0
 
 
-def test_ingest_run_is_rerun_safe_and_places_each_row_once(spark, tmp_path):
+def test_ingest_run_keeps_every_accepted_row_of_the_log_files(spark, tmp_path):
     from campuslens.plans import runs
 
     root = data_dir("odd")
     out = str(tmp_path / "ingest")
-    days = [dt.date(2025, 11, 29), dt.date(2025, 11, 30), dt.date(2025, 12, 1)]
+    days = [dt.date(2025, 11, 29), dt.date(2025, 11, 30), dt.date(2025, 12, 1), dt.date(2025, 12, 2)]
     for T in days:
         runs.ingest_run(spark, root, T, out).collect()
-    runs.ingest_run(spark, root, days[-1], out).collect()
+    again = {r["report"]: r["rows"] for r in runs.ingest_run(spark, root, days[-1], out).collect()}
+    first, last = days[0] - dt.timedelta(days=1), days[-1] - dt.timedelta(days=1)
     views = spark.read.parquet(os.path.join(root, "page_views.parquet"))
+    views = views.where(F.col("log_date").between(F.lit(first), F.lit(last)))
+    bad = F.col("user_id").isNull() | F.col("page_name").isNull() | F.col("enter_time").isNull()
     stored = spark.read.parquet(f"{out}/page_views")
-    first, last = days[0] - dt.timedelta(days=1), days[-1] - dt.timedelta(days=1)
-    in_range = F.to_date("enter_time").between(F.lit(first), F.lit(last))
-    expected = views.where(in_range & F.col("user_id").isNotNull() & F.col("page_name").isNotNull())
-    assert stored.count() == expected.count()
-    quarantined = spark.read.parquet(f"{out}/quarantine/page_views")
-    assert quarantined.count() == views.where(
-        F.col("log_date").between(F.lit(first), F.lit(last))
-        & (F.col("user_id").isNull() | F.col("page_name").isNull() | F.col("enter_time").isNull())
-    ).count()
+    # Late rows and rows of faulty clocks are stored under their own dates.
+    assert stored.where("view_date <> log_date").count() > 0
+    assert stored.count() == views.where(~bad).count()
+    assert spark.read.parquet(f"{out}/quarantine/page_views").count() == views.where(bad).count()
+    assert again["page_views"] == stored.where(F.col("log_date") == F.lit(last)).count()
+
+
+def test_a_day_left_without_rows_is_emptied(spark, tmp_path):
+    from campuslens.sources import sinks
+
+    rows = spark.createDataFrame([(1, "a")], "n int, kind string")
+    path = str(tmp_path / "days")
+    for frame in (rows, rows.where("n > 1")):
+        folder = sinks.replace_day(frame, path, "day", dt.date(2025, 1, 1), ["kind"])
+    assert spark.read.schema(rows.schema).parquet(folder).count() == 0
+
+
+def test_topic_messages_of_different_partitions_stay_apart(spark):
+    from campuslens.sources import ingest
+    from campuslens.streaming.jobs import topic_records
+
+    now = dt.datetime(2025, 1, 1)
+    sent = [(5, 0, now, b"x"), (5, 1, now, b"y"), (5, 1, now, b"y")]
+    records = topic_records(spark.createDataFrame(sent, "offset long, partition int, timestamp timestamp, value binary"))
+    assert ingest.parse_api_log(records)[1].count() == 2
+
+
+def test_null_lines_are_rejected(spark):
+    from campuslens.sources.lines import parse_view_lines
+
+    good, rejected = parse_view_lines(spark.createDataFrame([(None,), ("a,b",)], "value string"))
+    assert good.count() == 0 and rejected.count() == 2
 
 
 def test_device_totals_run_advances_stored_versions(spark, tmp_path):
