@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.sources.sinks import shared_dir
+
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only `doc_id` and `text` (UTF-8 bytes; a null text is empty), whatever else `docs` carries."""
@@ -28,18 +30,6 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder.rstrip("/")
-
-
-def bucket_count(df: DataFrame) -> int:
-    """As many groups as the session deals shuffles out to, with room to even out their sizes."""
-    return 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def remainder(id_col: str | Column, divisor: int) -> Column:
     """Stable fold of a document: the CRC-32 of its id's decimal text modulo `divisor`."""
     column = F.col(id_col) if isinstance(id_col, str) else id_col
