@@ -5,12 +5,10 @@ per device key on the report day without any cleaning.  The all-time mixes and
 the running totals first drop blank values and values that hold address text.
 
 Running totals are user-days: each day contributes its own distinct-user count
-per key, and a snapshot is advanced by adding one day's counts to the previous
-snapshot (``advance_totals``).  Building a snapshot from empty over every day
-before ``T`` (``totals_from_scratch``) gives the same table, which is how a
-rerun or a backfill is checked.  Both stay two aggregations deep: distinct
-``(day, key, user)`` rows are combined map side before any shuffle, so a very
-active account costs one row per key and day.
+per key.  ``totals_from_scratch`` adds up all launches before ``T``; the stored
+totals keep the ``user_days`` of every log file and add those up, which gives the
+same table whatever order the files come in.  Distinct ``(day, key, user)`` rows
+are combined map side before any shuffle, so a very active account stays small.
 """
 
 from __future__ import annotations
@@ -83,22 +81,22 @@ def screen_mix(logins: DataFrame) -> DataFrame:
 
 def _app_version_rows(logins: DataFrame) -> DataFrame:
     ok = not_blank("device_type") & not_null_text("device_type") & F.col("device_type").like("%.%.%")
-    return logins.where(ok).select("user_id", "login_time", os_of().alias("os"), app_version_of().alias("app_version"))
+    return logins.where(ok).withColumns({"os": os_of(), "app_version": app_version_of()})
 
 
 def _model_rows(logins: DataFrame) -> DataFrame:
     ok = not_blank("device_type") & has_none_of("device_type", ADDRESS_CHARS)
-    return logins.where(ok).select("user_id", "login_time", os_of().alias("os"), model_of().alias("model"))
+    return logins.where(ok).withColumns({"os": os_of(), "model": model_of()})
 
 
 def _network_rows(logins: DataFrame) -> DataFrame:
     ok = not_blank("device_network") & not_null_text("device_network")
-    return logins.where(ok).select("user_id", "login_time", "device_network")
+    return logins.where(ok)
 
 
 def _os_version_rows(logins: DataFrame) -> DataFrame:
     ok = not_blank("device_type") & not_null_text("device_type") & has_none_of("device_type", ADDRESS_CHARS)
-    return logins.where(ok).select("user_id", "login_time", os_of().alias("os"), os_version_of().alias("os_version"))
+    return logins.where(ok).withColumns({"os": os_of(), "os_version": os_version_of()})
 
 
 def _screen_rows(logins: DataFrame) -> DataFrame:
@@ -108,7 +106,7 @@ def _screen_rows(logins: DataFrame) -> DataFrame:
         & F.col("device_screen").contains("*")
         & has_none_of("device_screen", ADDRESS_CHARS)
     )
-    return logins.where(ok).select("user_id", "login_time", "device_screen")
+    return logins.where(ok)
 
 
 # name -> (row selection, day key, stored key, value columns)
@@ -121,46 +119,42 @@ TOTALS = {
 }
 
 
-def _daily_counts(kind: str, logins: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
-    """Per calendar day and stored key: distinct users of the day key, summed to the stored key."""
-    select_rows, day_key, stored_key, values = TOTALS[kind]
-    rows = select_rows(logins)
-    window = F.col("login_time") < ts_lit(end)
-    if start is not None:
-        window = window & (F.col("login_time") >= ts_lit(start))
-    per_day = (
-        rows.where(window)
-        .groupBy(F.to_date("login_time").alias("day"), *day_key)
-        .agg(F.countDistinct("user_id").alias("user_days"), F.count(F.lit(1)).alias("login_count"))
-    )
-    return per_day.groupBy(*stored_key).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+def user_days(kind: str, logins: DataFrame) -> DataFrame:
+    """Launches per log file, calendar day, key and user: what a log file adds to a total."""
+    select_rows, day_key, _, _ = TOTALS[kind]
+    keys = ["log_date", F.to_date("login_time").alias("day"), *day_key, "user_id"]
+    return select_rows(logins).groupBy(*keys).agg(F.count(F.lit(1)).alias("login_count"))
 
 
-def empty_totals(kind: str, spark) -> DataFrame:
-    _, _, stored_key, values = TOTALS[kind]
-    schema = ", ".join([f"{k} string" for k in stored_key] + [f"{v} bigint" for v in values])
-    return spark.createDataFrame([], schema)
+def totals_from_user_days(kind: str, days: DataFrame, run_date: dt.date) -> DataFrame:
+    """The total for ``T`` from the user-days of any log files.
 
+    A user counts once a day, whichever files brought the launches, so late rows change a total by
+    exactly what they add, and rows dated ahead of their file count once their day is over.
+    """
+    _, day_key, _, _ = TOTALS[kind]
+    per_day = (
+        days.where(F.col("day") < F.lit(run_date))
+        .groupBy("day", *day_key)
+        .agg(F.countDistinct("user_id").alias("user_days"), F.sum("login_count").alias("login_count"))
+    )
+    return _summed(kind, per_day)
 
-def advance_totals(kind: str, previous: DataFrame, logins: DataFrame, run_date: dt.date) -> DataFrame:
-    """The snapshot for ``T`` from the snapshot for ``T - 1`` plus day ``D``'s counts.
 
-    Keys idle on ``D`` keep their totals and new keys enter, so every key appears
-    once (a full outer merge written as a union and one aggregate).
-    """
+def _summed(kind: str, per_day: DataFrame) -> DataFrame:
     _, _, stored_key, values = TOTALS[kind]
-    delta = _daily_counts(kind, logins, report_day(run_date), run_date)
-    return (
-        previous.select(*stored_key, *values)
-        .unionByName(delta)
-        .groupBy(*stored_key)
-        .agg(*[F.sum(v).cast("long").alias(v) for v in values])
-    )
+    return per_day.groupBy(*stored_key).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
 
 def totals_from_scratch(kind: str, logins: DataFrame, run_date: dt.date) -> DataFrame:
-    """The snapshot for ``T`` built from empty: every day before ``T`` added once."""
-    return _daily_counts(kind, logins, None, run_date)
+    """The total for ``T``: each day's distinct users per key, added over all days before ``T``."""
+    select_rows, day_key, _, _ = TOTALS[kind]
+    per_day = (
+        select_rows(logins.where(F.col("login_time") < ts_lit(run_date)))
+        .groupBy(F.to_date("login_time").alias("day"), *day_key)
+        .agg(F.countDistinct("user_id").alias("user_days"), F.count(F.lit(1)).alias("login_count"))
+    )
+    return _summed(kind, per_day)
 
 
 def app_version_totals(logins: DataFrame, run_date: dt.date) -> DataFrame:

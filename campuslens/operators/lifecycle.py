@@ -148,6 +148,10 @@ def usage_over(
         F.count(F.lit(1)).alias("login_count"),
         F.sum(capped_seconds("login_time", "logout_time", cap)).cast("long").alias("use_time"),
     )
+    return _with_accounts(per_user, users, end)
+
+
+def _with_accounts(per_user: DataFrame, users: DataFrame, end: dt.date) -> DataFrame:
     return per_user.join(users.select("user_id", "user_code", "account", "register_time"), "user_id", "inner").select(
         "user_id",
         "login_count",
@@ -207,3 +211,38 @@ def user_usage_totals(
     """The totals for ``T``: the backfill over ``[start, T-1)`` merged with day ``D``."""
     history = user_usage_backfill(sessions, users, start, report_day(run_date))
     return merge_usage_totals(history, user_usage_daily(sessions, users, run_date), run_date)
+
+
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Sessions and capped seconds per log file, user, login day and logout day.
+
+    This is what a log file adds to the usage totals, under the cap of a report day and that of history.
+    """
+    days = [F.to_date("login_time").alias("login_day"), F.to_date("logout_time").alias("logout_day")]
+    caps = {"daily_time": DAILY_USAGE_CAP, "history_time": BACKFILL_USAGE_CAP}
+    return (
+        sessions.where(F.length("user_id") == FULL_ID_LENGTH)
+        .groupBy("log_date", "user_id", *days)
+        .agg(
+            F.count(F.lit(1)).alias("login_count"),
+            *[F.sum(capped_seconds("login_time", "logout_time", cap)).alias(name) for name, cap in caps.items()],
+        )
+    )
+
+
+def usage_totals_from_days(
+    days: DataFrame, users: DataFrame, run_date: dt.date, start: dt.date = USAGE_START
+) -> DataFrame:
+    """``user_usage_totals`` from the session days of any log files."""
+    d = report_day(run_date)
+
+    def over(first: dt.date, end: dt.date, seconds: str) -> DataFrame:
+        rows = days.where((F.col("login_day") >= F.lit(first)) & (F.col("login_day") < F.lit(end)))
+        per_user = (
+            rows.where(F.col("logout_day") < F.lit(end))
+            .groupBy("user_id")
+            .agg(F.sum("login_count").alias("login_count"), F.sum(seconds).cast("long").alias("use_time"))
+        )
+        return _with_accounts(per_user, users, end)
+
+    return merge_usage_totals(over(start, d, "history_time"), over(d, run_date, "daily_time"), run_date)

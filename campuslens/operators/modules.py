@@ -205,12 +205,29 @@ def module_use_days(views: DataFrame, page_map: DataFrame, run_date: dt.date) ->
     )
 
 
+def module_days(views: DataFrame, page_map: DataFrame) -> DataFrame:
+    """Distinct ``(log file, user, module, day)``: what a log file adds to retention."""
+    return (
+        views.where(F.col("user_id").isNotNull() & F.col("enter_time").isNotNull())
+        .join(_modules(page_map), "page_name", "inner")
+        .select("log_date", "user_id", "module_name", F.to_date("enter_time").alias("use_date"))
+        .distinct()
+    )
+
+
 def module_retention(
     views: DataFrame, page_map: DataFrame, users: DataFrame, run_date: dt.date, offsets=RETENTION_OFFSETS
+) -> DataFrame:
+    """Retention of all views before ``T``."""
+    return retention_from_days(module_use_days(views, page_map, run_date), users, run_date, offsets)
+
+
+def retention_from_days(
+    use_days: DataFrame, users: DataFrame, run_date: dt.date, offsets=RETENTION_OFFSETS
 ) -> DataFrame:
     """Per registration day and module: cohort members using it 0, 1, 3, 7, 14 and 30 days later.
 
-    One pass: members' module days are joined to their cohort day, the day
+    ``use_days`` holds each ``(user, module, day)`` before ``T`` once.  One pass: members' module days are joined to their cohort day, the day
     offset is computed, and a conditional aggregate pivots the listed offsets.
     A cell whose day is not yet over (``c + n >= T``) is null; otherwise a count.
     """
@@ -219,8 +236,7 @@ def module_retention(
     )
     wanted = [0, *offsets]
     used = (
-        module_use_days(views, page_map, run_date)
-        .join(cohorts, "user_id", "inner")
+        use_days.join(cohorts, "user_id", "inner")
         .withColumn("offset", F.datediff("use_date", "cohort_date"))
         .where(F.col("offset").isin(wanted))
     )
@@ -237,61 +253,3 @@ def module_retention(
     return counts.where(F.col("c0") > 0).select(
         "cohort_date", "module_name", F.col("c0").cast("long").alias("day0"), *cells
     )
-
-
-def advance_module_retention(
-    previous: DataFrame,
-    views: DataFrame,
-    page_map: DataFrame,
-    users: DataFrame,
-    run_date: dt.date,
-    offsets=RETENTION_OFFSETS,
-) -> DataFrame:
-    """The retention table for ``T`` from the table for ``T - 1`` and day ``D`` alone.
-
-    Day ``D`` adds the rows of the cohort registered on ``D`` (modules with a
-    day-0 user) and fills, for every earlier cohort ``c = D - n``, the cell
-    ``day_n`` with its count (0 when nobody used the module); a filled cell of
-    a cohort with no row is ignored.  Only the day's views and the accounts
-    registered on the six cohort days are read, so the daily cost does not grow
-    with history; advancing from empty one day at a time gives
-    ``module_retention``.
-    """
-    d = report_day(run_date)
-    cohort_days = [d - dt.timedelta(days=n) for n in (0, *offsets)]
-    members = (
-        users.where(F.col("register_time") < ts_lit(run_date))
-        .select("user_id", F.to_date("register_time").alias("cohort_date"))
-        .where(F.col("cohort_date").isin(*cohort_days))
-    )
-    today = (
-        _day_views(views, run_date)
-        .where(F.col("user_id").isNotNull())
-        .join(_modules(page_map), "page_name", "inner")
-        .select("user_id", "module_name")
-        .distinct()
-        .join(members, "user_id", "inner")
-        .groupBy("cohort_date", "module_name")
-        .agg(F.count(F.lit(1)).alias("_used"))
-    )
-    later = [f"day{n}" for n in offsets]
-    new_rows = today.where(F.col("cohort_date") == F.lit(d)).select(
-        "cohort_date",
-        "module_name",
-        F.col("_used").cast("long").alias("day0"),
-        *[F.lit(None).cast("long").alias(c) for c in later],
-    )
-    rows = previous.select("cohort_date", "module_name", "day0", *later).unionByName(new_rows)
-    filled = rows.join(today.where(F.col("cohort_date") < F.lit(d)), ["cohort_date", "module_name"], "left")
-    cells = [
-        F.when(F.col("cohort_date") == F.lit(d - dt.timedelta(days=n)), F.coalesce(F.col("_used"), F.lit(0)).cast("long"))
-        .otherwise(F.col(f"day{n}"))
-        .alias(f"day{n}")
-        for n in offsets
-    ]
-    return filled.select("cohort_date", "module_name", "day0", *cells)
-
-
-def empty_module_retention(spark, offsets=RETENTION_OFFSETS) -> DataFrame:
-    cols = ", ".join(f"day{n} bigint" for n in offsets)
-    return spark.createDataFrame([], f"cohort_date date, module_name string, day0 bigint, {cols}")

@@ -127,6 +127,15 @@ def substring_index(catalogue: DataFrame, kind: ItemKind) -> DataFrame:
     )
 
 
+def tag_index(catalogue: DataFrame, kind: ItemKind) -> DataFrame:
+    """``(tag, item_id, created_at)`` for every tag of the catalogue and each item whose tag text contains it.
+
+    Interests come from the tags of catalogue items, so no other fragment can match.
+    """
+    tags = catalogue.select(F.explode(split_tags(F.col(kind.text_col), kind.separator)).alias("tag")).distinct()
+    return substring_index(catalogue, kind).withColumnRenamed("fragment", "tag").join(tags, "tag", "left_semi")
+
+
 def _midnight_days_before(t: Column, days: int) -> Column:
     return F.date_sub(F.to_date(t), days).cast("timestamp_ntz")
 
@@ -145,7 +154,7 @@ def candidates(
     rows = with_previous_interest(interests.select("user_id", "tag", "event_time"), profile, kind).distinct()
     if known is not None:
         rows = rows.where(F.col("previous").isNotNull() if known else F.col("previous").isNull())
-    matched = rows.join(substring_index(catalogue, kind), F.col("tag") == F.col("fragment"), "inner")
+    matched = rows.join(tag_index(catalogue, kind), "tag", "inner")
     created, t, previous = F.col("created_at"), F.col("event_time"), F.col("previous")
     cutoff = _midnight_days_before(t, days)
     new_ok = previous.isNull() & ((created >= cutoff) if kind.recent_inclusive else (created > cutoff))
@@ -164,18 +173,25 @@ def distinct_candidates(cands: DataFrame, kind: ItemKind) -> DataFrame:
     return cands.select("user_id", "tag", F.col("item_id").alias(kind.id_col)).distinct()
 
 
-def publish(cands: DataFrame, kind: ItemKind) -> tuple[DataFrame, DataFrame]:
+def publish(cands: DataFrame, kind: ItemKind, published: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(items, audience)`` from candidates carrying the time of their interest row.
 
     Audience rows are the distinct ``(item, user)`` pairs.  Item rows follow the
     one-day suppression rule; the fold walks an item's candidate days in order
     and keeps a day's first time when the last kept time is not after midnight
-    of the previous day.
+    of the previous day.  ``published`` has the item rows written before, if any: the
+    fold goes on from an item's last one.
     """
     audience = cands.select(F.col("item_id").alias(kind.id_col), "user_id").distinct()
     per_day = cands.groupBy("item_id", F.to_date("event_time").alias("day")).agg(F.min("event_time").alias("first"))
     per_item = per_day.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("day", "first"))).alias("days"))
-    empty = F.array().cast("array<struct<day:date,first:timestamp_ntz>>")
+    before = F.array().cast("array<struct<day:date,first:timestamp_ntz>>")
+    if published is not None:
+        last = published.groupBy(F.col(kind.id_col).alias("item_id")).agg(F.max("item_time").alias("last"))
+        per_item = per_item.join(last, "item_id", "left")
+        entry = F.array(F.struct(F.to_date("last").alias("day"), F.col("last").alias("first")))
+        before = F.when(F.col("last").isNull(), before).otherwise(entry)
+    known = F.size(before)
 
     def step(acc, x):
         suppressed = (F.size(acc) > 0) & (
@@ -183,7 +199,9 @@ def publish(cands: DataFrame, kind: ItemKind) -> tuple[DataFrame, DataFrame]:
         )
         return F.when(suppressed, acc).otherwise(F.concat(acc, F.array(x)))
 
-    emitted = per_item.select("item_id", F.explode(F.aggregate("days", empty, step)).alias("e"))
+    emitted = per_item.select(
+        "item_id", F.explode(F.slice(F.aggregate("days", before, step), known + 1, F.size("days") + 1)).alias("e")
+    )
     items = emitted.select(
         F.col("item_id").alias(kind.id_col),
         F.col("item_id").alias("userset_id"),

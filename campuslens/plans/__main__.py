@@ -16,8 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from campuslens.functions.dates import report_day
 from campuslens.plans import reports, runs
 from campuslens.sources import sinks
+from campuslens.sources.tables import resolve_run_date
 
 RUN_OUTPUT = {
     "all_time_mix_run": "store",
@@ -26,6 +28,9 @@ RUN_OUTPUT = {
     "module_retention_run": "store",
 }
 
+# Its rows carry the day on which a user was last active, so the table is replaced as a whole.
+KEEPS_OLD_DATES = {"user_usage_totals"}
+
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m campuslens.plans")
@@ -45,8 +50,9 @@ def main(argv=None) -> int:
     df = getattr(reports, args.job)(spark, args.tables, args.run_date)
     if args.out is None:
         df.show(50, truncate=False)
-    elif "report_date" in df.columns:
-        sinks.append_report(df, args.out)
+    elif "report_date" in df.columns and args.job not in KEEPS_OLD_DATES:
+        day = report_day(resolve_run_date(spark, args.tables, args.run_date))
+        sinks.replace_day(df, args.out, "report_date", day, [])
     else:
         sinks.replace_report(df, args.out)
     return 0

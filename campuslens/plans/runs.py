@@ -2,14 +2,15 @@
 
 A run takes the table folder and an output folder.  Dated reports go to
 ``<out>/<report>/report_date=<D>`` and replace that day on a rerun; all-time
-reports replace their table; running totals are written as a new dated
-version beside the one they were built from (see ``campuslens.sources.sinks``).
+reports replace their table; running totals are written as dated versions, built
+from what each log file brought (see ``campuslens.sources.sinks``).
 Each run returns one row per report it wrote: ``(report, rows, path)``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from campuslens.sources import ingest, sinks
 from campuslens.sources.tables import Tables, resolve_run_date
 
 
-def _write(spark: SparkSession, out: str, reports: dict[str, DataFrame]) -> DataFrame:
+def _write(spark: SparkSession, out: str, T: dt.date, reports: dict[str, DataFrame]) -> DataFrame:
     written = []
     for name, df in reports.items():
         path = f"{out}/{name}"
         if "report_date" in df.columns:
-            sinks.append_report(df, path)
+            path = sinks.replace_day(df, path, "report_date", report_day(T), [])
+            df = df.drop("report_date")
         else:
             sinks.replace_report(df, path)
         written.append((name, path, df.schema))
@@ -33,7 +35,7 @@ def _write(spark: SparkSession, out: str, reports: dict[str, DataFrame]) -> Data
 
 
 def _summary(spark: SparkSession, written: list[tuple]) -> DataFrame:
-    """One row per written report, counted from what was written (an empty report has 0 rows)."""
+    """One row per report, with the rows that this run wrote and where (an empty report has 0 rows)."""
     parts = [
         spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("path")
@@ -46,6 +48,22 @@ def _summary(spark: SparkSession, written: list[tuple]) -> DataFrame:
     return out
 
 
+def _facts(logs: DataFrame, summarise, path: str, T: dt.date, totals: str) -> DataFrame:
+    """What all log files before ``T`` add to a total, kept by log file under ``path``.
+
+    Day ``D``'s files are summarised and replace what they brought before.  Without a version ``T - 1``
+    of ``totals``, all earlier files are summarised too, which also mends missed days.
+    """
+    spark, d = logs.sparkSession, report_day(T)
+    if sinks.path_exists(spark, sinks.snapshot_path(totals, d)):
+        facts = summarise(alltime.log_files_of(logs, d, T))
+        sinks.replace_day(facts, path, "log_date", d, [])
+    else:
+        facts = summarise(alltime.log_files_of(logs, None, T))
+        sinks.write_partitions(facts, path, ["log_date"])
+    return alltime.log_files_of(spark.read.schema(facts.schema).parquet(path), None, T)
+
+
 def _setup(spark, root, out, run_date, name):
     t = Tables(spark, root)
     T = resolve_run_date(spark, root, run_date)
@@ -59,6 +77,7 @@ def daily_user_report_run(spark: SparkSession, root: str, run_date=None, out: st
     return _write(
         spark,
         out,
+        T,
         {
             "daily_active_users": audience.daily_active_users(logins, T),
             "active_users_7d": audience.active_users_7d(logins, T),
@@ -82,6 +101,7 @@ def daily_device_report_run(spark: SparkSession, root: str, run_date=None, out:
     return _write(
         spark,
         out,
+        T,
         {
             "network_mix_daily": devices.network_mix_daily(t.login_logs, T),
             "app_version_mix_daily": devices.app_version_mix_daily(t.login_logs, T),
@@ -92,37 +112,34 @@ def daily_device_report_run(spark: SparkSession, root: str, run_date=None, out:
 
 
 def device_totals_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
-    """Advance the five device running totals from their ``T - 1`` versions to ``T``.
+    """The five device running totals over the log files before ``T``.
 
-    A total with no ``T - 1`` version is seeded from every day before ``T - 1``.
+    Each day reads its own log files and the stored user-days of earlier ones, so late rows count too.
     Rerunning the day rewrites the same ``T`` version.
     """
     t, T, store = _setup(spark, root, store, run_date, "device_totals")
     written = []
     for kind in devices.TOTALS:
         root_k = f"{store}/{kind}_totals"
-        previous = sinks.read_snapshot(spark, root_k, T - dt.timedelta(days=1))
-        if previous is None:
-            previous = devices.totals_from_scratch(kind, t.login_logs, T - dt.timedelta(days=1))
-        path = sinks.write_snapshot(devices.advance_totals(kind, previous, t.login_logs, T), root_k, T)
-        written.append((f"{kind}_totals", path, previous.schema))
+        days = _facts(t.login_logs, partial(devices.user_days, kind), f"{store}/{kind}_user_days", T, root_k)
+        totals = devices.totals_from_user_days(kind, days, T)
+        written.append((f"{kind}_totals", sinks.write_snapshot(totals, root_k, T), totals.schema))
     return _summary(spark, written)
 
 
 def daily_usage_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
-    """Per-user usage of the day, the usage-total upsert and the stay-time buckets."""
+    """Per-user usage of the day, the usage totals and the stay-time buckets."""
     t, T, store = _setup(spark, root, store, run_date, "daily_usage_run")
-    daily = lifecycle.user_usage_daily(t.app_sessions, t.app_users, T)
-    history = sinks.read_snapshot(spark, f"{store}/user_usage_totals", T - dt.timedelta(days=1))
-    if history is None:
-        history = lifecycle.user_usage_backfill(t.app_sessions, t.app_users, lifecycle.USAGE_START, report_day(T))
-    totals = lifecycle.merge_usage_totals(history, daily, T)
-    totals_path = sinks.write_snapshot(totals, f"{store}/user_usage_totals", T)
+    totals_root = f"{store}/user_usage_totals"
+    days = _facts(t.app_sessions, lifecycle.session_days, f"{store}/session_days", T, totals_root)
+    totals = lifecycle.usage_totals_from_days(days, t.app_users, T)
+    totals_path = sinks.write_snapshot(totals, totals_root, T)
     summary = _write(
         spark,
         store,
+        T,
         {
-            "user_usage_daily": daily,
+            "user_usage_daily": lifecycle.user_usage_daily(t.app_sessions, t.app_users, T),
             "stay_time_buckets": audience.stay_time_buckets(t.app_sessions, T),
         },
     )
@@ -135,6 +152,7 @@ def weekly_report_run(spark: SparkSession, root: str, run_date=None, out: str |
     return _write(
         spark,
         out,
+        T,
         {
             "user_module_weekly": modules.user_module_weekly(t.page_views, t.page_map, t.app_users, T),
             "weekly_login_days": audience.weekly_login_days(logins, t.app_users, T),
@@ -153,6 +171,7 @@ def content_report_run(spark: SparkSession, root: str, run_date=None, out: str |
     return _write(
         spark,
         out,
+        T,
         {
             "api_action_monitor": content.api_action_monitor(calls, T),
             "page_views_daily": modules.page_views_daily(t.page_views, T),
@@ -168,6 +187,7 @@ def exit_rate_run(spark: SparkSession, root: str, run_date=None, out: str | None
     return _write(
         spark,
         out,
+        T,
         {
             "page_exit_rate": navigation.page_exit_rate(t.page_views, T),
             "home_exit_rate": navigation.home_exit_rate(t.page_views, T),
@@ -176,18 +196,19 @@ def exit_rate_run(spark: SparkSession, root: str, run_date=None, out: str | None
 
 
 def module_retention_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
-    """New users per module for ``D`` and the retention table advanced from its ``T - 1`` version.
+    """New users per module for ``D`` and the retention table over the log files before ``T``.
 
-    Without a ``T - 1`` version the table is seeded once from all history; after
-    that each day reads only its own views.
+    Each day reads its own log files and the stored module days of earlier ones, so a late view still
+    reaches its cell.
     """
     t, T, store = _setup(spark, root, store, run_date, "module_retention_run")
-    previous = sinks.read_snapshot(spark, f"{store}/module_retention", T - dt.timedelta(days=1))
-    if previous is None:
-        previous = modules.module_retention(t.page_views, t.page_map, t.app_users, T - dt.timedelta(days=1))
-    table = modules.advance_module_retention(previous, t.page_views, t.page_map, t.app_users, T)
-    path = sinks.write_snapshot(table, f"{store}/module_retention", T)
-    summary = _write(spark, store, {"module_new_users": modules.module_new_users(t.page_views, t.page_map, t.app_users, T)})
+    table_root = f"{store}/module_retention"
+    days = _facts(t.page_views, lambda v: modules.module_days(v, t.page_map), f"{store}/module_days", T, table_root)
+    used = days.where(F.col("use_date") < F.lit(T)).select("user_id", "module_name", "use_date").distinct()
+    table = modules.retention_from_days(used, t.app_users, T)
+    path = sinks.write_snapshot(table, table_root, T)
+    new_users = modules.module_new_users(t.page_views, t.page_map, t.app_users, T)
+    summary = _write(spark, store, T, {"module_new_users": new_users})
     return summary.unionByName(_summary(spark, [("module_retention", path, table.schema)]))
 
 

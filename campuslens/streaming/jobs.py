@@ -219,18 +219,7 @@ def recommend_batch(
     stored = stored.join(interests.select("user_id", "tag").distinct(), ["user_id", "tag"], "left_semi")
     # the batch's candidates feed both the item and the audience writes
     cands = recommend.all_candidates(interests, stored, catalogue, reads, kind).persist()
-    items, audience = recommend.publish(cands, kind)
-    earlier_items = _earlier(spark, items_path, batch_id)
-    if earlier_items is not None:
-        recent = earlier_items.select(
-            F.col(kind.id_col).alias("_id"), F.col("item_time").alias("_prev")
-        )
-        cond = (
-            (F.col(kind.id_col) == F.col("_id"))
-            & (F.col("_prev") <= F.col("item_time"))
-            & (F.col("_prev") > F.date_sub(F.to_date("item_time"), 1).cast("timestamp_ntz"))
-        )
-        items = items.join(recent, cond, "left_anti")
+    items, audience = recommend.publish(cands, kind, _earlier(spark, items_path, batch_id))
     tag = F.lit(batch_id).alias("batch_id")
     write_partitions(interests.select("*", tag), interests_path, ["batch_id"])
     write_partitions(items.select("*", tag), items_path, ["batch_id"])

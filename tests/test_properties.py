@@ -103,17 +103,6 @@ def test_approximate_users_within_five_percent(spark):
         assert abs(r.uv_estimate - r.uv) <= 0.05 * r.uv
 
 
-def test_running_totals_equal_one_shot_sum(spark):
-    from campuslens.operators import devices
-
-    logins = spark.read.parquet(os.path.join(data_dir("odd"), "login_logs.parquet"))
-    for kind in devices.TOTALS:
-        previous = devices.totals_from_scratch(kind, logins, RUN_DATE - dt.timedelta(days=1))
-        stepped = devices.advance_totals(kind, previous, logins, RUN_DATE)
-        one_shot = devices.totals_from_scratch(kind, logins, RUN_DATE)
-        assert stepped.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stepped).count() == 0
-
-
 def test_sinks_replace_a_rerun_day_and_keep_snapshot_versions(spark, tmp_path):
     from campuslens.sources import sinks
 
@@ -142,25 +131,6 @@ def test_dated_log_scan_prunes_by_log_date(spark):
     assert bounds[0] >= dt.date(2025, 11, 24) and bounds[1] <= dt.date(2025, 11, 30) and bounds[2] == 1
 
 
-def test_retention_advanced_day_by_day_equals_one_shot(spark):
-    from campuslens.operators import modules
-
-    root = data_dir("odd")
-    views = spark.read.parquet(os.path.join(root, "page_views.parquet"))
-    page_map = spark.read.parquet(os.path.join(root, "page_map.parquet"))
-    users = spark.read.parquet(os.path.join(root, "app_users.parquet"))
-    start = dt.date(2025, 10, 20)
-    # seed with the one-shot table of the first day, then advance one day at a time
-    table = modules.module_retention(views, page_map, users, start)
-    day = start
-    while day < RUN_DATE:
-        day += dt.timedelta(days=1)
-        # materialise each day's table, as the daily job writes it, so plans stay small
-        table = spark.createDataFrame(modules.advance_module_retention(table, views, page_map, users, day).collect(), table.schema)
-    expected = modules.module_retention(views, page_map, users, RUN_DATE)
-    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
-
-
 @pytest.mark.parametrize("kind", ["users_by_region", "device_model_mix", "screen_mix"])
 def test_all_time_pairs_advanced_by_file_equal_one_shot(spark, kind):
     from campuslens.operators import alltime, audience, devices
@@ -231,20 +201,54 @@ def test_null_lines_are_rejected(spark):
     assert good.count() == 0 and rejected.count() == 2
 
 
-def test_device_totals_run_advances_stored_versions(spark, tmp_path):
-    from campuslens.operators import devices
+@pytest.fixture(scope="module")
+def growing_folders(spark, tmp_path_factory):
+    """For each run date a folder that holds only the log files that exist by then."""
+    folders = {}
+    for T in (RUN_DATE - dt.timedelta(days=n) for n in (3, 2, 1, 0)):
+        folders[T] = str(tmp_path_factory.mktemp(f"until-{T}"))
+        for name in ("login_logs", "page_views", "app_sessions", "app_users", "page_map"):
+            table = spark.read.parquet(os.path.join(data_dir("odd"), f"{name}.parquet"))
+            kept = table.where(F.col("log_date") < F.lit(T)) if "log_date" in table.columns else table
+            kept.coalesce(1).write.parquet(f"{folders[T]}/{name}.parquet")
+    return folders
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("run, tables", [
+    ("device_totals_run", ["app_version_totals", "device_model_totals", "network_totals", "os_version_totals", "screen_totals"]),
+    ("module_retention_run", ["module_retention"]),
+    ("daily_usage_run", ["user_usage_totals"]),
+])
+def test_stored_tables_equal_one_shot_reports_of_the_files_so_far(spark, growing_folders, tmp_path, run, tables):
     from campuslens.plans import runs
     from campuslens.sources import sinks
 
-    root = data_dir("odd")
-    store = str(tmp_path / "totals")
-    for T in (dt.date(2025, 11, 29), dt.date(2025, 11, 30), RUN_DATE, RUN_DATE):
-        runs.device_totals_run(spark, root, T, store).collect()
-    logins = spark.read.parquet(os.path.join(root, "login_logs.parquet"))
-    for kind in devices.TOTALS:
-        stored = sinks.read_snapshot(spark, f"{store}/{kind}_totals", RUN_DATE)
-        one_shot = devices.totals_from_scratch(kind, logins, RUN_DATE)
-        assert stored.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(stored).count() == 0
+    store = str(tmp_path / "store")
+    for T, root in growing_folders.items():
+        getattr(runs, run)(spark, root, T, store).collect()
+    getattr(runs, run)(spark, root, T, store).collect()  # a rerun changes nothing
+    for name in tables:
+        assert same_rows(sinks.read_snapshot(spark, f"{store}/{name}", T), getattr(reports, name)(spark, root, T))
+
+
+def test_a_run_reports_its_own_rows_and_empties_a_day_without_any(spark, growing_folders, tmp_path):
+    from campuslens.plans import runs
+
+    out = str(tmp_path / "exits")
+    for T, root in growing_folders.items():
+        rows = {r["report"]: r["rows"] for r in runs.exit_rate_run(spark, root, T, out).collect()}
+        assert rows["page_exit_rate"] == reports.page_exit_rate(spark, root, T).count()
+    # The same day again from a folder whose views are gone.
+    empty = str(tmp_path / "empty")
+    views = spark.read.parquet(f"{root}/page_views.parquet")
+    views.where("false").write.parquet(f"{empty}/page_views.parquet")
+    assert {r["report"]: r["rows"] for r in runs.exit_rate_run(spark, empty, T, out).collect()}["page_exit_rate"] == 0
+    day = F.col("report_date") == F.lit(T - dt.timedelta(days=1))
+    assert spark.read.parquet(f"{out}/page_exit_rate").where(day).count() == 0
 
 
 def test_command_line_writes_a_report(spark, tmp_path):

@@ -61,15 +61,24 @@ def test_capped_usage_sums_negatives(spark):
 
 
 def test_network_totals_keep_idle_and_new_keys(spark):
-    history = spark.createDataFrame([("wifi", 10), ("3g", 4)], "device_network string, user_days bigint")
+    first, second = dt.date(2024, 1, 27), dt.date(2024, 1, 28)
     logins = spark.createDataFrame(
-        [("a", ts("2024-01-28 08:00:00"), "wifi"), ("b", ts("2024-01-28 09:00:00"), "wifi"),
-         ("a", ts("2024-01-28 10:00:00"), "wifi"), ("c", ts("2024-01-28 11:00:00"), "4g"),
-         ("d", ts("2024-01-28 11:00:00"), "null"), ("e", ts("2024-01-28 11:00:00"), None)],
-        "user_id string, login_time timestamp_ntz, device_network string",
+        [("a", ts("2024-01-27 08:00:00"), "wifi", first), ("b", ts("2024-01-27 08:00:00"), "3g", first),
+         # a faulty clock: the launch counts once its day is over
+         ("x", ts("2024-01-29 08:00:00"), "5g", first),
+         ("a", ts("2024-01-28 08:00:00"), "wifi", second), ("b", ts("2024-01-28 09:00:00"), "wifi", second),
+         ("a", ts("2024-01-28 10:00:00"), "wifi", second), ("c", ts("2024-01-28 11:00:00"), "4g", second),
+         # late launches of the day before: one of a user already counted, one of a new user
+         ("a", ts("2024-01-27 23:00:00"), "wifi", second), ("d", ts("2024-01-27 23:00:00"), "wifi", second),
+         ("d", ts("2024-01-28 11:00:00"), "null", second), ("e", ts("2024-01-28 11:00:00"), None, second)],
+        "user_id string, login_time timestamp_ntz, device_network string, log_date date",
     )
-    got = {r.device_network: r.user_days for r in devices.advance_totals("network", history, logins, T).collect()}
-    assert got == {"wifi": 12, "3g": 4, "4g": 1}
+    days = devices.user_days("network", logins)
+    expected = {"wifi": 4, "3g": 1, "4g": 1}
+    for total in (devices.totals_from_user_days("network", days, T), devices.network_totals(logins, T)):
+        assert {r.device_network: r.user_days for r in total.collect()} == expected
+    later = devices.totals_from_user_days("network", days, T + dt.timedelta(days=1))
+    assert {r.device_network: r.user_days for r in later.collect()} == {**expected, "5g": 1}
 
 
 def test_module_counts(spark):
@@ -293,6 +302,24 @@ def test_publish_suppresses_within_a_day(spark):
     assert audience_rows.count() == 6
 
 
+def test_publishing_in_parts_gives_the_same_item_rows(spark):
+    times = ["2024-01-10 09:00:00", "2024-01-11 08:00:00", "2024-01-12 08:00:00", "2024-01-13 00:00:00", "2024-01-14 07:00:00"]
+    schema = "item_id bigint, user_id string, event_time timestamp_ntz"
+    rows = [(7, "u1", ts(t)) for t in times]
+    expected = sorted(r.item_time for r in recommend.publish(spark.createDataFrame(rows, schema), recommend.ARTICLE)[0].collect())
+    assert expected == [ts(times[0]), ts(times[2]), ts(times[4])]
+    for cut in range(1, len(rows)):
+        first = recommend.publish(spark.createDataFrame(rows[:cut], schema), recommend.ARTICLE)[0]
+        rest = recommend.publish(spark.createDataFrame(rows[cut:], schema), recommend.ARTICLE, first)[0]
+        assert sorted(r.item_time for r in first.union(rest).collect()) == expected
+
+
+def test_tag_index_holds_real_tags_only(spark):
+    articles = spark.createDataFrame([(1, None, "art"), (2, None, "party;art"), (3, None, None)], "article_id bigint, created_at timestamp_ntz, tags string")
+    rows = recommend.tag_index(articles, recommend.ARTICLE).collect()
+    assert sorted((r.tag, r.item_id) for r in rows) == [("art", 1), ("art", 2), ("party", 2)]
+
+
 def test_seconds_are_wall_clock_whatever_the_session_zone(spark):
     from campuslens.functions.dates import seconds_between
 
