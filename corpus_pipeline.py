@@ -7,6 +7,8 @@ The session needs `spark.checkpoint.dir`, a folder that all executors share.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +17,32 @@ from campuslens.llm import decontamination, jobs, language, packing, personal, s
 from campuslens.llm.common import written
 
 
+BATCH_TEXTS = 500
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Make the session hand texts to Python workers BATCH_TEXTS at a time, also after `stage` returns.
+
+    Spark and the worker each hold a batch more than once, and thousands of whole texts fill an executor.
+    """
+
+    @wraps(stage)
+    def started(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+        return stage(spark, docs, folder)
+
+    return started
+
+
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach."""
     found = language.identify(docs, language.train(docs), into="_language")
     return found.where(~F.col("_language.rejected")).drop("_language")
 
 
+@in_small_batches
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     found = similarity.similar_documents(docs)
@@ -28,18 +50,21 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
+@in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), into="_leaks")
     return found.where(F.size("_leaks") == 0).drop("_leaks")
 
 
+@in_small_batches
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
     changed = personal.redact(docs)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences."""
     return packing.pack(docs, jobs.tokenizer_path())
