@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,21 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`work` for a Python worker, which afterwards returns the memory that it freed to the system.
+
+    Workers live on between tasks, and the C library otherwise keeps what models and caches took.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+            trim(0)
+
+    return run
+
+
 def remainder(id_col: str | Column, divisor: int) -> Column:
     """Stable fold of a document: the CRC-32 of its id's decimal text modulo `divisor`."""
     column = F.col(id_col) if isinstance(id_col, str) else id_col

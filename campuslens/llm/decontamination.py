@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.llm.common import releasing
 from campuslens.llm.hashing import run_hashes
 
 LEAKS = "array<struct<item_id: long, start: int, end: int, distance: int>>"
@@ -221,4 +222,4 @@ def _searcher(shared):
             found = [leak for at in range(0, len(texts), 1000) for leak in index.leaks(texts.iloc[at : at + 1000].tolist())]
             yield pd.Series(found, dtype=object)
 
-    return F.pandas_udf(search, LEAKS)
+    return F.pandas_udf(releasing(search), LEAKS)

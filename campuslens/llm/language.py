@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campuslens.llm.common import written
+from campuslens.llm.common import releasing, written
 
 ORDER = 4
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -220,7 +220,7 @@ def predictor(model: LanguageModel):
             parts = [identifier.predict(texts.iloc[i : i + 500].tolist()) for i in range(0, len(texts), 500)]
             yield pd.concat(parts, ignore_index=True) if parts else identifier.predict([])
 
-    return F.pandas_udf(predict, PREDICTION)
+    return F.pandas_udf(releasing(predict), PREDICTION)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str | Column = "text", into: str = "language") -> DataFrame:

@@ -13,7 +13,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from campuslens.llm.common import texts
+from campuslens.llm.common import releasing, texts
 
 END_ID = 1
 SCHEMA = (
@@ -33,7 +33,7 @@ class WordTokenizer:
     The tokenizer never joins text across blanks, so a text's ids are those of its words in order.
     """
 
-    def __init__(self, path: str, cache_words: int = 200_000):
+    def __init__(self, path: str, cache_words: int = 100_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -137,7 +137,7 @@ def pack(
         raise ValueError("capacity must be a power of two")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         first = TaskContext.get().partitionId() << 40
         ids, chunk, held = [], [], 0
 
@@ -168,19 +168,8 @@ def pack(
                         ids, chunk, held = [], [], 0
         if chunk:
             yield flush()
-        tokenizer.words = {"": b""}  # the process may serve other work next
 
-    return texts(docs, id_col, text_col).mapInArrow(packed, SCHEMA)
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker process."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
+    return texts(docs, id_col, text_col).mapInArrow(releasing(packed), SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
