@@ -184,6 +184,18 @@ def test_benchmark_items_with_edits(spark):
     assert rows[1][0].distance == 2 and rows[2] == rows[3] == []
 
 
+@pytest.mark.parametrize("size", [9, 60, 255, 394])
+def test_benchmark_items_with_evenly_spread_edits(size):
+    item = prose(size, 200)[:size]
+    allowed = int(0.15 * size)
+    changed = list(item)
+    for i in range(allowed):  # corrupted on purpose
+        changed[(2 * i + 1) * size // (2 * allowed)] = "#"
+    missing = item[allowed:]
+    found = decontamination.ItemIndex([(5, item)], 0.15).leaks(["".join(changed), None, "##" + missing])
+    assert [[leak["distance"] for leak in leaks] for leaks in found] == [[allowed], [], [allowed]]
+
+
 def test_embedding_links(spark):
     pick = np.random.default_rng(1)
     vectors = pick.standard_normal((60, 16))
