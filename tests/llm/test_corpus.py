@@ -184,6 +184,17 @@ def test_benchmark_items_with_edits(spark):
     assert rows[1][0].distance == 2 and rows[2] == rows[3] == []
 
 
+def test_byte_model_keeps_every_context(spark, texts):
+    shuffled = " ".join(sorted(texts[0].split()))
+    docs = table(spark, [*texts, shuffled])
+    rows = {few: {r.doc_id: r for r in scoring.score(docs, F.col("doc_id") < 8, common_grams=few).collect()} for few in (10, 10**6)}
+    grams = scoring.contexts([(t or "").encode().lower() for t in texts[:8]])[0]
+    model = scoring.ByteModel([scoring.summed(scoring.suffix(grams, k), np.ones(len(grams))) for k in range(1, scoring.DEPTH + 2)])
+    for i, text in enumerate([*texts, shuffled]):
+        expected = model.log10(scoring.contexts([(text or "").encode().lower()])[0]).sum()
+        assert [rows[few][i].score for few in rows] == pytest.approx([expected] * 2)
+
+
 @pytest.mark.parametrize("size", [9, 60, 255, 394])
 def test_benchmark_items_with_evenly_spread_edits(size):
     item = prose(size, 200)[:size]
