@@ -33,15 +33,13 @@ def tokens(text: bytes) -> list[bytes]:
 def contexts(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every text and of its stop: the byte with the DEPTH bytes before it; each text's first.
 
-    Zeros stand before a word, so a short context tells that it begins there.
+    Blanks are bytes as others, so a context reaches into the words before.  Zeros stand before a text.
     """
     data = np.frombuffer(b"".join(b"\0" * DEPTH + p + STOP for p in parts), np.uint8).astype(np.uint64)
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     grams = data.copy()
-    inside_word = np.ones(len(data), bool)
     for back in range(1, DEPTH + 1):
-        inside_word[back:] &= data[:-back] != ord(" ")
-        grams[back:] |= np.where(inside_word[back:], data[:-back], np.uint64(0)) << np.uint64(8 * back)
+        grams[back:] |= data[:-back] << np.uint64(8 * back)
     first = np.cumsum(sizes) - sizes
     inside = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(parts) + 1) * DEPTH, sizes)
     return grams[inside], first

@@ -184,7 +184,7 @@ def test_benchmark_items_with_edits(spark):
     assert rows[1][0].distance == 2 and rows[2] == rows[3] == []
 
 
-def test_byte_model_keeps_every_context(spark, texts):
+def test_byte_model_keeps_every_context_and_reads_across_words(spark, texts):
     shuffled = " ".join(sorted(texts[0].split()))
     docs = table(spark, [*texts, shuffled])
     rows = {few: {r.doc_id: r for r in scoring.score(docs, F.col("doc_id") < 8, common_grams=few).collect()} for few in (10, 10**6)}
@@ -193,6 +193,7 @@ def test_byte_model_keeps_every_context(spark, texts):
     for i, text in enumerate([*texts, shuffled]):
         expected = model.log10(scoring.contexts([(text or "").encode().lower()])[0]).sum()
         assert [rows[few][i].score for few in rows] == pytest.approx([expected] * 2)
+    assert rows[10][9].base_score == pytest.approx(rows[10][0].base_score) and rows[10][9].score < rows[10][0].score
 
 
 @pytest.mark.parametrize("size", [9, 60, 255, 394])
