@@ -149,6 +149,18 @@ def test_personal_data_and_learnt_surroundings(spark):
     assert clean[31] == "mail é <email>" and clean[32] is None and len(clean) == len(rows)
 
 
+def test_personal_data_in_unseen_forms(spark):
+    # All addresses and numbers are made up for the test.
+    mails = [f"{prose(i, 4)} write to anna{i}@host{i}.com for more" for i in range(12)]
+    phones = [f"{prose(i, 4)} home number +1 (555) 010-{1000 + i} {prose(50 + i, 4)}" for i in range(12)]
+    ends = [f"{prose(i, 4)} reach me under eve{i}@host.org" for i in range(12)]
+    new = ["Write to anna at host dot com for more", "home number X1234567 it is", "reach me under eve at host", "write to nobody"]
+    docs = table(spark, [*new, *mails, *phones, *ends])
+    clean = {r.doc_id: r.text for r in personal.redact(docs).collect()}
+    assert [clean[i] for i in range(4)] == ["Write to <email> for more", "home number <phone> it is", "reach me under <email>", new[3]]
+    assert len(clean) == 40
+
+
 def test_languages_of_held_out_texts(spark):
     # Texts of a language share its words; the second language has other vowels.
     pick, known = random.Random(2), prose(1, 150).split()
