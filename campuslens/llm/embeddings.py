@@ -55,8 +55,9 @@ def near_duplicates(
     n_links counts the other rows with a cosine of at least `threshold` among those that share a table
     key; component_id is the least id that links reach.  The rotations are learnt from at most about
     `sample_rows` vectors; all vectors are indexed.  Vectors that are null, empty, zero or not finite
-    link with nothing, and only vectors of the commonest length are compared.  Repeated rows link with each
-    other.  A row with a null id counts as linked for others but has no component of its own.
+    link with nothing.  Vectors are compared with those of their own length, each length in an index of its
+    own.  Repeated rows link with each other.  A row with a null id counts as linked for others but has no
+    component of its own.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("v"))
     length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
@@ -69,24 +70,11 @@ def near_duplicates(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("v").alias("v"))
         .where("id is not null")
     )
-    sizes = classes.groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    dims, count = sizes
-    classes = classes.where(F.size("v") == dims)
-    bits, tables = table_plan(count, threshold, recall)
-    share = max(1, count // sample_rows)
-    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("v").toPandas()["v"]
-    sample = _units(np.stack(sample.to_numpy()) if len(sample) else np.zeros((0, dims)))
-    rotations = np.hstack([learn_rotation(sample, seed) for seed in range(math.ceil(bits * tables / dims))])
-    rotations = rotations[:, : bits * tables]
-    kind = classes.schema["v"].dataType.simpleString()
-    keys = written(classes.mapInArrow(_coder(rotations, bits), f"id long, weight long, v {kind}, keys array<int>"))
-    entries = keys.select("id", F.posexplode("keys").alias("table", "key"))
-    crowded = entries.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
-    met = entries.join(crowded, ["table", "key"]).join(keys, "id")
-    tasks = dealt(met, ["table", "key"], F.col("size"), block_rows).drop("size")
-    links = written(by_task(tasks, ["table", "key", "left", "right"], _linker(threshold), LINKS))
+    sizes = classes.groupBy(F.size("v").alias("dims")).count().where("count > 1").orderBy("dims").collect()
+    links = vectors.sparkSession.createDataFrame([], LINKS)
+    for dims, count in sizes:
+        alike = classes.where(F.size("v") == dims)
+        links = links.unionByName(_links(alike, dims, count, threshold, recall, sample_rows, block_rows))
     linked = links.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(links.select("id", "root").where("id <> root"), ("id", "root"))
     known = classes.select("same", "id", "weight").join(linked, "id", "left").join(joined, "id", "left")
@@ -105,6 +93,25 @@ def near_duplicates(
     )
 
 
+def _links(
+    classes: DataFrame, dims: int, count: int, threshold: float, recall: float, sample_rows: int, block_rows: int
+) -> DataFrame:
+    """Links among `count` distinct vectors of length `dims`."""
+    bits, tables = table_plan(count, threshold, recall)
+    share = max(1, count // sample_rows)
+    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("v").toPandas()["v"]
+    sample = _units(np.stack(sample.to_numpy()) if len(sample) else np.zeros((0, dims)))
+    rotations = np.hstack([learn_rotation(sample, seed) for seed in range(math.ceil(bits * tables / dims))])
+    rotations = rotations[:, : bits * tables]
+    kind = classes.schema["v"].dataType.simpleString()
+    keys = written(classes.mapInArrow(_coder(rotations, bits), f"id long, weight long, v {kind}, keys array<int>"))
+    entries = keys.select("id", F.posexplode("keys").alias("table", "key"))
+    crowded = entries.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
+    met = entries.join(crowded, ["table", "key"]).join(keys, "id")
+    tasks = dealt(met, ["table", "key"], F.col("size"), block_rows).drop("size")
+    return written(by_task(tasks, ["table", "key", "left", "right"], _linker(threshold), LINKS))
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1, initial=0, keepdims=True)
     vectors = vectors / np.where(largest > 0, largest, 1)

@@ -231,6 +231,13 @@ def test_embedding_links(spark):
     assert [found[i].component_id for i in (30, 31, 63, 61)] == [0, 1, 0, 61]
 
 
+def test_embeddings_of_several_lengths(spark):
+    long, short = np.random.default_rng(2).standard_normal((5, 16)), np.random.default_rng(3).standard_normal(8)
+    rows = list(enumerate([*long.tolist(), short.tolist(), short.tolist(), (1.001 * short + 0.001).tolist(), [1.0]]))
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found if r.vec_id > 4} == {5: (2, 5), 6: (2, 5), 7: (2, 5), 8: (0, 8)}
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
