@@ -42,9 +42,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), tokenizer_path())
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts and a digest of the base kinds, and all spans."""
-    found = secrets.scan_versions(_table(spark, folder, "documents"))
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: counts and a digest of the base kinds, and all spans.
+
+    A scheduled run names the folder `ledger`, in which what was scanned stays for the next one.
+    """
+    docs = _table(spark, folder, "documents")
+    found = secrets.scan_and_store(docs, ledger) if ledger else secrets.scan_versions(docs)
     kinds = ("assign", "access", "hex")
     base = F.filter("findings", lambda f: f["order"] < len(kinds))
     return found.select(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.common import NAMED_SPANS
+from campuslens.sources.sinks import path_exists
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 SPANS = "array<struct<start: int, end: int>>"
+LEDGER = f"blob_id string, found map<string, {SPANS}>"
 
 
 def spans(text: Column, rule: Rule) -> Column:
@@ -75,20 +77,56 @@ def blob_id(text: Column) -> Column:
 
 
 def scan_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The ledger rows of all contents in `versions`: `blob_id` and `found`, the spans by rule version.
+    """The ledger with all contents in `versions`: `blob_id` and `found`, the spans by rule version.
 
     `versions` has `blob_id` and `text`.  A pair of content and rule version that `ledger` already
-    holds keeps its entry; only the other pairs are scanned.  Write the result as the next ledger.
+    holds keeps its entry; only the other pairs are scanned.  Contents and rule versions that only `ledger`
+    has stay, so the result can be the next ledger.
     """
     blobs = versions.select("blob_id", "text").dropDuplicates(["blob_id"])
     if ledger is None:
-        blobs = blobs.withColumn("known", F.lit(None).cast(f"map<string, {SPANS}>"))
-    else:
-        blobs = blobs.join(ledger.select("blob_id", F.col("found").alias("known")), "blob_id", "left")
+        entries = [part for rule in rules for part in (F.lit(rule.key), spans(F.col("text"), rule))]
+        return blobs.select("blob_id", F.create_map(*entries).alias("found"))
+    known = ledger.select("blob_id", F.col("found").alias("known"))
+    blobs = blobs.withColumn("here", F.lit(True)).join(known, "blob_id", "full")
     entries = []
     for rule in rules:
         entries += [F.lit(rule.key), F.coalesce(F.col("known")[rule.key], spans(F.col("text"), rule))]
-    return blobs.select("blob_id", F.create_map(*entries).alias("found"))
+    others = F.map_filter("known", lambda key, _: ~key.isin([rule.key for rule in rules]))
+    found = F.when(F.col("known").isNull(), F.create_map(*entries)).otherwise(F.map_concat(others, F.create_map(*entries)))
+    return blobs.select("blob_id", F.when(F.col("here"), found).otherwise(F.col("known")).alias("found"))
+
+
+def stored_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ledger that runs of scan_and_store have left in the folder `path`, if any."""
+    if not path_exists(spark, path):
+        return None
+    stored = spark.read.schema(LEDGER).parquet(path).select("blob_id", F.explode("found").alias("rule", "spans"))
+    entry = F.struct("rule", "spans")
+    return (
+        stored.dropDuplicates(["blob_id", "rule"])
+        .groupBy("blob_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
+    )
+
+
+def scan_and_store(
+    docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """scan_versions for a scheduled run: scans what the ledger in the folder `path` lacks and adds it there."""
+    ledger = stored_ledger(docs.sparkSession, path)
+    scanned = scan_blobs(_versions(docs, id_col, text_col), ledger, rules)
+    if ledger is not None:
+        held = ledger.select("blob_id", F.size("found").alias("held"))
+        scanned = scanned.join(held, "blob_id", "left").where(F.size("found") > F.coalesce("held", F.lit(0))).drop("held")
+    scanned.write.mode("append").parquet(path)
+    return scan_versions(docs, id_col, text_col, stored_ledger(docs.sparkSession, path), rules)
+
+
+def _versions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(
+        F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    ).withColumn("blob_id", blob_id(F.col("text")))
 
 
 def scan_versions(
@@ -104,9 +142,7 @@ def scan_versions(
     A null text is empty and has no findings; repeated rows and null ids each keep their row; an empty
     table gives no rows; other columns are left out.
     """
-    versions = docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    ).withColumn("blob_id", blob_id(F.col("text")))
+    versions = _versions(docs, id_col, text_col)
     by_rule = [_named(F.col("found")[rule.key], i, rule.kind) for i, rule in enumerate(rules)]
     findings = scan_blobs(versions, ledger, rules).select(
         "blob_id", F.array_sort(F.concat(*by_rule)).alias("findings")

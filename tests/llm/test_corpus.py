@@ -139,6 +139,19 @@ def test_secrets_and_their_ledger(spark):
     assert again.where(F.size("findings") > 0).count() == 0
 
 
+def test_secrets_ledger_keeps_earlier_contents_and_rules(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    old, new = table(spark, ["token = abcdef1", "plain"]), table(spark, ["plain", "token = zyxwvu9"])  # made-up secrets
+    newer = (secrets.Rule("access", r"AKIA[A-Z0-9]{16,}", version=2), secrets.RULES[0])
+    for docs, rules, contents, stored in ((old, secrets.RULES, 2, 2), (new, secrets.RULES, 3, 3), (new, secrets.RULES, 3, 3), (new, newer, 3, 5)):
+        found = secrets.scan_and_store(docs, path, rules=rules)
+        assert found.where(F.size("findings") > 0).count() == 1
+        assert secrets.stored_ledger(spark, path).count() == contents
+        assert spark.read.parquet(path).count() == stored
+    sizes = [len(r.found) for r in secrets.stored_ledger(spark, path).collect()]
+    assert sorted(sizes) == [5, 6, 6]
+
+
 def test_personal_data_and_learnt_surroundings(spark):
     known = [f"{prose(i, 5)} dial home number +1 (555) 010-{1000 + i} please now" for i in range(30)]
     docs = table(spark, [*known, "dial home number 5550109999 please now", "mail é a.b@c.de", None, "1.2.3.400"])
