@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm import (
+    archives,
     decontamination,
     embeddings,
     factors,
     language,
     packing,
     personal,
+    resampling,
     scoring,
     secrets,
     similarity,
     suffixes,
 )
 from campuslens.llm.common import remainder, span_text
+from campuslens.sources.sinks import new_work_dir
 
 
 def tokenizer_path() -> str:
@@ -114,3 +117,16 @@ def documents_without_copied_strings(spark: SparkSession, folder: str) -> DataFr
 def documents_without_copied_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
     return factors.remove_copied_passages(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of 5 % that resembles the benchmark."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Archive all pages in `out` (a new work folder by default) and list the records that the archives hold."""
+    written = archives.write_archives(_table(spark, folder, "pages"), out or new_work_dir(spark, "archived_pages"))
+    return archives.read_archives(written, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "offset"
+    )
