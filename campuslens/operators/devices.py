@@ -6,8 +6,8 @@ the running totals first drop blank values and values that hold address text.
 
 Running totals are user-days: each day contributes its own distinct-user count
 per key.  ``totals_from_scratch`` adds up all launches before ``T``; the stored
-totals keep the ``user_days`` of every log file and add those up, which gives the
-same table whatever order the files come in.  Distinct ``(day, key, user)`` rows
+totals add to the previous ones what ``added_totals`` finds in the calendar days that
+a new log file touched, which gives the same table.  Distinct ``(day, key, user)`` rows
 are combined map side before any shuffle, so a very active account stays small.
 """
 
@@ -141,6 +141,36 @@ def totals_from_user_days(kind: str, days: DataFrame, run_date: dt.date) -> Data
     return _summed(kind, per_day)
 
 
+def added_totals(kind: str, days: DataFrame, run_date: dt.date) -> DataFrame:
+    """What day ``D`` and its log file add to the total for ``D``, from the user-days of the days they touch.
+
+    ``days`` holds the user-days of all log files so far for those days.  A user whom an earlier file
+    already counted on a day isn't counted again, but further launches are.
+    """
+    _, day_key, _, _ = TOTALS[kind]
+    d = F.lit(report_day(run_date))
+    fresh = (F.col("log_date") == d) | (F.col("day") == d)
+    per_user = (
+        days.where(F.col("day") < F.lit(run_date))
+        .groupBy("day", *day_key, "user_id")
+        .agg(F.bool_or(~fresh).alias("counted"), F.sum(F.when(fresh, F.col("login_count"))).alias("login_count"))
+    )
+    per_day = (
+        per_user.where(F.col("login_count").isNotNull())
+        .groupBy("day", *day_key)
+        .agg(
+            F.count_if(~F.col("counted") & F.col("user_id").isNotNull()).alias("user_days"),
+            F.sum("login_count").alias("login_count"),
+        )
+    )
+    return _summed(kind, per_day)
+
+
+def advance_totals(kind: str, previous: DataFrame, added: DataFrame) -> DataFrame:
+    """The previous total with the added one; keys without launches stay as they are."""
+    return _summed(kind, previous.unionByName(added))
+
+
 def _summed(kind: str, per_day: DataFrame) -> DataFrame:
     _, _, stored_key, values = TOTALS[kind]
     return per_day.groupBy(*stored_key).agg(*[F.sum(v).cast("long").alias(v) for v in values])

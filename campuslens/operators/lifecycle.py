@@ -214,15 +214,17 @@ def user_usage_totals(
 
 
 def session_days(sessions: DataFrame) -> DataFrame:
-    """Sessions and capped seconds per log file, user, login day and logout day.
+    """Sessions and capped seconds per log file, user, login day and settled day.
 
-    This is what a log file adds to the usage totals, under the cap of a report day and that of history.
+    A session is settled on the later of its login and logout days: reports count it once that day is over.
+    The seconds are given under the cap of a report day and under that of history.
     """
-    days = [F.to_date("login_time").alias("login_day"), F.to_date("logout_time").alias("logout_day")]
+    login, logout = F.to_date("login_time"), F.to_date("logout_time")
     caps = {"daily_time": DAILY_USAGE_CAP, "history_time": BACKFILL_USAGE_CAP}
     return (
         sessions.where(F.length("user_id") == FULL_ID_LENGTH)
-        .groupBy("log_date", "user_id", *days)
+        .where(login.isNotNull() & logout.isNotNull())
+        .groupBy("log_date", "user_id", login.alias("login_day"), F.greatest(login, logout).alias("settled_day"))
         .agg(
             F.count(F.lit(1)).alias("login_count"),
             *[F.sum(capped_seconds("login_time", "logout_time", cap)).alias(name) for name, cap in caps.items()],
@@ -230,19 +232,24 @@ def session_days(sessions: DataFrame) -> DataFrame:
     )
 
 
-def usage_totals_from_days(
-    days: DataFrame, users: DataFrame, run_date: dt.date, start: dt.date = USAGE_START
-) -> DataFrame:
-    """``user_usage_totals`` from the session days of any log files."""
-    d = report_day(run_date)
+def _summed_usage(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id").agg(
+        F.sum("login_count").cast("long").alias("login_count"), F.sum("use_time").cast("long").alias("use_time")
+    )
 
-    def over(first: dt.date, end: dt.date, seconds: str) -> DataFrame:
-        rows = days.where((F.col("login_day") >= F.lit(first)) & (F.col("login_day") < F.lit(end)))
-        per_user = (
-            rows.where(F.col("logout_day") < F.lit(end))
-            .groupBy("user_id")
-            .agg(F.sum("login_count").alias("login_count"), F.sum(seconds).cast("long").alias("use_time"))
-        )
-        return _with_accounts(per_user, users, end)
 
-    return merge_usage_totals(over(start, d, "history_time"), over(d, run_date, "daily_time"), run_date)
+def usage_history(days: DataFrame, previous: DataFrame | None = None, start: dt.date = USAGE_START) -> DataFrame:
+    """Sessions and seconds per user from ``start`` on: those of ``days``, added to the ``previous`` history."""
+    added = days.where(F.col("login_day") >= F.lit(start)).select(
+        "user_id", "login_count", F.col("history_time").alias("use_time")
+    )
+    return _summed_usage(added if previous is None else previous.unionByName(added))
+
+
+def usage_totals(history: DataFrame, day: DataFrame, users: DataFrame, run_date: dt.date) -> DataFrame:
+    """``user_usage_totals`` from the history of the days before ``D`` and the session days settled on ``D``."""
+    d = report_day(run_date)
+    today = _summed_usage(
+        day.where(F.col("login_day") == F.lit(d)).select("user_id", "login_count", F.col("daily_time").alias("use_time"))
+    )
+    return merge_usage_totals(_with_accounts(history, users, d), _with_accounts(today, users, run_date), run_date)

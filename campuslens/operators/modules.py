@@ -225,31 +225,42 @@ def module_retention(
 def retention_from_days(
     use_days: DataFrame, users: DataFrame, run_date: dt.date, offsets=RETENTION_OFFSETS
 ) -> DataFrame:
-    """Per registration day and module: cohort members using it 0, 1, 3, 7, 14 and 30 days later.
+    """Retention from ``use_days``, which holds each ``(user, module, day)`` before ``T`` once."""
+    return retention_from_cells(retention_cells(use_days, users, offsets), run_date, offsets)
 
-    ``use_days`` holds each ``(user, module, day)`` before ``T`` once.  One pass: members' module days are joined to their cohort day, the day
-    offset is computed, and a conditional aggregate pivots the listed offsets.
-    A cell whose day is not yet over (``c + n >= T``) is null; otherwise a count.
+
+def retention_cells(use_days: DataFrame, users: DataFrame, offsets=RETENTION_OFFSETS) -> DataFrame:
+    """Cohort members per registration day, module and day of use, for days 0, 1, 3, 7, 14 and 30 of a cohort.
+
+    A cell needs the activity of its own day only, so the days that a log file touched can be counted again alone.
     """
-    cohorts = users.where(F.col("register_time") < ts_lit(run_date)).select(
+    cohorts = users.where(F.col("register_time").isNotNull()).select(
         "user_id", F.to_date("register_time").alias("cohort_date")
     )
-    wanted = [0, *offsets]
-    used = (
+    # (user, module, day) rows are distinct and a user has one cohort day, so a plain count is the distinct count.
+    return (
         use_days.join(cohorts, "user_id", "inner")
-        .withColumn("offset", F.datediff("use_date", "cohort_date"))
-        .where(F.col("offset").isin(wanted))
+        .where(F.datediff("use_date", "cohort_date").isin([0, *offsets]))
+        .groupBy("cohort_date", "module_name", "use_date")
+        .agg(F.count(F.lit(1)).alias("members"))
     )
-    # (user, module, day) rows are distinct and a user has one cohort day, so a
-    # user occurs at most once per (cohort, module, offset): a plain conditional
-    # count is the distinct count, and no per-offset distinct expansion is needed.
-    counts = used.groupBy("cohort_date", "module_name").agg(
-        *[F.count_if(F.col("offset") == n).alias(f"c{n}") for n in wanted]
+
+
+def retention_from_cells(cells: DataFrame, run_date: dt.date, offsets=RETENTION_OFFSETS) -> DataFrame:
+    """One row per cohort and module in use on its first day.
+
+    A cell whose day is not yet over (``c + n >= T``) is null; otherwise a count.
+    """
+    offset = F.datediff("use_date", "cohort_date")
+    counts = (
+        cells.where(F.col("use_date") < F.lit(run_date))
+        .groupBy("cohort_date", "module_name")
+        .agg(*[F.sum(F.when(offset == n, F.col("members"))).alias(f"c{n}") for n in [0, *offsets]])
     )
-    cells = [
-        F.when(F.date_add("cohort_date", n) < F.lit(run_date), F.col(f"c{n}")).cast("long").alias(f"day{n}")
+    later = [
+        F.when(F.date_add("cohort_date", n) < F.lit(run_date), F.coalesce(f"c{n}", F.lit(0))).cast("long").alias(f"day{n}")
         for n in offsets
     ]
     return counts.where(F.col("c0") > 0).select(
-        "cohort_date", "module_name", F.col("c0").cast("long").alias("day0"), *cells
+        "cohort_date", "module_name", F.col("c0").cast("long").alias("day0"), *later
     )

@@ -48,20 +48,31 @@ def _summary(spark: SparkSession, written: list[tuple]) -> DataFrame:
     return out
 
 
-def _facts(logs: DataFrame, summarise, path: str, T: dt.date, totals: str) -> DataFrame:
-    """What all log files before ``T`` add to a total, kept by log file under ``path``.
+class _Facts:
+    """What each log file adds to a total, kept by the file's day and below it by the calendar day it tells about.
 
-    Day ``D``'s files are summarised and replace what they brought before.  Without a version ``T - 1``
-    of ``totals``, all earlier files are summarised too, which also mends missed days.
+    A run summarises only day ``D``'s files, which replaces what they brought before.  When the total has no
+    version to go on from, the files of all earlier days are summarised too, which also mends missed days.
     """
-    spark, d = logs.sparkSession, report_day(T)
-    if sinks.path_exists(spark, sinks.snapshot_path(totals, d)):
-        facts = summarise(alltime.log_files_of(logs, d, T))
-        sinks.replace_day(facts, path, "log_date", d, [])
-    else:
-        facts = summarise(alltime.log_files_of(logs, None, T))
-        sinks.write_partitions(facts, path, ["log_date"])
-    return alltime.log_files_of(spark.read.schema(facts.schema).parquet(path), None, T)
+
+    def __init__(self, logs: DataFrame, summarise, path: str, day: str, T: dt.date, start_over: bool):
+        self.day, self.last = day, report_day(T)
+        facts = summarise(alltime.log_files_of(logs, None if start_over else self.last, T))
+        if start_over:
+            sinks.write_partitions(facts, path, ["log_date", day])
+        else:
+            sinks.replace_day(facts, path, "log_date", self.last, [day])
+        self.all = alltime.log_files_of(logs.sparkSession.read.schema(facts.schema).parquet(path), None, T)
+        self.of_last_file = self.all.where(F.col("log_date") == F.lit(self.last))
+
+    def touched(self) -> list[dt.date]:
+        """Day ``D`` and the earlier days of which its log file told something."""
+        days = self.of_last_file.where(F.col(self.day) < F.lit(self.last)).select(self.day).distinct().collect()
+        return sorted({self.last, *(row[0] for row in days)})
+
+    def of_days(self, days: list[dt.date]) -> DataFrame:
+        """All files' facts about some days; only the folders of these are read."""
+        return self.all.where(F.col(self.day).isin(days))
 
 
 def _setup(spark, root, out, run_date, name):
@@ -114,26 +125,44 @@ def daily_device_report_run(spark: SparkSession, root: str, run_date=None, out:
 def device_totals_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
     """The five device running totals over the log files before ``T``.
 
-    Each day reads its own log files and the stored user-days of earlier ones, so late rows count too.
-    Rerunning the day rewrites the same ``T`` version.
+    Each day adds to the previous totals what its log files changed, late rows included: only the calendar days
+    that they touched are counted again.  Rerunning the day rewrites the same ``T`` version.
     """
     t, T, store = _setup(spark, root, store, run_date, "device_totals")
     written = []
     for kind in devices.TOTALS:
         root_k = f"{store}/{kind}_totals"
-        days = _facts(t.login_logs, partial(devices.user_days, kind), f"{store}/{kind}_user_days", T, root_k)
-        totals = devices.totals_from_user_days(kind, days, T)
+        previous = sinks.read_snapshot(spark, root_k, report_day(T))
+        summarise = partial(devices.user_days, kind)
+        facts = _Facts(t.login_logs, summarise, f"{store}/{kind}_user_days", "day", T, previous is None)
+        if previous is None:
+            totals = devices.totals_from_user_days(kind, facts.all, T)
+        else:
+            added = devices.added_totals(kind, facts.of_days(facts.touched()), T)
+            totals = devices.advance_totals(kind, previous, added)
         written.append((f"{kind}_totals", sinks.write_snapshot(totals, root_k, T), totals.schema))
     return _summary(spark, written)
 
 
 def daily_usage_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
-    """Per-user usage of the day, the usage totals and the stay-time buckets."""
+    """Per-user usage of the day, the usage totals and the stay-time buckets.
+
+    The totals go on from the stored history of the days before ``D``, to which late sessions are added.  Sessions
+    settled on ``D`` count under the day's cap now and join the history for the next run.
+    """
     t, T, store = _setup(spark, root, store, run_date, "daily_usage_run")
-    totals_root = f"{store}/user_usage_totals"
-    days = _facts(t.app_sessions, lifecycle.session_days, f"{store}/session_days", T, totals_root)
-    totals = lifecycle.usage_totals_from_days(days, t.app_users, T)
-    totals_path = sinks.write_snapshot(totals, totals_root, T)
+    d = report_day(T)
+    history_root = f"{store}/usage_history"
+    previous = sinks.read_snapshot(spark, history_root, d)
+    facts = _Facts(
+        t.app_sessions, lifecycle.session_days, f"{store}/session_days", "settled_day", T, previous is None
+    )
+    before = F.col("settled_day") < F.lit(d)
+    history = lifecycle.usage_history((facts.all if previous is None else facts.of_last_file).where(before), previous)
+    day = facts.of_days([d])
+    totals = lifecycle.usage_totals(history, day, t.app_users, T)
+    totals_path = sinks.write_snapshot(totals, f"{store}/user_usage_totals", T)
+    sinks.write_snapshot(lifecycle.usage_history(day, history), history_root, T)
     summary = _write(
         spark,
         store,
@@ -198,15 +227,23 @@ def exit_rate_run(spark: SparkSession, root: str, run_date=None, out: str | None
 def module_retention_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
     """New users per module for ``D`` and the retention table over the log files before ``T``.
 
-    Each day reads its own log files and the stored module days of earlier ones, so a late view still
-    reaches its cell.
+    Cells of the table are counted again only for the days of use that ``D``'s log files touched, so a late view
+    still reaches its cell; the others are taken from the previous version.
     """
     t, T, store = _setup(spark, root, store, run_date, "module_retention_run")
-    table_root = f"{store}/module_retention"
-    days = _facts(t.page_views, lambda v: modules.module_days(v, t.page_map), f"{store}/module_days", T, table_root)
-    used = days.where(F.col("use_date") < F.lit(T)).select("user_id", "module_name", "use_date").distinct()
-    table = modules.retention_from_days(used, t.app_users, T)
-    path = sinks.write_snapshot(table, table_root, T)
+    cells_root = f"{store}/retention_cells"
+    previous = sinks.read_snapshot(spark, cells_root, report_day(T))
+    facts = _Facts(
+        t.page_views, lambda v: modules.module_days(v, t.page_map), f"{store}/module_days", "use_date", T, previous is None
+    )
+    days = facts.touched()
+    used = facts.all if previous is None else facts.of_days(days)
+    cells = modules.retention_cells(used.select("user_id", "module_name", "use_date").distinct(), t.app_users)
+    if previous is not None:
+        cells = previous.where(~F.col("use_date").isin(days)).unionByName(cells)
+    stored = spark.read.schema(cells.schema).parquet(sinks.write_snapshot(cells, cells_root, T))
+    table = modules.retention_from_cells(stored, T)
+    path = sinks.write_snapshot(table, f"{store}/module_retention", T)
     new_users = modules.module_new_users(t.page_views, t.page_map, t.app_users, T)
     summary = _write(spark, store, T, {"module_new_users": new_users})
     return summary.unionByName(_summary(spark, [("module_retention", path, table.schema)]))

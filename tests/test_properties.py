@@ -259,3 +259,29 @@ def test_command_line_writes_a_report(spark, tmp_path):
     written = spark.read.parquet(out)
     expected = reports.page_exit_rate(spark, data_dir("sf0.01"), RUN_DATE)
     assert written.count() == expected.count() > 0
+
+
+@pytest.mark.parametrize("run, facts, day, table", [
+    ("device_totals_run", "network_user_days", "day", "network_totals"),
+    ("module_retention_run", "module_days", "use_date", "module_retention"),
+    ("daily_usage_run", "session_days", "settled_day", "user_usage_totals"),
+])
+def test_a_run_reads_only_the_days_that_its_log_file_touched(spark, growing_folders, tmp_path, run, facts, day, table):
+    from campuslens.plans import runs
+    from campuslens.sources import sinks
+
+    store = tmp_path / "store"
+    *earlier, (T, root) = growing_folders.items()
+    for before, folder in earlier:
+        getattr(runs, run)(spark, folder, before, str(store)).collect()
+    log = {"module_days": "page_views", "session_days": "app_sessions"}.get(facts, "login_logs")
+    rows = spark.read.parquet(f"{root}/{log}.parquet").where(F.col("log_date") == F.lit(T - dt.timedelta(days=1)))
+    touched = {str(r[0]) for c in ("login_time", "logout_time", "enter_time") if c in rows.columns
+               for r in rows.select(F.to_date(c)).distinct().collect()} | {str(T - dt.timedelta(days=1))}
+    # What earlier files told about other days is made unreadable, so a run that opens it fails.
+    spoilt = [f for f in (store / facts).glob(f"log_date=*/{day}=*/*.parquet") if f.parent.name.split("=")[1] not in touched]
+    assert spoilt
+    for file in spoilt:
+        file.write_bytes(b"unreadable")
+    getattr(runs, run)(spark, root, T, str(store)).collect()
+    assert same_rows(sinks.read_snapshot(spark, f"{store}/{table}", T), getattr(reports, table)(spark, root, T))
