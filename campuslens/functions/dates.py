@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -72,6 +72,14 @@ def in_period(col: Column | str, start: dt.date, end: dt.date) -> Column:
     return (c >= ts_lit(start)) & (c < ts_lit(end))
 
 
+def launched(logins: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Launches with ``login_time`` in ``[start, end)``; of launches stored by ``login_date`` only these dates are read."""
+    rows = logins.where(in_period("login_time", start, end))
+    if "login_date" in logins.columns:
+        rows = rows.where((F.col("login_date") >= F.lit(start)) & (F.col("login_date") < F.lit(end)))
+    return rows
+
+
 def last_days(run_date: dt.date, days: int) -> tuple[dt.date, dt.date]:
     """``[T - days, T)``."""
     return run_date - dt.timedelta(days=days), run_date

@@ -20,6 +20,7 @@ from campuslens.functions.dates import (
     is_first_of_month,
     is_monday,
     last_days,
+    launched,
     period_label,
     previous_month,
     ts_lit,
@@ -39,7 +40,7 @@ def active_users(logins: DataFrame, start: dt.date | None, end: dt.date | None,
     """``uv`` and ``pv`` per place over ``[start, end)`` (all time when both are None)."""
     rows = logins
     if start is not None:
-        rows = rows.where(in_period("login_time", start, end))
+        rows = launched(rows, start, end)
     return (
         rows.where(place_ok(strict))
         .groupBy(*GEO)
@@ -54,6 +55,16 @@ def daily_active_users(logins: DataFrame, run_date: dt.date) -> DataFrame:
     )
 
 
+def active_users_by_day(logins: DataFrame) -> DataFrame:
+    """``daily_active_users`` of every day in ``logins``, which carries a ``login_date``."""
+    return (
+        logins.where(place_ok(True))
+        .groupBy(F.col("login_date").alias("report_date"), *GEO)
+        .agg(F.countDistinct("user_id").alias("uv"), F.count(F.lit(1)).alias("pv"))
+        .select(*GEO, "uv", "pv", F.lit("DAU").alias("count_type"), "report_date")
+    )
+
+
 def _multi_day(logins: DataFrame, run_date: dt.date, start: dt.date, label: str, count_type: str, strict: bool) -> DataFrame:
     d = run_date - dt.timedelta(days=1)
     return active_users(logins, start, run_date, strict=strict).select(
@@ -90,6 +101,30 @@ def monthly_active_users(logins: DataFrame, run_date: dt.date) -> DataFrame:
     return _empty_unless(out, is_first_of_month(run_date))
 
 
+def restated_active_users(logins: DataFrame) -> DataFrame:
+    """Days and places whose ``daily_active_users`` changed after launches arrived in later log files.
+
+    A day's report is published from the files dated up to it; the figures of both states are given.
+    """
+    day = F.to_date("login_time")
+    per_user = (
+        logins.where(place_ok(True) & F.col("login_time").isNotNull())
+        .groupBy(day.alias("activity_date"), *GEO, "user_id")
+        .agg(F.count_if(F.col("log_date") <= day).alias("published"), F.count(F.lit(1)).alias("launches"))
+    )
+    known = F.col("user_id").isNotNull()
+    return (
+        per_user.groupBy("activity_date", *GEO)
+        .agg(
+            F.count_if(known & (F.col("published") > 0)).alias("published_uv"),
+            F.sum("published").cast("long").alias("published_pv"),
+            F.count_if(known).alias("uv"),
+            F.sum("launches").cast("long").alias("pv"),
+        )
+        .where(F.col("pv") > F.col("published_pv"))
+    )
+
+
 def users_by_region(logins: DataFrame) -> DataFrame:
     """All-time ``uv`` and ``pv`` per strictly cleaned place; no time filter."""
     return active_users(logins, None, None, strict=True).select(*GEO, "uv", "pv")
@@ -103,7 +138,7 @@ def approx_active_users_30d(logins: DataFrame, run_date: dt.date, rsd: float = 0
     """
     start, _ = last_days(run_date, 30)
     return (
-        logins.where(in_period("login_time", start, run_date))
+        launched(logins, start, run_date)
         .where(place_ok(True))
         .groupBy(*GEO)
         .agg(
@@ -116,7 +151,7 @@ def approx_active_users_30d(logins: DataFrame, run_date: dt.date, rsd: float = 0
 def hourly_active_users(logins: DataFrame, run_date: dt.date) -> DataFrame:
     d = run_date - dt.timedelta(days=1)
     return (
-        logins.where(in_period("login_time", d, run_date))
+        launched(logins, d, run_date)
         .groupBy(wall_text("login_time", "HH").alias("time_section"))
         .agg(F.countDistinct("user_id").alias("uv"), F.count(F.lit(1)).alias("pv"))
         .select("time_section", "uv", "pv", F.lit(d).alias("report_date"))
@@ -145,7 +180,7 @@ def app_opens(logins: DataFrame, run_date: dt.date) -> DataFrame:
     if is_first_of_month(run_date):
         periods.append(("m", month_start))
     earliest = min(p[1] for p in periods)
-    counts = logins.where(in_period("login_time", earliest, run_date)).agg(
+    counts = launched(logins, earliest, run_date).agg(
         *[F.count_if(F.col("login_time") >= ts_lit(start)).alias(name) for name, start in periods]
     )
     stacked = F.array(*[F.struct(F.lit(name).alias("period"), F.col(name).alias("open_count")) for name, _ in periods])
@@ -154,7 +189,7 @@ def app_opens(logins: DataFrame, run_date: dt.date) -> DataFrame:
 
 def login_frequency_histogram(logins: DataFrame, run_date: dt.date) -> DataFrame:
     d = run_date - dt.timedelta(days=1)
-    per_user = logins.where(in_period("login_time", d, run_date)).groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count"))
+    per_user = launched(logins, d, run_date).groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count"))
     return (
         per_user.groupBy("login_count")
         .agg(F.count(F.lit(1)).alias("user_count"))
@@ -177,7 +212,7 @@ PLACE_KEY = ["user_id", "province", "city", "area", "street", "lng", "lat"]
 def user_places(logins: DataFrame, run_date: dt.date) -> DataFrame:
     d = run_date - dt.timedelta(days=1)
     return (
-        logins.where(in_period("login_time", d, run_date))
+        launched(logins, d, run_date)
         .where(place_ok(False))
         .groupBy(*PLACE_KEY)
         .agg(F.count(F.lit(1)).alias("login_count"))
@@ -188,7 +223,7 @@ def user_places(logins: DataFrame, run_date: dt.date) -> DataFrame:
 def user_place_hours(logins: DataFrame, run_date: dt.date) -> DataFrame:
     d = run_date - dt.timedelta(days=1)
     return (
-        logins.where(in_period("login_time", d, run_date))
+        launched(logins, d, run_date)
         .where(place_ok(False))
         .groupBy(*PLACE_KEY, wall_text("login_time", "yyyy-MM-dd HH").alias("time_section"))
         .agg(F.count(F.lit(1)).alias("login_count"))
@@ -229,7 +264,7 @@ def weekly_login_days(logins: DataFrame, users: DataFrame, run_date: dt.date) ->
     """
     start, _ = last_days(run_date, 7)
     days = (
-        logins.where(in_period("login_time", start, run_date))
+        launched(logins, start, run_date)
         .groupBy("user_id")
         .agg(F.countDistinct(F.to_date("login_time")).alias("login_days"))
     )

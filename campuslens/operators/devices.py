@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.functions.dates import in_period, report_day, ts_lit
+from campuslens.functions.dates import launched, report_day, ts_lit
 from campuslens.functions.devices import (
     ADDRESS_CHARS,
     ADDRESS_CHARS_SHORT,
@@ -37,7 +37,7 @@ def _mix(logins: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def _day(logins: DataFrame, run_date: dt.date) -> DataFrame:
-    return logins.where(in_period("login_time", report_day(run_date), run_date))
+    return launched(logins, report_day(run_date), run_date)
 
 
 def network_mix_daily(logins: DataFrame, run_date: dt.date) -> DataFrame:

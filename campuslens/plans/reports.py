@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslens.functions.dates import report_day
-from campuslens.operators import audience, content, devices, lifecycle, modules, navigation, recommend
+from campuslens.operators import audience, business, content, devices, lifecycle, modules, navigation, recommend
 from campuslens.sources import ingest
+from campuslens.sources.schools import SchoolTables
 from campuslens.sources.tables import Tables, resolve_run_date
 
 
@@ -31,6 +32,10 @@ def daily_active_users(spark, root, run_date=None):
     return audience.daily_active_users(t.login_logs, T)
 
 
+def daily_active_users_restated(spark, root, run_date=None):
+    return audience.restated_active_users(Tables(spark, root).login_logs)
+
+
 def active_users_7d(spark, root, run_date=None):
     t, T = _ctx(spark, root, run_date)
     return audience.active_users_7d(t.login_logs, T)
@@ -322,6 +327,10 @@ def ingest_sessions(spark, root, run_date=None, max_id_len=None):
     return ingest.ingest_sessions(Tables(spark, root).app_sessions, max_id_len)[0]
 
 
+def ingest_logins(spark, root, run_date=None):
+    return ingest.ingest_logins(Tables(spark, root).login_logs)[0]
+
+
 def ingest_live_views(spark, root, run_date=None):
     return ingest.ingest_live_views(Tables(spark, root).live_views)[0]
 
@@ -406,3 +415,65 @@ def topic_audience(spark, root, run_date=None):
     t = Tables(spark, root)
     cands = _topic_candidates(t, None)
     return recommend.publish(cands, recommend.TOPIC)[1]
+
+
+# --- schools --------------------------------------------------------------------
+
+
+def _schools(spark: SparkSession, root: str, run_date) -> tuple[SchoolTables, dt.date]:
+    return SchoolTables(spark, root), resolve_run_date(spark, root, run_date)
+
+
+def class_membership(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.class_membership(s.classes, s.teachers, s.students, s.parents, s.app_users, T)
+
+
+def school_active_users(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.school_active_users(s.schools, s.teachers, s.students, s.parents, s.login_logs, T)
+
+
+def school_card_usage(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.school_card_usage(s.schools, s.cards, s.card_swipes, T)
+
+
+def product_sales_by_region(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.product_sales_by_region(s.payments, s.face_cards, s.cards, s.schools, T)
+
+
+def schools_by_type(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.schools_by_type(s.schools, T)
+
+
+def classes_per_school(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.classes_per_school(s.classes, T)
+
+
+def service_adoption(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.service_adoption(s.payments, s.face_cards, s.cards, s.schools, s.face_swipes, s.students, T)
+
+
+def question_answer_daily(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.question_answer_daily(s.questions, s.answers, T)
+
+
+def user_question_counts(spark, root, run_date=None):
+    s, T = _schools(spark, root, run_date)
+    return business.user_question_counts(s.questions, s.app_users, T)
+
+
+def user_base_tags(spark, root, run_date=None):
+    s = SchoolTables(spark, root)
+    return business.user_base_tags(s.user_reports, s.teachers, s.parents, s.students, s.classes, s.schools)
+
+
+def user_base_tags_combined(spark, root, run_date=None):
+    s = SchoolTables(spark, root)
+    return business.user_base_tags_combined(s.user_reports, s.teachers, s.parents, s.students, s.classes, s.schools)

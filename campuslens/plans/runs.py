@@ -81,10 +81,15 @@ def _setup(spark, root, out, run_date, name):
     return t, T, out or sinks.new_work_dir(spark, name)
 
 
-def daily_user_report_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
-    """Audience, launch-frequency, stay-time, ad-click, device and hourly module reports."""
+def daily_user_report_run(
+    spark: SparkSession, root: str, run_date=None, out: str | None = None, launches: str | None = None
+) -> DataFrame:
+    """Audience, launch-frequency, stay-time, ad-click, device and hourly module reports.
+
+    With the folder ``launches`` that ``ingest_run`` fills, a report opens only the launch dates it is about.
+    """
     t, T, out = _setup(spark, root, out, run_date, "daily_user_report_run")
-    logins, views = t.login_logs, t.page_views
+    logins, views = spark.read.parquet(launches) if launches else t.login_logs, t.page_views
     return _write(
         spark,
         out,
@@ -274,7 +279,7 @@ def all_time_mix_run(spark: SparkSession, root: str, run_date=None, store: str |
 
 
 def ingest_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
-    """Store what day ``D``'s log files brought: accepted views, sessions, viewings and user-day activity.
+    """Store what day ``D``'s log files brought: accepted launches, views, sessions, viewings and user-day activity.
 
     Every accepted row of the files is kept, late ones and those of faulty clocks too, in the folder of
     the files' day (``log_date``) and below it by the row's own date.  Rejected rows go to
@@ -295,6 +300,7 @@ def ingest_run(spark: SparkSession, root: str, run_date=None, out: str | None =
         store(name, accepted, parts)
         store(f"quarantine/{name}", rejected, [])
 
+    store_table("logins", t.login_logs, ingest.ingest_logins, ["login_date"])
     store_table("page_views", t.page_views, ingest.ingest_page_views, ["view_date", "platform"])
     store_table("sessions", t.app_sessions, ingest.ingest_sessions, ["session_date"])
     store_table("live_views", t.live_views, ingest.ingest_live_views, ["view_date"])
@@ -303,6 +309,29 @@ def ingest_run(spark: SparkSession, root: str, run_date=None, out: str | None =
     return _summary(spark, written)
 
 
+def restate_active_users_run(
+    spark: SparkSession, root: str, run_date=None, out: str | None = None, launches: str | None = None
+) -> DataFrame:
+    """Correct the stored ``daily_active_users`` of earlier days of which ``D``'s log file brought launches.
+
+    Only these days are counted again, from the folder ``launches`` that ``ingest_run`` fills (by default the
+    launches of the table folder); the report's other days stay as they are.
+    """
+    t, T, out = _setup(spark, root, out, run_date, "restate_active_users_run")
+    d = F.lit(report_day(T))
+    stored = spark.read.parquet(launches) if launches else ingest.ingest_logins(t.login_logs)[0]
+    known = stored.where(F.col("log_date") <= d)
+    late = known.where((F.col("log_date") == d) & (F.col("login_date") < d)).select("login_date").distinct()
+    days = [row[0] for row in late.collect()]
+    launched = known.where(F.col("login_date").isin(days))
+    report = audience.active_users_by_day(launched)
+    path = f"{out}/daily_active_users"
+    sinks.write_partitions(report, path, ["report_date"])
+    return report.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("daily_active_users").alias("report"), "rows", F.lit(path).alias("path")
+    )
+
+
 def api_log_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
     """Parse the API log into typed calls by call date, with malformed records and their offsets quarantined."""
     t, T, out = _setup(spark, root, out, run_date, "api_log_run")

@@ -71,6 +71,12 @@ def ingest_sessions(sessions: DataFrame, max_id_len: int | None = None) -> tuple
     )
 
 
+def ingest_logins(logins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Launches with a time, all columns unchanged, and their date; the reports do their own cleaning."""
+    accepted, rejected = _split(logins, F.when(F.col("login_time").isNull(), F.lit("null login_time")))
+    return accepted.withColumn("login_date", F.to_date("login_time")), rejected
+
+
 def ingest_live_views(live_views: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null user_id"))

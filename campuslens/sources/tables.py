@@ -8,6 +8,8 @@ pushes filters into the scan.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,23 @@ def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def scan_sharded_tables(spark: SparkSession, pattern: str, key: str, database: str | None = None) -> DataFrame:
+    """One DataFrame of all catalogue tables whose whole name matches ``pattern``, such as one swipe table a school.
+
+    The first group of the pattern is the owner's id, a number, which becomes the column ``key``.
+    """
+    found = {
+        int(match[1]): table.name
+        for table in spark.catalog.listTables(database)
+        if (match := re.fullmatch(pattern, table.name))
+    }
+    if not found:
+        raise ValueError(f"no table matches {pattern}")
+    prefix = f"{database}." if database else ""
+    parts = [spark.table(prefix + name).withColumn(key, F.lit(owner).cast("long")) for owner, name in sorted(found.items())]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def resolve_run_date(spark: SparkSession, root: str, run_date=None) -> dt.date:
     """The run date ``T`` of a job.
 

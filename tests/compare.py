@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "app_users user_reports login_logs page_views app_sessions live_views api_log user_tags item_reads "
-    "page_map articles topics"
+    "page_map articles topics schools class_records service_records posts"
 ).split()
 
 
