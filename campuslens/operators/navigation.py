@@ -4,11 +4,12 @@ All four reports look at a view together with the views that follow it in the
 same user's sequence (ordered by enter time, page name, then leave time).  A
 window partitioned by user alone would put a very active account, such as a
 shared classroom kiosk, into one task.  ``with_following`` therefore orders
-views inside ``(user, hour)`` buckets and stitches the buckets back together:
+views inside buckets, the hours of a user, and stitches the buckets back together:
 the first few views of each bucket are gathered into a small per-bucket table,
 and a row near the end of its bucket takes its missing followers from the
-next buckets of that user.  The result is exactly the per-user sequence, while
-no task holds more than one user-hour of views.
+next buckets of that user.  Hours with over ``BUCKET_VIEWS`` views are cut by their number of views.
+The result is exactly the per-user sequence, while no task must hold more than a bucket (views of the same
+second share one).
 """
 
 from __future__ import annotations
@@ -22,21 +23,63 @@ from campuslens.functions.dates import in_period, last_days, report_day, wall_mi
 from campuslens.functions.numbers import half_up_rate
 
 VIEW_ORDER = ["enter_time", "page_name", "_leave_is_null", "leave_time"]
+BUCKET_VIEWS = 1_000_000
+SECONDS, MOST_CUTS = 3600, 4096
 
 
-def with_following(rows: DataFrame, n: int, fields: list[str], keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+def _with_buckets(rows: DataFrame, keys: list[str], counted: DataFrame) -> DataFrame:
+    """Add ``_bucket``, which numbers the buckets of each sequence in time order.
+
+    The views are counted in ``counted``, which may hold more than ``rows`` when it is cheaper to read.
+    There is at most one busy hour for ``BUCKET_VIEWS`` views, so the table of busy hours can be broadcast.
+    """
+    # Hours and seconds of the wall time are zone-free, so buckets follow the sequence order.
+    second = F.floor(wall_micros("enter_time") / 1_000_000).cast("long")
+    hour = [*keys, "_hour"]
+
+    def with_hour(views: DataFrame) -> DataFrame:
+        return views.withColumn("_second", second).withColumn("_hour", F.floor(F.col("_second") / SECONDS).cast("long"))
+
+    timed = with_hour(counted)
+    busy = timed.groupBy(*hour).agg(F.count(F.lit(1)).alias("_views")).where(F.col("_views") > BUCKET_VIEWS)
+    seconds = timed.join(F.broadcast(busy), hour, "left_semi").groupBy(*hour, "_second").agg(F.count(F.lit(1)).alias("_views"))
+    earlier = F.sum("_views").over(
+        Window.partitionBy(*hour).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    cuts = (
+        seconds.withColumn("_part", F.floor(earlier / BUCKET_VIEWS))
+        .where(F.col("_part") > 0)
+        .groupBy(*hour, "_part")
+        .agg(F.min("_second").alias("_cut"))
+        .groupBy(*hour)
+        .agg(F.collect_list("_cut").alias("_cuts"))
+    )
+    passed = F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<bigint>")), lambda cut: cut <= F.col("_second")))
+    return (
+        with_hour(rows)
+        .join(F.broadcast(cuts), hour, "left")
+        .withColumn("_bucket", F.col("_hour") * MOST_CUTS + passed)
+        .drop("_second", "_hour", "_cuts")
+    )
+
+
+def with_following(
+    rows: DataFrame,
+    n: int,
+    fields: list[str],
+    keys: tuple[str, ...] = ("user_id",),
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Add ``following``: the next ``n`` rows' ``fields`` of the same sequence, in order.
 
     A sequence is the rows sharing ``keys`` (a user, or a user on one platform).
     ``rows`` needs the keys, ``enter_time``, ``page_name`` and ``leave_time``.
     ``following`` has fewer than ``n`` entries near the end of a sequence.
+    ``counted`` holds at least the same views, for sizing the buckets.
     """
     keys = list(keys)
     item = F.struct(*[F.col(f) for f in fields])
-    # hour index of the wall time; zone-free, so buckets follow the sequence order
-    keyed = rows.withColumn("_bucket", F.floor(wall_micros("enter_time") / 3_600_000_000).cast("long")).withColumn(
-        "_leave_is_null", F.col("leave_time").isNull()
-    )
+    keyed = _with_buckets(rows, keys, counted or rows).withColumn("_leave_is_null", F.col("leave_time").isNull())
     w = Window.partitionBy(*keys, "_bucket").orderBy(*VIEW_ORDER)
     ranked = keyed.withColumn("_rn", F.row_number().over(w)).withColumn(
         "_ahead", F.collect_list(item).over(w.rowsBetween(1, n))
@@ -104,6 +147,7 @@ def _transition_rows(
             "user_id", "platform", "page_name", "enter_time", "leave_time"
         )
         keys = ("user_id", "platform")
+    counted = rows
     once_per_view = ["user_id", "platform", "page_name", "enter_time"]
     if dedupe_platforms is True:
         rows = rows.dropDuplicates(once_per_view)
@@ -112,7 +156,7 @@ def _transition_rows(
         once = rows.where(resending).dropDuplicates(once_per_view)
         rows = rows.where(~resending).unionByName(once)
     return (
-        with_following(rows, 1, ["page_name"], keys)
+        with_following(rows, 1, ["page_name"], keys, counted)
         .where(F.size("following") == 1)
         .select(
             "platform",
@@ -346,13 +390,9 @@ def path_emissions(views: DataFrame, page_map: DataFrame, run_date: dt.date, day
     after the look-ahead is built.
     """
     layers = page_map.where(F.col("layer").isNotNull()).select("page_name", "layer")
-    rows = (
-        _window_views(views, run_date, days)
-        .where(F.col("user_id").isNotNull())
-        .join(layers, "page_name", "inner")
-        .select("user_id", "page_name", "enter_time", "leave_time", "layer")
-    )
-    seq = with_following(rows, LOOK_AHEAD, ["layer", "page_name"]).where(F.col("layer") == 1)
+    known = _window_views(views, run_date, days).where(F.col("user_id").isNotNull())
+    rows = known.join(layers, "page_name", "inner").select("user_id", "page_name", "enter_time", "leave_time", "layer")
+    seq = with_following(rows, LOOK_AHEAD, ["layer", "page_name"], counted=known).where(F.col("layer") == 1)
     steps = F.concat(F.array(F.struct(F.col("layer"), F.col("page_name"))), F.col("following"))
     layer_text = F.array_join(F.transform(steps, lambda x: x["layer"].cast("string")), "")
     pages = F.transform(steps, lambda x: x["page_name"])

@@ -26,6 +26,7 @@ RUN_OUTPUT = {
     "device_totals_run": "store",
     "daily_usage_run": "store",
     "module_retention_run": "store",
+    "recommendation_run": "store",
 }
 
 # Its rows carry the day on which a user was last active, so the table is replaced as a whole.

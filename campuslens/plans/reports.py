@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslens.functions.dates import report_day
-from campuslens.operators import audience, business, content, devices, lifecycle, modules, navigation, recommend
+from campuslens.operators import audience, business, content, devices, lifecycle, modules, navigation, profiles, recommend
 from campuslens.sources import ingest
 from campuslens.sources.schools import SchoolTables
 from campuslens.sources.tables import Tables, resolve_run_date
@@ -417,6 +417,11 @@ def topic_audience(spark, root, run_date=None):
     return recommend.publish(cands, recommend.TOPIC)[1]
 
 
+def user_profile(spark, root, run_date=None):
+    t, T = _ctx(spark, root, run_date)
+    return profiles.user_profile(t.app_users, t.login_logs, t.page_views, t.page_map, t.user_tags, T)
+
+
 # --- schools --------------------------------------------------------------------
 
 

@@ -15,8 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.functions.dates import report_day
-from campuslens.operators import alltime, audience, content, devices, lifecycle, modules, navigation
+from campuslens.functions.dates import report_day, ts_lit
+from campuslens.operators import alltime, audience, content, devices, lifecycle, modules, navigation, recommend
+from campuslens.plans import reports
 from campuslens.sources import ingest, sinks
 from campuslens.sources.tables import Tables, resolve_run_date
 
@@ -332,6 +333,123 @@ def restate_active_users_run(
     )
 
 
+def _store_reports(spark: SparkSession, root: str, T: dt.date, out: str, names: list[str]) -> DataFrame:
+    """Write reports of ``campuslens.plans.reports`` for day ``D``; one row each with the number of its rows."""
+    return _for_day(_write(spark, out, T, {name: getattr(reports, name)(spark, root, T) for name in names}), T)
+
+
+def _for_day(summary: DataFrame, T: dt.date) -> DataFrame:
+    return summary.select("report", F.lit(report_day(T)).alias("report_date"), F.col("rows").alias("row_count"))
+
+
+def daily_detail_run(
+    spark: SparkSession, root: str, run_date=None, out: str | None = None, database: str = "default"
+) -> DataFrame:
+    """Page conversion, module use per user and region, user places, class watch time and roles of day ``D``.
+
+    The regional figures are rolled up from the stored rows per user.  User places and their hours can also be
+    queried as the warehouse tables ``user_places`` and ``user_place_hours`` of ``database``.
+    """
+    t, T, out = _setup(spark, root, out, run_date, "daily_detail_run")
+    d = report_day(T)
+    names = ["page_conversion_report", "user_module_daily", "user_places", "user_place_hours", "class_watch_time"]
+    frames = {name: getattr(reports, name)(spark, root, T) for name in [*names, "active_users_by_role"]}
+    frames["page_conversion_report"] = frames["page_conversion_report"].withColumn("report_date", F.lit(d))
+    summary = _write(spark, out, T, frames)
+    for name in ("user_places", "user_place_hours"):
+        sinks.publish_day(spark, f"{database}.{name}", frames[name].schema, "report_date", d, f"{out}/{name}/report_date={d}")
+    per_user = frames["user_module_daily"].drop("report_date").schema
+    stored = spark.read.schema(per_user).parquet(f"{out}/user_module_daily/report_date={d}")
+    regional = modules.region_module_daily(stored, t.user_reports, T)
+    return _for_day(summary.unionByName(_write(spark, out, T, {"region_module_daily": regional})), T)
+
+
+def school_report_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
+    """The school reports of day ``D``; base tags are replaced as a whole.
+
+    Schools by type, classes per school and questions per user are stored too, without a row in the result.
+    """
+    _, T, out = _setup(spark, root, out, run_date, "school_report_run")
+    _store_reports(spark, root, T, out, ["schools_by_type", "classes_per_school", "user_question_counts"])
+    names = ["class_membership", "school_card_usage", "product_sales_by_region", "service_adoption"]
+    names += ["question_answer_daily", "school_active_users", "user_base_tags"]
+    return _store_reports(spark, root, T, out, names)
+
+
+def user_profile_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
+    """Replace the table of targeting profiles."""
+    _, T, out = _setup(spark, root, out, run_date, "user_profile_run")
+    profiles = reports.user_profile(spark, root, T)
+    path = sinks.write_snapshot(profiles, f"{out}/user_profile", T)
+    return _summary(spark, [("user_profile", path, profiles.schema)])
+
+
+def _recommend_day(t: Tables, kind: recommend.ItemKind, T: dt.date, store: str) -> DataFrame:
+    """Store interests, audience and new item rows of day ``D``; returns the item rows.
+
+    With the rows of the day before in the store, only ``D``'s events are matched, against the stored interests and
+    items of earlier days.  Otherwise all days so far are built.
+    """
+    spark, d = t.spark, report_day(T)
+    calls, catalogue = ingest.parse_api_log(t.api_log)[0], t.table(f"{kind.name}s")
+    interests = (recommend.article_interests if kind is recommend.ARTICLE else recommend.topic_interests)(calls, catalogue)
+    interests = interests.where(F.col("event_time") < ts_lit(T))
+    paths = {name: f"{store}/{kind.name}_{name}" for name in ("interests", "audience", "items")}
+    profile, published = t.user_tags.select("user_id", "tag", "tag_kind", "update_time"), None
+    start_over = not sinks.path_exists(spark, f"{paths['items']}/event_date={d - dt.timedelta(days=1)}")
+    day = F.to_date("event_time").alias("event_date")
+
+    def stored(name: str, like: DataFrame) -> DataFrame:
+        return spark.read.schema(like.schema).parquet(paths[name])
+
+    earlier = F.col("event_date") < F.lit(d)
+    if not start_over:
+        interests = interests.where(F.col("event_time") >= ts_lit(d))
+        known = stored("interests", interests.select("*", day)).where(earlier)
+        profile = profile.unionByName(
+            known.select("user_id", "tag", F.lit(kind.name).alias("tag_kind"), F.col("event_time").alias("update_time"))
+        )
+        # An item counts as published from the day before on, so older rows can't matter.
+        schema = f"{kind.id_col} bigint, item_time timestamp_ntz, event_date date"
+        published = spark.read.schema(schema).parquet(paths["items"]).where(
+            F.col("event_date") == F.lit(d - dt.timedelta(days=1))
+        )
+    tags = interests.select("user_id", "tag").distinct()
+    profile = profile.join(tags, ["user_id", "tag"], "left_semi")
+    found = recommend.all_candidates(interests, profile, catalogue, t.item_reads, kind)
+    items = recommend.publish(found, kind, published)[0].withColumn("event_date", F.to_date("item_time"))
+    audience = found.groupBy(F.col("item_id").alias(kind.id_col), "user_id").agg(F.min(F.to_date("event_time")).alias("event_date"))
+    if not start_over:
+        before = stored("audience", audience).where(earlier)
+        audience = audience.join(before, [kind.id_col, "user_id"], "left_anti")
+    for name, rows in {"interests": interests.select("*", day), "audience": audience, "items": items}.items():
+        if start_over:
+            sinks.write_partitions(rows.where(earlier), paths[name], ["event_date"])
+        sinks.replace_day(rows.where(F.col("event_date") == F.lit(d)), paths[name], "event_date", d, [])
+    return stored("items", items).where(F.col("event_date") == F.lit(d))
+
+
+def recommendation_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """The article and topic recommender for day ``D``: stores interests, audiences and newly published items.
+
+    An event belongs to the day of its call.  Running a day again replaces what it stored; calls that were
+    delivered after their day's run are taken up when that day is run again.
+    """
+    t, T, store = _setup(spark, root, store, run_date, "recommendation_run")
+    published = [
+        _recommend_day(t, kind, T, store).select(
+            F.lit(kind.name).alias("item_kind"),
+            F.col(kind.id_col).alias("item_id"),
+            "userset_id",
+            (F.col("recommend_type") if kind is recommend.ARTICLE else F.lit(None).cast("int")).alias("recommend_type"),
+            "opt_type",
+            "item_time",
+        )
+        for kind in (recommend.ARTICLE, recommend.TOPIC)
+    ]
+    return published[0].unionByName(published[1])
+
+
 def api_log_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
     """Parse the API log into typed calls by call date, with malformed records and their offsets quarantined."""
     t, T, out = _setup(spark, root, out, run_date, "api_log_run")

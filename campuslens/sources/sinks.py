@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -68,22 +69,23 @@ def replace_day(df: DataFrame, path: str, column: str, day, partition_by: list[s
     return folder
 
 
-def append_report(df: DataFrame, path: str, partition_by: str = "report_date") -> None:
-    """Append a dated report; rerunning a day replaces that day's rows."""
-    write_partitions(df, path, [partition_by])
-
-
 def replace_report(df: DataFrame, path: str) -> None:
     """Replace a whole report table (all-time reports)."""
     df.write.mode("overwrite").parquet(path)
 
 
-def append_catalog_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a table of the session catalog, creating it on first use."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def publish_day(spark: SparkSession, name: str, schema: StructType, column: str, day: dt.date, folder: str) -> None:
+    """Make the rows of ``folder`` the warehouse table's partition of ``day``; the table is created on first use.
+
+    The table points to the folder, so publishing a day again never adds its rows twice.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != column)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{column}` date) USING parquet PARTITIONED BY (`{column}`) "
+        f"LOCATION '{folder.rpartition('/')[0]}'"
+    )
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{column}` = '{day}')")
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{column}` = '{day}') LOCATION '{folder}'")
 
 
 # --- snapshots ----------------------------------------------------------------

@@ -106,13 +106,16 @@ def test_approximate_users_within_five_percent(spark):
 def test_sinks_replace_a_rerun_day_and_keep_snapshot_versions(spark, tmp_path):
     from campuslens.sources import sinks
 
-    day1 = spark.createDataFrame([("a", 1, dt.date(2024, 1, 1))], "k string, v bigint, report_date date")
-    day2 = spark.createDataFrame([("a", 2, dt.date(2024, 1, 2))], "k string, v bigint, report_date date")
+    schema = "k string, v bigint, report_date date"
     path = str(tmp_path / "report")
-    sinks.append_report(day1, path)
-    sinks.append_report(day2, path)
-    sinks.append_report(day2, path)
+    for day, value in ((1, 1), (2, 2), (2, 2)):
+        date = dt.date(2024, 1, day)
+        rows = spark.createDataFrame([("a", value, date)], schema)
+        folder = sinks.replace_day(rows, path, "report_date", date, [])
+        sinks.publish_day(spark, "published_report", rows.schema, "report_date", date, folder)
     assert sorted(r.v for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert sorted((r.v, r.report_date.day) for r in spark.table("published_report").collect()) == [(1, 1), (2, 2)]
+    day1 = spark.createDataFrame([("a", 1, dt.date(2024, 1, 1))], schema)
     store = str(tmp_path / "totals")
     sinks.write_snapshot(day1.drop("report_date"), store, dt.date(2024, 1, 1))
     previous = sinks.read_snapshot(spark, store, dt.date(2024, 1, 1))

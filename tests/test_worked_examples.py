@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from campuslens.operators import audience, devices, lifecycle, modules, navigation, recommend
@@ -386,10 +387,26 @@ def test_previous_interest_within_and_across_days(spark):
     ]
 
 
-def test_sequences_match_a_plain_python_walk(spark):
+def test_busy_hours_are_cut_by_their_views(spark, monkeypatch):
+    """One user with most of the views in a single hour (made up for the test)."""
+    monkeypatch.setattr(navigation, "BUCKET_VIEWS", 50)
+    t0 = dt.datetime(2024, 1, 28, 8)
+    rows = [("kiosk", "A", "f", t0 + dt.timedelta(seconds=n), None, "android") for n in range(1000)]
+    rows += [(f"u{n}", "A", "f", t0 + dt.timedelta(seconds=n), None, "android") for n in range(20)]
+    table = views(spark, rows)
+    buckets = navigation._with_buckets(table, ["user_id"], table)
+    sizes = buckets.groupBy("user_id", "_bucket").count().collect()
+    assert max(r["count"] for r in sizes) <= 51 and sum(r.user_id == "kiosk" for r in sizes) >= 20
+    order = buckets.where("user_id = 'kiosk'").orderBy("enter_time").collect()
+    assert [r._bucket for r in order] == sorted(r._bucket for r in order)
+
+
+@pytest.mark.parametrize("most", [5, 1_000_000])
+def test_sequences_match_a_plain_python_walk(spark, monkeypatch, most):
     """Random views (made up for the test) with ties, nulls and hour crossings against a direct walk."""
     import random
 
+    monkeypatch.setattr(navigation, "BUCKET_VIEWS", most)
     rng = random.Random(7)
     rows = []
     for user in ("k", "u1", "u2"):
@@ -419,10 +436,12 @@ def test_sequences_match_a_plain_python_walk(spark):
     assert {r.page_name: (r.n, r.e) for r in flagged.collect()} == exits
 
 
-def test_paths_match_a_plain_python_walk(spark):
+@pytest.mark.parametrize("most", [2, 1_000_000])
+def test_paths_match_a_plain_python_walk(spark, monkeypatch, most):
     """Random depth sequences (made up for the test) spread over hours against a direct pattern walk."""
     import random
 
+    monkeypatch.setattr(navigation, "BUCKET_VIEWS", most)
     rng = random.Random(11)
     pages = {f"p{d}{i}Activity": d for d in range(1, 6) for i in range(3)}
     names = sorted(pages)
