@@ -9,10 +9,9 @@ catalogue items whose whole tag text contains the tag as a substring (so
 read by the user.
 
 The substring match is an equi-join: each catalogue item is indexed under every
-distinct substring of its tag text, and interest rows join that index on the
-tag.  No tag is compared with every item, so the work follows the number of
-matches.  The catalogue is a fixed-size table; its index grows with the square
-of a tag text's length, not with the event data.
+catalogue tag that its tag text contains, and interest rows join that index on the
+tag.  An Aho-Corasick automaton finds all tags of a text in one pass, so the work
+follows the length of the texts and the number of matches.
 
 Item rows are published with a one-day suppression: per item, a candidate time
 publishes unless the item was published after midnight of the day before.  Only
@@ -22,8 +21,11 @@ candidate days (bounded by the calendar), run inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,30 +112,34 @@ def with_previous_interest(interests: DataFrame, profile: DataFrame, kind: ItemK
     )
 
 
-def substring_index(catalogue: DataFrame, kind: ItemKind) -> DataFrame:
-    """``(fragment, item_id, created_at)`` for every distinct substring of each item's tag text."""
-    text = F.col(kind.text_col)
-    n = F.length(text)
-    fragments = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.transform(F.sequence(i, n), lambda j: text.substr(i, j - i + 1)),
-        )
-    )
-    return catalogue.where(text.isNotNull() & (n > 0)).select(
-        F.explode(F.array_distinct(fragments)).alias("fragment"),
-        F.col(kind.id_col).alias("item_id"),
-        "created_at",
-    )
-
-
 def tag_index(catalogue: DataFrame, kind: ItemKind) -> DataFrame:
     """``(tag, item_id, created_at)`` for every tag of the catalogue and each item whose tag text contains it.
 
-    Interests come from the tags of catalogue items, so no other fragment can match.
+    Interests come from the tags of catalogue items, so no other text can match.  All tags are looked for at once
+    in one pass over each text.  The tags of the catalogue, which doesn't grow with the event data, go to every task.
     """
-    tags = catalogue.select(F.explode(split_tags(F.col(kind.text_col), kind.separator)).alias("tag")).distinct()
-    return substring_index(catalogue, kind).withColumnRenamed("fragment", "tag").join(tags, "tag", "left_semi")
+    text = F.col(kind.text_col)
+    known = catalogue.select(F.explode(split_tags(text, kind.separator)).alias("tag")).distinct()
+    tags = [row["tag"] for row in known.collect()]
+    items = catalogue.where(text.isNotNull()).select(text.alias("text"), F.col(kind.id_col).alias("item_id"), "created_at")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = ahocorasick.Automaton()
+        for tag in tags:
+            automaton.add_word(tag, tag)
+        automaton.make_automaton()
+        for batch in batches:
+            found = [
+                (tag, row)
+                for row, text in enumerate(batch["text"].to_pylist())
+                for tag in {tag for _, tag in automaton.iter(text)}
+            ]
+            matched = batch.select(["item_id", "created_at"]).take(pa.array([row for _, row in found], pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([tag for tag, _ in found], pa.string()), *matched.columns], names=["tag", "item_id", "created_at"]
+            )
+
+    return (items if tags else items.where("false")).mapInArrow(find, "tag string, item_id long, created_at timestamp_ntz")
 
 
 def _midnight_days_before(t: Column, days: int) -> Column:

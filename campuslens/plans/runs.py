@@ -416,7 +416,10 @@ def _recommend_day(t: Tables, kind: recommend.ItemKind, T: dt.date, store: str)
         )
     tags = interests.select("user_id", "tag").distinct()
     profile = profile.join(tags, ["user_id", "tag"], "left_semi")
-    found = recommend.all_candidates(interests, profile, catalogue, t.item_reads, kind)
+    matched = recommend.all_candidates(interests, profile, catalogue, t.item_reads, kind)
+    scratch = sinks.new_work_dir(spark, "recommendation_candidates")
+    matched.select("user_id", "item_id", "event_time").distinct().write.parquet(scratch)
+    found = spark.read.schema(matched.schema).parquet(scratch)
     items = recommend.publish(found, kind, published)[0].withColumn("event_date", F.to_date("item_time"))
     audience = found.groupBy(F.col("item_id").alias(kind.id_col), "user_id").agg(F.min(F.to_date("event_time")).alias("event_date"))
     if not start_over:

@@ -52,9 +52,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds (a rerun replaces, never duplicates)."""
+    """Write ``df`` replacing only the partitions it holds (a rerun replaces, never duplicates).
+
+    Rows of a partition are brought together first, large ones in several tasks, so that no task writes a file to each.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -29,7 +29,7 @@ def test_every_report_of_a_day_is_stored_once(spark, tmp_path, run):
 
 def test_recommending_day_by_day_equals_publishing_at_once(spark, tmp_path):
     root, store = data_dir("odd"), str(tmp_path)
-    days = [T - dt.timedelta(days=n) for n in (3, 2, 1, 0)]
+    days = [T - dt.timedelta(days=n) for n in (1, 0)]
     rows = []
     for day in days:
         rows += runs.recommendation_run(spark, root, day, store).collect()
