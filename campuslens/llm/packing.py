@@ -6,6 +6,8 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ class WordTokenizer:
     The tokenizer never joins text across blanks, so a text's ids are those of its words in order.
     """
 
-    def __init__(self, path: str, cache_words: int = 100_000):
+    def __init__(self, path: str, cache_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -43,15 +45,20 @@ class WordTokenizer:
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.cache_words = cache_words
         self.words: dict[str, bytes] = {"": b""}
+        self.reused: set[str] = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self.words) > self.cache_words:
-            self.words = {"": b""}
+            # Words that came up again stay, half of the cache at most; most others occur once.
+            self.words = {"": b""} | {w: self.words[w] for w in islice(self.reused, self.cache_words // 2)}
+            self.reused = set()
         split = [
             (t if any(c in t for c in CONTEXTUAL_CASE) else t.lower()).replace("\n", " ").split(" ") for t in texts
         ]
-        new = set().union(*split).difference(self.words)
+        used = set().union(*split)
+        new = used.difference(self.words)
+        self.reused |= used - new
         # Letters and the signs after them are separate pieces, so known letters need no new encoding.
         ended = {}
         for word in new:
@@ -86,6 +93,12 @@ class WordTokenizer:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer that this process keeps for its next tasks."""
+    return WordTokenizer(path)
+
+
 def balanced_sequences(
     lengths: list[int], capacity: int, attention_weight: float
 ) -> list[tuple[int, int, int, int, int]]:
@@ -137,7 +150,7 @@ def pack(
         raise ValueError("capacity must be a power of two")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         first = TaskContext.get().partitionId() << 40
         ids, chunk, held = [], [], 0
 
