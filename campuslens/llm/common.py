@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +37,14 @@ def written(df: DataFrame) -> DataFrame:
 def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """`work` for a Python worker, which afterwards returns the memory that it freed to the system.
 
-    Workers live on between tasks, and the C library otherwise keeps what models and caches took.
+    Workers live on between tasks, and otherwise the C library keeps what models and caches took, and Arrow
+    what batches took.
     """
 
     @wraps(work)
     def run(batches: Iterator) -> Iterator:
         yield from work(batches)
+        pa.default_memory_pool().release_unused()
         if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
             trim(0)
 

@@ -20,11 +20,16 @@ UNDETERMINED = "und"
 # The cross-entropy of a text as short as this says half as much about a bad fit.
 SHORT = 20
 PREDICTION = "lang string, score double, misfit double, rejected boolean"
+PREDICTION_FIELDS = PREDICTION.replace(" ", ":").replace(",:", ",")
 
 
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case."""
-    return LETTERS.findall(text.lower()) if text else []
+    found = LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern also takes signs such as fractions and raised digits, which part words.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def packed_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,18 +169,24 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_docs: int = 600,
-) -> LanguageModel:
+) -> LanguageModel | None:
     """Learn from at most `sample_docs` whole documents of each language, chosen by a hash of their ids.
 
     A text is rejected later when its misfit (its cross-entropy, less for short texts) is closer to that
     of random letters than to the largest of the sampled texts in its best language.  Rows without text
-    or language are left out.
+    or language are left out; without any labelled letter there is no model.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("text is not null and lang is not null")
+    # All but a few hashes beyond the sample are left out before ranking, so that a common language stays small.
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    margin = sample_docs + 10 * sample_docs**0.5 + 100
+    place = F.xxhash64("id") / 2.0**64 + 0.5
     chosen = (
         rows.select("id", "lang")
+        .join(F.broadcast(sizes), "lang")
+        .where(place * F.col("texts") < margin)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
         .where(F.col("rank") <= sample_docs)
         .select("id", "lang")
@@ -185,7 +196,7 @@ def train(
     counts = sample.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word")
     counts = counts.agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        raise ValueError("no labelled text with a letter to learn from")
+        return None
     model = LanguageModel(counts)
     found = sample.select(predictor(model)("text").alias("p")).where("p.score > 0").groupBy("p.lang")
     for row in found.agg(F.max("p.misfit").alias("most")).collect():
@@ -223,6 +234,14 @@ def predictor(model: LanguageModel):
     return F.pandas_udf(releasing(predict), PREDICTION)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str | Column = "text", into: str = "language") -> DataFrame:
-    """`docs` with a struct column `into`: each row is judged on its own whole text alone."""
+def identify(
+    docs: DataFrame, model: LanguageModel | None, text_col: str | Column = "text", into: str = "language"
+) -> DataFrame:
+    """`docs` with a struct column `into`: each row is judged on its own whole text alone.
+
+    Without a model every text is `und`, and none is rejected.
+    """
+    if model is None:
+        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0), F.lit(False)).cast(f"struct<{PREDICTION_FIELDS}>")
+        return docs.withColumn(into, unknown)
     return docs.withColumn(into, predictor(model)(text_col))

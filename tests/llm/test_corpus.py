@@ -251,6 +251,24 @@ def test_embeddings_of_several_lengths(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found if r.vec_id > 4} == {5: (2, 5), 6: (2, 5), 7: (2, 5), 8: (0, 8)}
 
 
+def test_languages_without_labels_or_letters(spark):
+    docs = table(spark, ["some text", "½ ² 12", None])
+    for model in (language.train(docs.where("false")), language.train(docs.where("doc_id > 0"))):
+        assert model is None
+        rows = language.identify(docs, model).collect()
+        assert [(r.language.lang, r.language.score, r.language.rejected) for r in rows] == [("und", 0.0, False)] * 3
+    found = language.identify(docs, language.train(docs)).orderBy("doc_id").collect()
+    assert [r.language.lang for r in found] == ["xx", "und", "und"]
+    assert language.words_of("a½b ²c x") == ["a", "b", "c", "x"]
+
+
+def test_a_full_word_cache_changes_no_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [prose(n, 80) for n in range(12)]
+    small, large = packing.WordTokenizer(path, cache_words=50), packing.WordTokenizer(path)
+    assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
