@@ -18,18 +18,21 @@ from campuslens.llm.common import written
 
 
 BATCH_TEXTS = 500
+BATCH_BYTES = 4 << 20
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Make the session hand texts to Python workers BATCH_TEXTS at a time, also after `stage` returns.
+    """Make the session hand texts to Python workers BATCH_TEXTS or BATCH_BYTES at a time, also after `stage` returns.
 
     Spark and the worker each hold a batch more than once, and thousands of whole texts fill an executor.
+    The setting stays, since the stage's result is computed only when it is written.
     """
 
     @wraps(stage)
     def started(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         return stage(spark, docs, folder)
 
     return started
@@ -37,7 +40,7 @@ def in_small_batches(stage: Stage) -> Stage:
 
 @in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach."""
+    """Keep documents in a language that the labelled ones teach; texts without a letter have none and go."""
     found = language.identify(docs, language.train(docs), into="_language")
     return found.where(~F.col("_language.rejected")).drop("_language")
 
@@ -61,6 +64,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
     changed = personal.redact(docs)
+    if "n_chars" not in docs.columns:
+        return changed
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
