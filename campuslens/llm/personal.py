@@ -269,25 +269,33 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **lear
 
 @F.pandas_udf(T.StringType())
 def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The texts with every span replaced by its kind in angle brackets; of overlapping ones, the first."""
+    """The texts with every span replaced by its kind in angle brackets; of overlapping ones, the first.
+
+    Where `spans` is null they are those of known formats, found here.
+    """
     results = []
-    for text, found in zip(texts, spans, strict=True):
-        if found is not None and len(found):
-            pieces, at = [], 0
-            for span in found:
-                if span["start"] >= at:
-                    pieces += [text[at : span["start"]], f"<{span['kind']}>"]
-                at = max(at, span["end"])
-            text = "".join([*pieces, text[at:]])
-        results.append(text)
+    for text, given in zip(texts, spans, strict=True):
+        if text is None:
+            results.append(None)
+            continue
+        found = base_spans(text) if given is None else [(s["start"], s["order"], s["kind"], s["end"]) for s in given]
+        pieces, at = [], 0
+        for start, _, kind, end in found:
+            if start >= at:
+                pieces += [text[at:start], f"<{kind}>"]
+            at = max(at, end)
+        results.append("".join([*pieces, text[at:]]))
     return pd.Series(results, dtype=object)
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **learning: float) -> DataFrame:
-    """`docs` with personal data in `text_col` replaced by its kind; all other columns and rows stay."""
-    found = find(docs, id_col, text_col, **learning).where(F.size("spans") > 0)
-    found = written(found.select("key", F.col("spans").alias("_spans")).dropDuplicates(["key"]))
+    """`docs` with personal data in `text_col` replaced by its kind; all other columns and rows stay.
+
+    Only spans learnt from their surroundings are joined to the texts.  Known formats are found again while
+    replacing, which costs less than moving all texts to meet their spans.
+    """
+    found = find(docs, id_col, text_col, **learning).where(F.size("spans") > F.size("base"))
+    found = written(found.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"]))
     key = F.xxhash64(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
-    joined = docs.withColumn("_key", key).join(found.withColumnRenamed("key", "_key"), "_key", "left")
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(masked(text_col, "_spans"))
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    joined = docs.withColumn("_key", key).join(found, "_key", "left")
+    return joined.withColumn(text_col, masked(text_col, "_spans")).select(*docs.columns)
