@@ -4,15 +4,14 @@ Sources are either a message topic (``kafka_messages``) or a table folder
 read as a file stream (``table_stream``), which is how the jobs are tested.
 Every job writes through a checkpoint, so a restart resumes where it stopped.
 
-API records can be delivered more than once with the same offset.  The
-collectors write each micro-batch into its own ``batch_id`` partition and
-drop offsets already present in earlier partitions, so a replayed batch
-replaces its own output and a redelivered record is written once, without
-keeping every offset in streaming state.
+API records can be delivered more than once with the same offset.  Streaming
+state keeps the offsets of the last days and lets each record through once.
+Every micro-batch writes its own ``batch_id`` partition, so a replayed batch
+replaces its own output.
 
 The recommenders run the batch operators of ``campuslens.operators.recommend``
 on each micro-batch.  A batch sees the stored profile plus the interest rows
-of earlier batches; the set of recommended ``(item, user)`` pairs does not
+of earlier batches, which are summed up now and then so that it reads few files; the set of recommended ``(item, user)`` pairs does not
 depend on where batch boundaries fall.
 """
 
@@ -136,57 +135,62 @@ def start_login_message_feed(messages: DataFrame, sink: str, checkpoint: str, av
 # --- API collectors -----------------------------------------------------------
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+# How long after a record's arrival its copies are recognised.
+COPIES_WITHIN = "7 days"
 
 
-def _key_range(df: DataFrame, key: str):
-    """Smallest and largest key of a micro-batch (one row), to prune the earlier output by file statistics."""
-    return df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+def first_deliveries(messages: DataFrame, within: str = COPIES_WITHIN) -> DataFrame:
+    """Each record of a stream once, by offset.
 
+    The state is bounded by the time of arrival, not by that of the record, so late records are never dropped.
+    """
+    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", within)
+    return arrived.dropDuplicatesWithinWatermark(["offset"]).drop("_arrived")
 
-def earlier_keys(spark: SparkSession, path: str, batch_id: int, key: str, bounds) -> DataFrame | None:
-    """Keys written by earlier batches within ``bounds``; the range filter reaches the Parquet scan."""
-    earlier = _earlier(spark, path, batch_id)
-    if earlier is None or bounds is None or bounds["lo"] is None:
-        return None
-    return earlier.where(F.col(key).between(bounds["lo"], bounds["hi"])).select(key)
 
+# Batches after which what the earlier ones wrote is summed up in one table.
+SUMMED_BATCHES = 20
+
+
+def written_before(spark: SparkSession, path: str, batch_id: int, schema: str, summed_up) -> DataFrame | None:
+    """What earlier batches wrote to ``path``: the last summary and the batches since, never more.
+
+    Summaries are made at fixed batches from the summary before, so a replayed batch reads and writes the same.
+    """
+    last = batch_id - batch_id % SUMMED_BATCHES
+
+    def read(summary: int, end: int) -> DataFrame | None:
+        folders = [f"{path}_summary/before={summary}", *(f"{path}/batch_id={n}" for n in range(summary, end))]
+        found = [folder for folder in folders if path_exists(spark, folder)]
+        return spark.read.schema(schema).parquet(*found) if found else None
+
+    if last == batch_id and batch_id > 0:
+        rows = read(last - SUMMED_BATCHES, last)
+        if rows is not None:
+            summed_up(rows).write.mode("overwrite").parquet(f"{path}_summary/before={last}")
+    return read(last, batch_id)
 
-def write_new_by_key(df: DataFrame, batch_id: int, path: str, key: str) -> None:
-    """Write rows whose ``key`` is not in an earlier batch of ``path`` into partition ``batch_id``."""
-    fresh = df.dropDuplicates([key])
-    earlier = earlier_keys(df.sparkSession, path, batch_id, key, _key_range(fresh, key))
-    if earlier is not None:
-        fresh = fresh.join(earlier, key, "left_anti")
-    write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    write_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
 def collect_api_views(messages: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """One read of the API stream feeding both the topic-view and the question-view tables."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        calls, _ = ingest.parse_api_log(batch, dedupe=True)
-        calls = calls.persist()
-        write_new_by_key(ingest.topic_views(calls), batch_id, f"{store}/topic_views", "offset")
-        write_new_by_key(ingest.question_views(calls), batch_id, f"{store}/question_views", "offset")
+        calls = ingest.parse_api_log(batch, dedupe=False)[0].persist()
+        _write_batch(ingest.topic_views(calls), batch_id, f"{store}/topic_views")
+        _write_batch(ingest.question_views(calls), batch_id, f"{store}/question_views")
         calls.unpersist()
 
-    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = first_deliveries(messages).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
 
 
 # --- recommenders -------------------------------------------------------------
 
 
-def _profile_rows(interests: DataFrame, kind: recommend.ItemKind) -> DataFrame:
-    return interests.select(
-        "user_id", "tag", F.lit(kind.name).alias("tag_kind"), "level", F.col("event_time").alias("update_time")
-    )
-
-
 def recommend_batch(
     calls: DataFrame,
     batch_id: int,
@@ -206,24 +210,31 @@ def recommend_batch(
     else:
         views = ingest.topic_views(calls).where(F.col("view_time").isNotNull())
         interests = recommend.interests_from(views, catalogue, kind, "topic_id", "view_time")
-    seen = earlier_keys(spark, interests_path, batch_id, "offset", _key_range(calls, "offset"))
-    if seen is not None:
-        interests = interests.join(seen.distinct(), "offset", "left_anti")
-    earlier = _earlier(spark, interests_path, batch_id)
     interests = interests.persist()
-    stored = profile.select("user_id", "tag", "tag_kind", "level", "update_time")
+    stored = profile.select("user_id", "tag", "tag_kind", "update_time")
+    earlier = written_before(
+        spark, interests_path, batch_id, "user_id string, tag string, event_time timestamp_ntz", DataFrame.distinct
+    )
     if earlier is not None:
-        stored = stored.unionByName(_profile_rows(earlier, kind))
+        stored = stored.unionByName(
+            earlier.select("user_id", "tag", F.lit(kind.name).alias("tag_kind"), F.col("event_time").alias("update_time"))
+        )
     # only the batch's (user, tag) pairs need their earlier interest, so the
     # growing profile is cut down to them before the time-ordered window
     stored = stored.join(interests.select("user_id", "tag").distinct(), ["user_id", "tag"], "left_semi")
+    published = written_before(
+        spark,
+        items_path,
+        batch_id,
+        f"{kind.id_col} long, item_time timestamp_ntz",
+        lambda rows: rows.groupBy(kind.id_col).agg(F.max("item_time").alias("item_time")),
+    )
     # the batch's candidates feed both the item and the audience writes
     cands = recommend.all_candidates(interests, stored, catalogue, reads, kind).persist()
-    items, audience = recommend.publish(cands, kind, _earlier(spark, items_path, batch_id))
-    tag = F.lit(batch_id).alias("batch_id")
-    write_partitions(interests.select("*", tag), interests_path, ["batch_id"])
-    write_partitions(items.select("*", tag), items_path, ["batch_id"])
-    write_partitions(audience.select("*", tag), audience_path, ["batch_id"])
+    items, audience = recommend.publish(cands, kind, published)
+    _write_batch(interests, batch_id, interests_path)
+    _write_batch(items, batch_id, items_path)
+    _write_batch(audience, batch_id, audience_path)
     cands.unpersist()
     interests.unpersist()
 
@@ -241,10 +252,10 @@ def run_recommender(
     """Recommend per micro-batch; the catalogue, profile and reads are read afresh for each batch."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        calls, _ = ingest.parse_api_log(batch, dedupe=True)
+        calls = ingest.parse_api_log(batch, dedupe=False)[0]
         recommend_batch(calls, batch_id, store, catalogue_loader(), profile_loader(), reads_loader(), kind)
 
-    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = first_deliveries(messages).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
 
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.plans import reports
@@ -41,7 +42,8 @@ def test_collector_batches_and_restart(spark):
     assert got.select("batch_id").distinct().count() > 1
 
 
-def test_article_recommender_does_not_depend_on_batches(spark):
+def test_article_recommender_does_not_depend_on_batches(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "SUMMED_BATCHES", 2)
     folder = _split_api_log(spark)
     root = data_dir("sf0.01")
     schema = spark.read.parquet(os.path.join(root, "api_log.parquet")).schema
@@ -124,3 +126,14 @@ def test_login_feed_from_raw_messages(spark):
     jobs.start_login_message_feed(messages, f"{work}/out", f"{work}/checkpoint")
     got = sorted((r.user_id, r.city) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [("u1", "C1"), ("u3", "C2")]
+
+
+def test_a_batch_reads_the_last_summary_and_the_batches_since(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SUMMED_BATCHES", 3)
+    path = str(tmp_path / "rows")
+    for batch in range(8):
+        earlier = jobs.written_before(spark, path, batch, "n long", DataFrame.distinct)
+        assert earlier is None if batch == 0 else {r.n for r in earlier.collect()} == set(range(batch))
+        if earlier is not None:
+            assert len({os.path.dirname(f) for f in earlier.inputFiles()}) <= 3
+        jobs._write_batch(spark.createDataFrame([(batch,), (batch,)], "n long"), batch, path)
