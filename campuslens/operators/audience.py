@@ -149,12 +149,57 @@ def approx_active_users_30d(logins: DataFrame, run_date: dt.date, rsd: float = 0
 
 
 def hourly_active_users(logins: DataFrame, run_date: dt.date) -> DataFrame:
-    d = run_date - dt.timedelta(days=1)
+    return hourly_active_users_by_day(launched(logins, run_date - dt.timedelta(days=1), run_date))
+
+
+def hourly_active_users_by_day(logins: DataFrame) -> DataFrame:
+    """``hourly_active_users`` of every day in ``logins``."""
     return (
-        launched(logins, d, run_date)
-        .groupBy(wall_text("login_time", "HH").alias("time_section"))
+        logins.groupBy(wall_text("login_time", "HH").alias("time_section"), F.to_date("login_time").alias("report_date"))
         .agg(F.countDistinct("user_id").alias("uv"), F.count(F.lit(1)).alias("pv"))
-        .select("time_section", "uv", "pv", F.lit(d).alias("report_date"))
+        .select("time_section", "uv", "pv", "report_date")
+    )
+
+
+# Log2 of the registers of a stored sketch: a standard error of 0.8 %, at most 16 KB a place and day.
+SKETCH_SIZE = 14
+HORIZONS = (1, 7, 30, 90)
+
+
+def audience_parts(logins: DataFrame) -> DataFrame:
+    """What each log file tells about a day and place: a sketch of its users and the number of launches.
+
+    Users are hashed first, since a sketch would pass over the empty id.
+    """
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return (
+        logins.where(place_ok(True) & F.col("login_time").isNotNull())
+        .groupBy("log_date", F.to_date("login_time").alias("activity_date"), *GEO)
+        .agg(F.hll_sketch_agg(user, SKETCH_SIZE).alias("users"), F.count(F.lit(1)).alias("pv"))
+    )
+
+
+def _merged(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.hll_union_agg("users").alias("users"), F.sum("pv").cast("long").alias("pv"))
+
+
+def audience_summaries(parts: DataFrame) -> DataFrame:
+    """One summary per day and place, whichever log files told about it."""
+    return _merged(parts, "activity_date", *GEO)
+
+
+def active_users_by_horizon(summaries: DataFrame, run_date: dt.date, horizons=HORIZONS) -> DataFrame:
+    """Estimated users and exact launches per place over the last days, for each number of ``days``."""
+    day = F.col("activity_date")
+    recent = summaries.where((day >= F.lit(run_date - dt.timedelta(days=max(horizons)))) & (day < F.lit(run_date)))
+    age = F.datediff(F.lit(run_date), day)
+    spans = F.filter(F.array(*[F.lit(n) for n in horizons]), lambda n: n >= age)
+    return _merged(recent.withColumn("days", F.explode(spans)), "days", *GEO).select(
+        "days",
+        *GEO,
+        F.hll_sketch_estimate("users").cast("double").alias("uv_estimate"),
+        "pv",
+        F.lit(run_date - dt.timedelta(days=1)).alias("report_date"),
     )
 
 

@@ -40,25 +40,33 @@ def _day(logins: DataFrame, run_date: dt.date) -> DataFrame:
     return launched(logins, report_day(run_date), run_date)
 
 
+def _mix_by_day(logins: DataFrame, **keys: Column) -> DataFrame:
+    named = [key.alias(name) for name, key in keys.items()]
+    return _mix(logins, [*named, F.to_date("login_time").alias("report_date")]).select(*keys, "uv", "pv", "report_date")
+
+
+def network_mix_by_day(logins: DataFrame) -> DataFrame:
+    return _mix_by_day(logins, device_network=F.col("device_network"))
+
+
+def app_version_mix_by_day(logins: DataFrame) -> DataFrame:
+    return _mix_by_day(logins, os=os_of(), app_version=app_version_of())
+
+
+def os_version_mix_by_day(logins: DataFrame) -> DataFrame:
+    return _mix_by_day(logins, os=os_of(), os_version=os_version_of())
+
+
 def network_mix_daily(logins: DataFrame, run_date: dt.date) -> DataFrame:
-    d = report_day(run_date)
-    return _mix(_day(logins, run_date), [F.col("device_network")]).select(
-        "device_network", "uv", "pv", F.lit(d).alias("report_date")
-    )
+    return network_mix_by_day(_day(logins, run_date))
 
 
 def app_version_mix_daily(logins: DataFrame, run_date: dt.date) -> DataFrame:
-    d = report_day(run_date)
-    return _mix(_day(logins, run_date), [os_of().alias("os"), app_version_of().alias("app_version")]).select(
-        "os", "app_version", "uv", "pv", F.lit(d).alias("report_date")
-    )
+    return app_version_mix_by_day(_day(logins, run_date))
 
 
 def os_version_mix_daily(logins: DataFrame, run_date: dt.date) -> DataFrame:
-    d = report_day(run_date)
-    return _mix(_day(logins, run_date), [os_of().alias("os"), os_version_of().alias("os_version")]).select(
-        "os", "os_version", "uv", "pv", F.lit(d).alias("report_date")
-    )
+    return os_version_mix_by_day(_day(logins, run_date))
 
 
 def device_model_mix(logins: DataFrame) -> DataFrame:

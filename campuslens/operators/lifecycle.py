@@ -2,8 +2,9 @@
 
 Segments are computed from the distinct user-day activity table
 (``user_active_days``), which is at most one row per user and day however
-many launches a user makes.  One aggregate per user yields all four segment
-flags, and the flagged users are then counted per home region.  A user's
+many launches a user makes.  One aggregate per user turns them into a bitmap of
+active days, which answers all four segments and can be moved on day by day; the
+flagged users are then counted per home region.  A user's
 regions are the distinct ``(province_id, city_id, area_id)`` of their
 ``user_reports`` rows with an area id; a user with several regions counts in
 each.
@@ -12,8 +13,9 @@ each.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.dates import capped_seconds, in_period, report_day, ts_lit
@@ -35,50 +37,85 @@ def user_regions(user_reports: DataFrame) -> DataFrame:
     return user_reports.where(F.col("area_id").isNotNull()).select("user_id", *REGION).distinct()
 
 
-def segment_flags(active_days: DataFrame, run_date: dt.date) -> DataFrame:
-    """Per user active in ``[T-84, T)``: the four segment flags.
+# Days of activity the segments look at: twelve weeks before the run date, six in each of two bitmaps.
+SEGMENT_HORIZON_DAYS = 84
+_HALF = SEGMENT_HORIZON_DAYS // 2
+_HALF_BITS = (1 << _HALF) - 1
 
-    continuous: active on each of the 14 days ``T-14 .. T-1``.
-    loyal: a launch in each of the 12 seven-day blocks from ``T-84``.
-    returning: active in ``[T-7, T)`` and not in ``[T-14, T-7)``.
-    lost: active in ``[T-21, T-14)`` and not in ``[T-14, T)``.
+
+def activity_bits(active_days: DataFrame, run_date: dt.date) -> DataFrame:
+    """``(user_id, recent, older)`` for each user active in ``[T-84, T)``.
+
+    Bit ``n`` of ``recent`` stands for the day ``T-1-n``, bit ``n`` of ``older`` for ``T-43-n``.
     """
-    t = run_date
+    age = F.datediff(F.lit(run_date), "activity_date") - 1
 
-    def since(n: int):
-        return F.lit(t - dt.timedelta(days=n))
+    def half(first: int):
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), age - first)
+        return F.bit_or(F.when((age >= first) & (age < first + _HALF), bit).otherwise(F.lit(0)))
 
-    day = F.col("activity_date")
-    rows = active_days.where((day >= since(84)) & (day < F.lit(t)))
-    block = F.floor(F.datediff(day, since(84)) / 7)
-    per_user = rows.groupBy("user_id").agg(
-        # rows are distinct per user and day, so a conditional count is a distinct-day count
-        F.count_if(day >= since(14)).alias("days14"),
-        # one bit per seven-day block; all twelve set means a launch in every block
-        F.bit_or(F.pow(F.lit(2), block).cast("int")).alias("blocks"),
-        F.max((day >= since(7)).cast("int")).alias("week1"),
-        F.max(((day >= since(14)) & (day < since(7))).cast("int")).alias("week2"),
-        F.max(((day >= since(21)) & (day < since(14))).cast("int")).alias("week3"),
-    )
-    return per_user.select(
+    return (
+        active_days.where((age >= 0) & (age < SEGMENT_HORIZON_DAYS))
+        .groupBy("user_id")
+        .agg(half(0).alias("recent"), half(_HALF).alias("older"))
+    )
+
+
+def user_days_of_files(logins: DataFrame) -> DataFrame:
+    """Days on which users were active, as each log file tells."""
+    days = logins.select("log_date", "user_id", F.to_date("login_time").alias("activity_date"))
+    return days.where(F.col("activity_date").isNotNull()).distinct()
+
+
+def advance_bits(previous: DataFrame, added: DataFrame) -> DataFrame:
+    """The bitmaps of run date ``T`` from those of ``T-1`` and the ``added`` ones; users idle for twelve weeks go."""
+    moved = previous.select(
         "user_id",
-        (F.col("days14") == 14).alias("continuous"),
-        (F.col("blocks") == (1 << 12) - 1).alias("loyal"),
-        ((F.col("week1") == 1) & (F.col("week2") == 0)).alias("returning"),
-        ((F.col("week3") == 1) & (F.col("week1") == 0) & (F.col("week2") == 0)).alias("lost"),
+        F.shiftleft("recent", 1).bitwiseAND(F.lit(_HALF_BITS)).alias("recent"),
+        F.shiftleft("older", 1).bitwiseAND(F.lit(_HALF_BITS)).bitwiseOR(F.shiftright("recent", _HALF - 1)).alias("older"),
+    )
+    return (
+        moved.unionByName(added)
+        .groupBy("user_id")
+        .agg(F.bit_or("recent").alias("recent"), F.bit_or("older").alias("older"))
+        .where((F.col("recent") != 0) | (F.col("older") != 0))
     )
 
 
-# Days of activity the segments look at: twelve weeks before the run date.
-SEGMENT_HORIZON_DAYS = 84
+def week_bits(week: int) -> Column:
+    """The seven bits of a week, counted back from the run date: week 0 is ``[T-7, T)``."""
+    half, place = divmod(week, _HALF // 7)
+    return F.shiftright(("recent", "older")[half], 7 * place).bitwiseAND(F.lit(127))
+
 
+def segment_flags(bits: DataFrame) -> DataFrame:
+    """Per user active in ``[T-84, T)``: the four segment flags, read off the activity bitmaps.
 
-def _segment_counts(logins: DataFrame, user_reports: DataFrame, run_date: dt.date) -> DataFrame:
+    continuous: active on each of the 14 days ``T-14 .. T-1``.
+    loyal: a launch in each of the 12 seven-day blocks from ``T-84``.
+    returning: active in ``[T-7, T)`` and not in ``[T-14, T-7)``.
+    lost: active in ``[T-21, T-14)`` and not in ``[T-14, T)``.
+    """
+    active = [week_bits(week) != 0 for week in range(SEGMENT_HORIZON_DAYS // 7)]
+    return bits.select(
+        "user_id",
+        ((week_bits(0) == 127) & (week_bits(1) == 127)).alias("continuous"),
+        reduce(Column.__and__, active).alias("loyal"),
+        (active[0] & ~active[1]).alias("returning"),
+        (active[2] & ~active[1] & ~active[0]).alias("lost"),
+    )
+
+
+def _recent_bits(logins: DataFrame, run_date: dt.date) -> DataFrame:
     # bound the launches by time first, so the scan reads only the twelve weeks it needs
     recent = logins.where(
         in_period("login_time", run_date - dt.timedelta(days=SEGMENT_HORIZON_DAYS), run_date)
     )
-    flags = segment_flags(user_active_days(recent), run_date)
+    return activity_bits(user_active_days(recent), run_date)
+
+
+def _segment_counts(bits: DataFrame, user_reports: DataFrame) -> DataFrame:
+    flags = segment_flags(bits)
     flagged = flags.where(F.col("continuous") | F.col("loyal") | F.col("returning") | F.col("lost"))
     return (
         flagged.join(user_regions(user_reports), "user_id", "inner")
@@ -87,18 +124,23 @@ def _segment_counts(logins: DataFrame, user_reports: DataFrame, run_date: dt.dat
     )
 
 
-def lifecycle_report(logins: DataFrame, user_reports: DataFrame, run_date: dt.date) -> DataFrame:
-    """The four segment counts side by side for every region with a user in any segment."""
+def lifecycle_from_bits(bits: DataFrame, user_reports: DataFrame, run_date: dt.date) -> DataFrame:
+    """``lifecycle_report`` from the activity bitmaps of ``T``."""
     d = report_day(run_date)
-    return _segment_counts(logins, user_reports, run_date).select(
+    return _segment_counts(bits, user_reports).select(
         *REGION, *[f"{s}_count" for s in SEGMENTS], F.lit(d).alias("report_date")
     )
 
 
+def lifecycle_report(logins: DataFrame, user_reports: DataFrame, run_date: dt.date) -> DataFrame:
+    """The four segment counts side by side for every region with a user in any segment."""
+    return lifecycle_from_bits(_recent_bits(logins, run_date), user_reports, run_date)
+
+
 def segment_users(logins: DataFrame, user_reports: DataFrame, run_date: dt.date, segment: str) -> DataFrame:
     d = report_day(run_date)
     return (
-        _segment_counts(logins, user_reports, run_date)
+        _segment_counts(_recent_bits(logins, run_date), user_reports)
         .where(F.col(f"{segment}_count") > 0)
         .select(*REGION, F.col(f"{segment}_count").alias("user_count"), F.lit(d).alias("report_date"))
     )

@@ -39,29 +39,34 @@ def _day_views(views: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def page_views_daily(views: DataFrame, run_date: dt.date) -> DataFrame:
-    d = report_day(run_date)
+    return page_views_by_day(_day_views(views, run_date))
+
+
+def page_views_by_day(views: DataFrame) -> DataFrame:
+    """``page_views_daily`` of every day in ``views``."""
     return (
-        _day_views(views, run_date)
-        .where(F.col("page_name").isNotNull() & (F.col("page_name") != ""))
-        .groupBy("page_name")
+        views.where(F.col("page_name").isNotNull() & (F.col("page_name") != ""))
+        .groupBy("page_name", F.to_date("enter_time").alias("report_date"))
         .agg(F.count(F.lit(1)).alias("view_count"))
-        .select("page_name", "view_count", F.lit(d).alias("report_date"))
+        .select("page_name", "view_count", "report_date")
     )
 
 
 def module_usage_daily(views: DataFrame, page_map: DataFrame, run_date: dt.date) -> DataFrame:
     """Per module, the sum of its pages' ``uv`` and ``pv``: a user of two pages counts twice."""
-    d = report_day(run_date)
-    per_page = (
-        _day_views(views, run_date)
-        .groupBy("page_name")
-        .agg(F.countDistinct("user_id").alias("uv"), F.count("user_id").alias("pv"))
+    return module_usage_by_day(_day_views(views, run_date), page_map)
+
+
+def module_usage_by_day(views: DataFrame, page_map: DataFrame) -> DataFrame:
+    """``module_usage_daily`` of every day in ``views``."""
+    per_page = views.groupBy("page_name", F.to_date("enter_time").alias("report_date")).agg(
+        F.countDistinct("user_id").alias("uv"), F.count("user_id").alias("pv")
     )
     return (
         per_page.join(page_map.select("page_name", "module_name"), "page_name", "left")
-        .groupBy("module_name")
+        .groupBy("module_name", "report_date")
         .agg(F.sum("uv").cast("long").alias("user_count"), F.sum("pv").cast("long").alias("use_count"))
-        .select("module_name", "user_count", "use_count", F.lit(d).alias("report_date"))
+        .select("module_name", "user_count", "use_count", "report_date")
     )
 
 

@@ -471,3 +471,56 @@ def path_report(views: DataFrame, page_map: DataFrame, run_date: dt.date, horizo
         .where(F.col("path_count") > 0)
         .select("days", "path", "platform", "path_count", F.lit(d).alias("report_date"))
     )
+
+
+# --- visits -------------------------------------------------------------------
+
+VISIT_GAP_MINUTES = 30
+
+
+def page_visits(views: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
+    """Visits of each user: views with no pause longer than ``gap_minutes`` between them.
+
+    Rows with the same user, page and enter time are one view, which ends at its latest leave time.  A pause is
+    counted from the latest end of all earlier views, so a page left open keeps its visit going.
+
+    Views are first joined to pieces within the buckets of a sequence, then pieces to visits.  A piece begins a
+    bucket or follows a pause, so the pieces of a user are bounded by time, however many views there are.
+    """
+    order = ["enter_time", "page_name"]
+    named = views.where(F.col("user_id").isNotNull() & F.col("page_name").isNotNull() & F.col("enter_time").isNotNull())
+    distinct = named.groupBy("user_id", *order).agg(F.greatest(F.max("leave_time"), F.col("enter_time")).alias("end"))
+    place = F.struct(*order)
+    single = _with_buckets(distinct, ["user_id"], named).select(
+        "user_id", "_bucket", *order, place.alias("entry"), place.alias("exit"), "end", F.lit(1).alias("view_count")
+    )
+    pieces = _joined_by_pause(single, ["user_id", "_bucket"], gap_minutes).select(
+        "*", F.col("entry.enter_time").alias("enter_time"), F.col("entry.page_name").alias("page_name")
+    )
+    return _joined_by_pause(pieces, ["user_id"], gap_minutes).select(
+        "user_id",
+        F.col("entry.enter_time").alias("visit_start"),
+        F.col("end").alias("visit_end"),
+        "view_count",
+        F.col("entry.page_name").alias("entry_page"),
+        F.col("exit.page_name").alias("exit_page"),
+    )
+
+
+def _joined_by_pause(parts: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Put together parts of a sequence that follow each other without a pause."""
+    in_order = Window.partitionBy(*keys).orderBy("enter_time", "page_name")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    paused = before.isNull() | (F.col("enter_time") > before + F.make_dt_interval(mins=F.lit(gap_minutes)))
+    number = F.sum(F.col("_first").cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        parts.withColumn("_first", paused)
+        .withColumn("_number", number)
+        .groupBy(*keys, "_number")
+        .agg(
+            F.min("entry").alias("entry"),
+            F.max("exit").alias("exit"),
+            F.max("end").alias("end"),
+            F.sum("view_count").cast("long").alias("view_count"),
+        )
+    )

@@ -76,6 +76,15 @@ def topic_interests(calls: DataFrame, topics: DataFrame) -> DataFrame:
     return interests_from(views, topics, TOPIC, "topic_id", "view_time")
 
 
+def item_openings(calls: DataFrame, catalogue: DataFrame, kind: ItemKind) -> DataFrame:
+    """``(user_id, item_id, event_time)``: each time a user opened an item of the catalogue, tagged or not."""
+    if kind is ARTICLE:
+        events = article_reads(calls).select("user_id", F.col("item_id").alias("_id"), F.col("call_time").alias("event_time"))
+    else:
+        views = topic_views(calls).where(F.col("view_time").isNotNull())
+        events = views.select("user_id", F.col("topic_id").alias("_id"), F.col("view_time").alias("event_time"))
+    items = catalogue.select(F.col(kind.id_col).alias("item_id"), F.col(kind.id_col).cast("string").alias("_id"))
+    return events.join(items, "_id", "inner").select("user_id", "item_id", "event_time")
 
 
 def with_previous_interest(interests: DataFrame, profile: DataFrame, kind: ItemKind) -> DataFrame:
@@ -220,3 +229,59 @@ def publish(cands: DataFrame, kind: ItemKind, published: DataFrame | None = None
 
 def all_candidates(interests, profile, catalogue, reads, kind: ItemKind, days: int = RECENT_DAYS) -> DataFrame:
     return candidates(interests, profile, catalogue, reads, kind, None, days)
+
+
+def uptake(cands: DataFrame, openings: DataFrame, kind: ItemKind) -> DataFrame:
+    """Recommendations per tag, and those whose item the user opened after the recommendation was first made.
+
+    Both sides are reduced to one row per user and item or tag before they meet.
+    """
+    made = cands.groupBy("user_id", "tag", "item_id").agg(F.min("event_time").alias("made_at"))
+    last = openings.groupBy("user_id", "item_id").agg(F.max("event_time").alias("opened_at"))
+    counted = made.join(last, ["user_id", "item_id"], "left").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("recommended"), F.count_if(F.col("opened_at") > F.col("made_at")).alias("opened")
+    )
+    return counted.select(
+        F.lit(kind.name).alias("item_kind"), "tag", "recommended", "opened", (F.col("opened") / F.col("recommended")).alias("open_rate")
+    )
+
+
+# Articles of one reader that a task pairs with all others of the reader.
+PAIRED_ARTICLES = 500
+
+
+def related_articles(openings: DataFrame, articles: DataFrame, reads: DataFrame, most: int = 10) -> DataFrame:
+    """For each article the others with the most readers in common, as a share of the readers of either.
+
+    A reader counts once per article, so the pairs of one reader are bounded by the catalogue.  Readers of very many
+    articles, such as a shared account, are split: each task pairs some of their articles with all of them.
+    """
+    known = articles.select(F.col("article_id").alias("item_id")).distinct()
+    stored = reads.where((F.col("item_kind") == ARTICLE.name) & (F.col("user_id") != "")).select("user_id", "item_id")
+    readers = openings.select("user_id", "item_id").unionByName(stored.join(known, "item_id", "left_semi")).distinct()
+    sizes = readers.groupBy("item_id").agg(F.count(F.lit(1)).alias("readers"))
+    parts = readers.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PAIRED_ARTICLES).alias("parts"))
+    split = readers.join(parts, "user_id")
+    left = split.select("user_id", F.pmod(F.xxhash64("item_id"), "parts").alias("part"), F.col("item_id").alias("article_id"))
+    right = split.select(
+        "user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("item_id").alias("related_id")
+    )
+    common = (
+        left.join(right, ["user_id", "part"])
+        .where(F.col("article_id") < F.col("related_id"))
+        .groupBy("article_id", "related_id")
+        .agg(F.count(F.lit(1)).alias("common_readers"))
+    )
+    pairs = common.join(sizes.toDF("article_id", "_a"), "article_id").join(sizes.toDF("related_id", "_b"), "related_id")
+    alike = pairs.withColumn("similarity", F.col("common_readers") / (F.col("_a") + F.col("_b") - F.col("common_readers")))
+    columns = ["common_readers", "similarity"]
+    turned = F.struct(F.col("related_id").alias("article_id"), F.col("article_id").alias("related_id"))
+    both = F.array(F.struct("article_id", "related_id"), turned)
+    ranked = Window.partitionBy("article_id").orderBy(F.desc("similarity"), "related_id")
+    return (
+        alike.select(F.explode(both).alias("pair"), *columns)
+        .select("pair.*", *columns)
+        .withColumn("position", F.row_number().over(ranked))
+        .where(F.col("position") <= most)
+        .select("article_id", "related_id", "position", *columns)
+    )

@@ -23,8 +23,10 @@ from campuslens.sources.tables import resolve_run_date
 
 RUN_OUTPUT = {
     "all_time_mix_run": "store",
+    "audience_horizon_run": "store",
     "device_totals_run": "store",
     "daily_usage_run": "store",
+    "lifecycle_run": "store",
     "module_retention_run": "store",
     "recommendation_run": "store",
 }

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslens.functions.dates import report_day
-from campuslens.operators import audience, business, content, devices, lifecycle, modules, navigation, profiles, recommend
+from campuslens.operators import audience, business, content, devices, forecast, lifecycle, modules, navigation, profiles, recommend
 from campuslens.sources import ingest
 from campuslens.sources.schools import SchoolTables
 from campuslens.sources.tables import Tables, resolve_run_date
@@ -267,6 +267,10 @@ def path_totals(spark, root, run_date=None, days=1):
     return navigation.path_totals(t.page_views, t.page_map, T, days)
 
 
+def page_visits(spark, root, run_date=None):
+    return navigation.page_visits(Tables(spark, root).page_views)
+
+
 def path_report(spark, root, run_date=None):
     t, T = _ctx(spark, root, run_date)
     return navigation.path_report(t.page_views, t.page_map, T)
@@ -300,6 +304,14 @@ def lifecycle_report(spark, root, run_date=None):
     return lifecycle.lifecycle_report(t.login_logs, t.user_reports, T)
 
 
+# The forecast is made for this day unless another is given: a week of later launches is there to judge it by.
+FORECAST_DATE = dt.date(2025, 11, 24)
+
+
+def return_forecast(spark, root, run_date=None):
+    return forecast.return_forecast(Tables(spark, root).login_logs, resolve_run_date(spark, root, run_date or FORECAST_DATE))
+
+
 def user_usage_daily(spark, root, run_date=None):
     t, T = _ctx(spark, root, run_date)
     return lifecycle.user_usage_daily(t.app_sessions, t.app_users, T)
@@ -417,6 +429,26 @@ def topic_audience(spark, root, run_date=None):
     return recommend.publish(cands, recommend.TOPIC)[1]
 
 
+def recommendation_uptake(spark, root, run_date=None):
+    """Per tag, the recommendations made and those opened afterwards, for articles and topics."""
+    t = Tables(spark, root)
+    calls = _calls(t)
+    article, topic = (
+        recommend.uptake(cands, recommend.item_openings(calls, catalogue, kind), kind)
+        for cands, catalogue, kind in (
+            (_article_candidates(t, None), t.articles, recommend.ARTICLE),
+            (_topic_candidates(t, None), t.topics, recommend.TOPIC),
+        )
+    )
+    return article.unionByName(topic)
+
+
+def related_articles(spark, root, run_date=None):
+    t = Tables(spark, root)
+    openings = recommend.item_openings(_calls(t), t.articles, recommend.ARTICLE)
+    return recommend.related_articles(openings, t.articles, t.item_reads)
+
+
 def user_profile(spark, root, run_date=None):
     t, T = _ctx(spark, root, run_date)
     return profiles.user_profile(t.app_users, t.login_logs, t.page_views, t.page_map, t.user_tags, T)

@@ -10,12 +10,12 @@ Each run returns one row per report it wrote: ``(report, rows, path)``.
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.functions.dates import report_day, ts_lit
+from campuslens.functions.dates import in_period, report_day, ts_lit
 from campuslens.operators import alltime, audience, content, devices, lifecycle, modules, navigation, recommend
 from campuslens.plans import reports
 from campuslens.sources import ingest, sinks
@@ -279,6 +279,87 @@ def all_time_mix_run(spark: SparkSession, root: str, run_date=None, store: str |
     return _summary(spark, written)
 
 
+def lifecycle_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """The lifecycle report of ``D`` from a stored bitmap of active days per user.
+
+    The bitmaps of the day before move on by one day and take up what ``D``'s log file tells, late launches
+    included; no older launches are read.
+    """
+    t, T, store = _setup(spark, root, store, run_date, "lifecycle_run")
+    bits_root = f"{store}/activity_bits"
+    previous = sinks.read_snapshot(spark, bits_root, report_day(T))
+    facts = _Facts(
+        t.login_logs, lifecycle.user_days_of_files, f"{store}/active_days", "activity_date", T, previous is None
+    )
+    if previous is None:
+        bits = lifecycle.activity_bits(facts.all, T)
+    else:
+        # launches dated ahead of their log file wait among the facts until their day has come
+        added = facts.of_days([report_day(T)]).unionByName(facts.of_last_file)
+        bits = lifecycle.advance_bits(previous, lifecycle.activity_bits(added, T))
+    bits = spark.read.schema(bits.schema).parquet(sinks.write_snapshot(bits, bits_root, T))
+    return _write(spark, store, T, {"lifecycle_report": lifecycle.lifecycle_from_bits(bits, t.user_reports, T)})
+
+
+def audience_horizon_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """Estimated active users per place over the last 1, 7, 30 and 90 days, from one stored summary per day and place.
+
+    A run summarises the log files from ``D`` on and renews the summaries of the days that they tell about.  Without
+    the report of the day before, all files are summarised, which also mends missed days.
+    """
+    t, T, store = _setup(spark, root, store, run_date, "audience_horizon_run")
+    parts_path, days_path, report_root = (f"{store}/{name}" for name in ("audience_parts", "audience_days", "audience_horizons"))
+    start_over = sinks.read_snapshot(spark, report_root, report_day(T)) is None
+    recent = F.lit(True) if start_over else F.col("log_date").isNull() | (F.col("log_date") >= F.lit(report_day(T)))
+    parts = audience.audience_parts(t.login_logs.where(recent))
+    sinks.write_partitions(parts, parts_path, ["log_date", "activity_date"])
+    stored = spark.read.schema(parts.schema).parquet(parts_path)
+    if not start_over:
+        touched = [row[0] for row in stored.where(recent).select("activity_date").distinct().collect()]
+        stored = stored.where(F.col("activity_date").isin(touched))
+    days = audience.audience_summaries(stored)
+    sinks.write_partitions(days, days_path, ["activity_date"])
+    report = audience.active_users_by_horizon(spark.read.schema(days.schema).parquet(days_path), T)
+    return spark.read.schema(report.schema).parquet(sinks.write_snapshot(report, report_root, T))
+
+
+def report_history_run(
+    spark: SparkSession, root: str, run_date=None, out: str | None = None, start: dt.date = lifecycle.USAGE_START
+) -> DataFrame:
+    """Store seven daily reports for every day from ``start`` to ``D``, as the daily runs would have.
+
+    Each report is computed for all days at once.  Only the days of the range are replaced, also those without rows.
+    """
+    t, T, out = _setup(spark, root, out, run_date, "report_history_run")
+    logins = t.login_logs.where(in_period("login_time", start, T))
+    views = t.page_views.where(in_period("enter_time", start, T))
+    history = {
+        "daily_active_users": (audience.active_users_by_day(logins.withColumn("login_date", F.to_date("login_time"))), "pv"),
+        "hourly_active_users": (audience.hourly_active_users_by_day(logins), "pv"),
+        "network_mix_daily": (devices.network_mix_by_day(logins), "pv"),
+        "app_version_mix_daily": (devices.app_version_mix_by_day(logins), "pv"),
+        "os_version_mix_daily": (devices.os_version_mix_by_day(logins), "pv"),
+        "page_views_daily": (modules.page_views_by_day(views), "view_count"),
+        "module_usage_daily": (modules.module_usage_by_day(views, t.page_map), "use_count"),
+    }
+    days = spark.range((T - start).days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("report_date"))
+    counted = []
+    for name, (report, uses) in history.items():
+        path = f"{out}/{name}"
+        sinks.replace_days(report, path, "report_date", start, T)
+        stored = spark.read.schema(report.schema).parquet(path).groupBy("report_date").agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum(uses).alias("use_total")
+        )
+        counted.append(
+            days.join(stored, "report_date", "left").select(
+                F.lit(name).alias("report"),
+                "report_date",
+                *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "use_total")],
+            )
+        )
+    return reduce(DataFrame.unionByName, counted)
+
+
 def ingest_run(spark: SparkSession, root: str, run_date=None, out: str | None = None) -> DataFrame:
     """Store what day ``D``'s log files brought: accepted launches, views, sessions, viewings and user-day activity.
 

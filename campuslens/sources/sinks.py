@@ -73,6 +73,26 @@ def replace_day(df: DataFrame, path: str, column: str, day, partition_by: list[s
     return folder
 
 
+def replace_days(df: DataFrame, path: str, column: str, start: dt.date, end: dt.date) -> None:
+    """Replace the days of ``[start, end)`` with the rows of ``df``, also stored days of which it has none."""
+    spark = df.sparkSession
+    day = F.col(column)
+
+    def stored_days() -> set[dt.date]:
+        rows = spark.read.schema(df.schema).parquet(path).where((day >= F.lit(start)) & (day < F.lit(end)))
+        return {row[0] for row in rows.select(column).distinct().collect()}
+
+    stored = stored_days() if path_exists(spark, path) else set()
+    if stored:
+        # computed once: the rows tell first which stored days are left without any
+        staged = new_work_dir(spark, "staged_days")
+        df.write.parquet(staged)
+        df = spark.read.schema(df.schema).parquet(staged)
+        for emptied in stored - {row[0] for row in df.select(column).distinct().collect()}:
+            replace_day(df.where(F.lit(False)), path, column, emptied, [])
+    write_partitions(df, path, [column])
+
+
 def replace_report(df: DataFrame, path: str) -> None:
     """Replace a whole report table (all-time reports)."""
     df.write.mode("overwrite").parquet(path)

@@ -466,3 +466,38 @@ def test_paths_match_a_plain_python_walk(spark, monkeypatch, most):
                 break
     got = {r.path: r.path_count for r in navigation.navigation_paths(v, page_map, T).collect()}
     assert got == expected and expected
+
+
+def test_uptake_counts_openings_after_the_first_recommendation(spark):
+    made = [("u", "art", 1, ts("2024-01-20 08:00:00")), ("u", "art", 1, ts("2024-01-22 08:00:00")), ("u", "art", 2, ts("2024-01-20 08:00:00"))]
+    made += [("v", "art", 1, ts("2024-01-25 08:00:00")), ("v", "maths", 3, ts("2024-01-25 08:00:00"))]
+    opened = [("u", 1, ts("2024-01-21 08:00:00")), ("u", 1, ts("2024-01-21 08:00:00")), ("u", 2, ts("2024-01-20 08:00:00"))]
+    opened += [("v", 1, ts("2024-01-24 08:00:00")), ("w", 3, ts("2024-01-26 08:00:00"))]
+    rows = recommend.uptake(
+        spark.createDataFrame(made, "user_id string, tag string, item_id long, event_time timestamp_ntz"),
+        spark.createDataFrame(opened, "user_id string, item_id long, event_time timestamp_ntz"),
+        recommend.ARTICLE,
+    ).collect()
+    assert {(r.tag, r.recommended, r.opened, round(r.open_rate, 3)) for r in rows} == {("art", 3, 1, 0.333), ("maths", 1, 0, 0.0)}
+
+
+def test_visits_do_not_depend_on_how_busy_hours_are_cut(spark, monkeypatch):
+    # one user whose views run over several hours, with a page left open and equal enter times
+    rows = [("u", f"P{n % 3}", "f", ts("2024-01-28 08:00:00") + dt.timedelta(minutes=12 * (n // 2) ** 1.3), None, "ios") for n in range(60)]
+    rows += [("u", "Open", "f", ts("2024-01-28 08:01:00"), ts("2024-01-28 09:59:00"), "ios"), rows[0], (None, "P", "f", rows[0][3], None, "ios")]
+    whole = sorted(map(tuple, navigation.page_visits(views(spark, rows)).collect()))
+    monkeypatch.setattr(navigation, "BUCKET_VIEWS", 2)
+    assert sorted(map(tuple, navigation.page_visits(views(spark, rows)).collect())) == whole
+    assert len(whole) > 1 and sum(row[3] for row in whole) == 61
+
+
+def test_related_articles_with_a_reader_split_over_tasks(spark, monkeypatch):
+    articles = spark.createDataFrame([(n,) for n in range(1, 6)], "article_id long")
+    opened = spark.createDataFrame([("u", n, None) for n in (1, 2, 2, 3)], "user_id string, item_id long, event_time timestamp_ntz")
+    reads = [("kiosk", "article", n) for n in range(1, 8)] + [("", "article", 1), (None, "article", 2), ("v", "topic", 1), ("v", "article", 1)]
+    reads = spark.createDataFrame(reads, "user_id string, item_kind string, item_id long")
+    monkeypatch.setattr(recommend, "PAIRED_ARTICLES", 2)
+    rows = {(r.article_id, r.position): tuple(r)[1:] for r in recommend.related_articles(opened, articles, reads, most=2).collect()}
+    assert len(rows) == 10
+    assert rows[1, 1] == (2, 1, 2, 2 / 3) and rows[1, 2] == (3, 2, 2, 2 / 3)
+    assert rows[2, 1] == (3, 1, 2, 1.0) and rows[4, 1] == (5, 1, 1, 1.0)
