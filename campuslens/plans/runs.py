@@ -150,14 +150,21 @@ def device_totals_run(spark: SparkSession, root: str, run_date=None, store: str
     return _summary(spark, written)
 
 
-def daily_usage_run(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+def daily_usage_run(
+    spark: SparkSession, root: str, run_date=None, store: str | None = None, stay_config: str | None = None
+) -> DataFrame:
     """Per-user usage of the day, the usage totals and the stay-time buckets.
 
+    The text file ``stay_config`` holds one row with the edges of the buckets and the suffix of the last one's label.
+
     The totals go on from the stored history of the days before ``D``, to which late sessions are added.  Sessions
     settled on ``D`` count under the day's cap now and join the history for the next run.
     """
     t, T, store = _setup(spark, root, store, run_date, "daily_usage_run")
     d = report_day(T)
+    edges, suffix = audience.DEFAULT_STAY_EDGES, ""
+    if stay_config:
+        edges, suffix = audience.parse_stay_config(spark.read.text(stay_config).first()["value"])
     history_root = f"{store}/usage_history"
     previous = sinks.read_snapshot(spark, history_root, d)
     facts = _Facts(
@@ -175,7 +182,7 @@ def daily_usage_run(spark: SparkSession, root: str, run_date=None, store: str |
         T,
         {
             "user_usage_daily": lifecycle.user_usage_daily(t.app_sessions, t.app_users, T),
-            "stay_time_buckets": audience.stay_time_buckets(t.app_sessions, T),
+            "stay_time_buckets": audience.stay_time_buckets(t.app_sessions, T, edges, suffix=suffix),
         },
     )
     return summary.unionByName(_summary(spark, [("user_usage_totals", totals_path, totals.schema)]))

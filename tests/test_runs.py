@@ -143,3 +143,14 @@ def test_forecast_without_launches_or_history(spark):
     assert forecast.return_forecast(none, T).collect() == []
     one = spark.createDataFrame([("u", dt.datetime(2025, 11, 30, 8))], none.schema)
     assert 0 <= forecast.return_forecast(one, T).first().return_probability <= 1
+
+
+def test_stay_time_edges_come_from_the_configuration_row(spark, tmp_path):
+    (tmp_path / "edges.txt").write_text("0, 5, 20, 60, 120, 240, 600, 1200, +\n")
+    root, store = data_dir("odd"), str(tmp_path / "store")
+    runs.daily_usage_run(spark, root, T, store, str(tmp_path / "edges.txt")).collect()
+    stored = spark.read.parquet(f"{store}/stay_time_buckets/report_date={D}")
+    edges = (0, 5, 20, 60, 120, 240, 600, 1200)
+    expected = audience.stay_time_buckets(spark.read.parquet(f"{root}/app_sessions.parquet"), T, edges, suffix="+")
+    assert spark_rows(stored) == spark_rows(expected.drop("report_date"))
+    assert "0~5秒" in str(stored.collect())
