@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from campuslens.operators import recommend
 from campuslens.sources import ingest
 from campuslens.sources.lines import parse_login_messages
-from campuslens.sources.sinks import is_file, new_work_dir, path_exists, write_partitions
+from campuslens.sources.sinks import is_file, new_work_dir, path_exists, replace_day, write_partitions
 from campuslens.sources.tables import load, table_path
 
 # --- sources ------------------------------------------------------------------
@@ -229,13 +229,12 @@ def recommend_batch(
         f"{kind.id_col} long, item_time timestamp_ntz",
         lambda rows: rows.groupBy(kind.id_col).agg(F.max("item_time").alias("item_time")),
     )
-    # the batch's candidates feed both the item and the audience writes
-    cands = recommend.all_candidates(interests, stored, catalogue, reads, kind).persist()
-    items, audience = recommend.publish(cands, kind, published)
+    found = recommend.candidate_ranges(interests, stored, catalogue, reads, kind)
+    items, audience = recommend.publish_ranges(found, kind, published)
     _write_batch(interests, batch_id, interests_path)
     _write_batch(items, batch_id, items_path)
-    _write_batch(audience, batch_id, audience_path)
-    cands.unpersist()
+    # by far the most rows, which are written where they arise
+    replace_day(audience, audience_path, "batch_id", batch_id, [])
     interests.unpersist()
 
 
@@ -322,17 +321,20 @@ def _recommend_over_folder(spark: SparkSession, root: str, kind: recommend.ItemK
     return f"{work}/out"
 
 
+def _recommended(spark: SparkSession, root: str, kind: recommend.ItemKind) -> DataFrame:
+    """The distinct audience over the whole stream; a batch writes each pair once, so only several can repeat one."""
+    path = f"{_recommend_over_folder(spark, root, kind)}/audience"
+    rows = _read_or_empty(spark, path, f"{kind.id_col} bigint, user_id string, batch_id int")
+    several = rows.select("batch_id").distinct().count() > 1
+    pairs = rows.select(kind.id_col, "user_id")
+    return pairs.distinct() if several else pairs
+
+
 def stream_article_recommendations(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """The distinct ``(article_id, user_id)`` audience recommended over the whole stream."""
-    out = _recommend_over_folder(spark, root, recommend.ARTICLE)
-    return _read_or_empty(spark, f"{out}/audience", "article_id bigint, user_id string").select(
-        "article_id", "user_id"
-    ).distinct()
+    return _recommended(spark, root, recommend.ARTICLE)
 
 
 def stream_topic_recommendations(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """The distinct ``(topic_id, user_id)`` audience recommended over the whole stream."""
-    out = _recommend_over_folder(spark, root, recommend.TOPIC)
-    return _read_or_empty(spark, f"{out}/audience", "topic_id bigint, user_id string").select(
-        "topic_id", "user_id"
-    ).distinct()
+    return _recommended(spark, root, recommend.TOPIC)
