@@ -84,6 +84,21 @@ def test_copied_strings_equal_a_direct_search(spark, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == removed(texts, list, 50, bytes)
 
 
+def test_copied_strings_around_a_frequent_phrase(spark):
+    phrase = "a phrase that many texts have in common"
+    texts = [f"{prose(i % 7, 9)} {phrase} {prose(i % 5, 9)}" for i in range(60)]
+    rows = suffixes.remove_copied_strings(table(spark, texts), bucket_rows=100, crowd=2).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == removed(texts, list, 50, bytes)
+
+
+def test_copied_strings_store_less_than_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("campuslens.llm.common.shared_dir", lambda _: str(tmp_path))
+    texts = [prose(i, 4000) for i in range(40)]
+    suffixes.remove_copied_strings(table(spark, texts)).collect()
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 2
+
+
 def test_blind_tries_order_and_group():
     pick = random.Random(5)
     for _ in range(50):
