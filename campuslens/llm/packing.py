@@ -46,9 +46,30 @@ class WordTokenizer:
         self.cache_words = cache_words
         self.words: dict[str, bytes] = {"": b""}
         self.reused: set[str] = set()
+        self.stored: tuple[str, bytes, np.ndarray] | None = None
+
+    def store(self) -> None:
+        """Keep words that came up again in three long values until the next text, and free all others.
+
+        Many small objects would keep the memory around them from being returned.
+        """
+        if self.stored is None:
+            kept = [w for w in islice(self.reused, self.cache_words // 2) if w]
+            ids = [self.words[w] for w in kept]
+            self.stored = " ".join(kept), b"".join(ids), np.fromiter(map(len, ids), np.int32, len(ids))
+            self.words, self.reused = {"": b""}, set()
+
+    def _restore(self) -> None:
+        if self.stored is not None:
+            (words, data, sizes), self.stored = self.stored, None
+            ends = np.cumsum(sizes, dtype=np.int64)
+            for word, begin, end in zip(words.split(" "), (ends - sizes).tolist(), ends.tolist(), strict=False):
+                self.words[word] = data[begin:end]
+            self.reused = set(self.words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
+        self._restore()
         if len(self.words) > self.cache_words:
             # Words that came up again stay, half of the cache at most; most others occur once.
             self.words = {"": b""} | {w: self.words[w] for w in islice(self.reused, self.cache_words // 2)}
@@ -181,6 +202,7 @@ def pack(
                         ids, chunk, held = [], [], 0
         if chunk:
             yield flush()
+        tokenizer.store()
 
     return texts(docs, id_col, text_col).mapInArrow(releasing(packed), SCHEMA)
 

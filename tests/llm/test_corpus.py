@@ -284,6 +284,17 @@ def test_a_full_word_cache_changes_no_ids():
     assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
 
 
+def test_tokenizer_gives_equal_ids_after_it_was_stored():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [prose(4, 300), "", "one, two.  3,000 \u00e9t\u00e9?!"]
+    tokenizer = packing.WordTokenizer(path)
+    first = tokenizer.encode(texts)
+    assert tokenizer.encode(texts) == first
+    tokenizer.store()
+    assert tokenizer.words == {"": b""}
+    assert tokenizer.encode(texts) == first
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
