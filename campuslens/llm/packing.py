@@ -8,9 +8,11 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ SCHEMA = (
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Lower-casing these letters depends on their neighbours or makes two characters of one.
 CONTEXTUAL_CASE = ("Σ", "İ")
+# Small Latin, Greek and Cyrillic letters: words of them are one piece each, and normalizing text leaves them as they are.
+LETTERS = "".join(c for c in map(chr, range(ord("a"), 0x530)) if c.isalpha() and c.islower() and normalize("NFC", c) == c)
 SIGNS = ".,;:!?*&%$#"
 
 
@@ -37,9 +41,14 @@ class WordTokenizer:
 
     def __init__(self, path: str, cache_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # the same vocabulary and merges, without the search for pieces
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -74,44 +83,73 @@ class WordTokenizer:
             # Words that came up again stay, half of the cache at most; most others occur once.
             self.words = {"": b""} | {w: self.words[w] for w in islice(self.reused, self.cache_words // 2)}
             self.reused = set()
-        split = [
-            (t if any(c in t for c in CONTEXTUAL_CASE) else t.lower()).replace("\n", " ").split(" ") for t in texts
-        ]
-        used = set().union(*split)
-        new = used.difference(self.words)
-        self.reused |= used - new
-        # Letters and the signs after them are separate pieces, so known letters need no new encoding.
-        ended = {}
-        for word in new:
-            letters = word.rstrip(SIGNS)
-            if len(letters) < len(word) and letters.isalpha():
-                ended[word] = letters, word[len(letters) :]
-        parts = new.difference(ended).union(*ended.values()).difference(self.words)
-        self._learn(list(parts))
-        for word, (letters, signs) in ended.items():
-            self.words[word] = self.words[letters] + self.words[signs]
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
+        lowered = [(t if any(c in t for c in CONTEXTUAL_CASE) else t.lower()).replace("\n", " ") for t in texts]
+        split = pc.split_pattern(pa.array(lowered, pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        used = _strings(coded.dictionary)
+        ids = list(map(self.words.get, used))
+        new = [known is None for known in ids]
+        self.reused.update(w for w, known in zip(used, ids, strict=True) if known is not None)
+        self._learn(coded.dictionary.filter(pa.array(new, pa.bool_())))
+        ids = [known or self.words[w] for w, known in zip(used, ids, strict=True)]
+        return self._joined(ids, coded.indices.to_numpy(), split.offsets.to_numpy())
+
+    @staticmethod
+    def _joined(ids: list[bytes], words: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """The ids of texts of which the words, numbers in ``ids``, lie between ``bounds``."""
+        known = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, size = (np.cumsum(sizes) - sizes)[words], sizes[words]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        joined = known[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], size)]
+        ends = ends[bounds - bounds[0]].tolist()
+        return [joined[begin:end].tobytes() for begin, end in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Letters and the signs after them are separate pieces, so known letters need no new encoding."""
+        letters = pc.utf8_rtrim(words, characters=SIGNS)
+        plain = pc.match_substring_regex(letters, f"^[{LETTERS}]+$")
+        whole, letters = _strings(words.filter(plain)), _strings(letters.filter(plain))
+        ended = [(w, part, w[len(part) :]) for w, part in zip(whole, letters, strict=True) if len(w) > len(part)]
+        self._encode_plain([w for w in set(letters) if w not in self.words])
+        signs = {sign for _, _, sign in ended}.difference(self.words)
+        self._encode_words(list(signs.union(_strings(words.filter(pc.invert(plain))))))
+        for word, part, sign in ended:
+            self.words[word] = self.words[part] + self.words[sign]
+
+    def _encode_plain(self, words: list[str]) -> None:
+        for at in range(0, len(words), 20_000):
+            batch = words[at : at + 20_000]
+            ids = np.asarray(self._ids(self.plain, " ".join(batch)), "<u4")
+            self._keep(batch, ids, np.flatnonzero(self.ends_piece[ids]) + 1)
+
+    def _encode_words(self, words: list[str]) -> None:
         """Encode words in long strings, then cut the ids where each word's last piece ends."""
         for at in range(0, len(words), 20_000):
             batch = words[at : at + 20_000]
             plain = [w for w in batch if "<|" not in w]
             pieces = np.fromiter((1 if w.isalpha() else len(PIECES.findall(w)) for w in plain), np.int64, len(plain))
-            ids = np.asarray(self._ids(" ".join(plain)), "<u4")
+            ids = np.asarray(self._ids(self.tokenizer, " ".join(plain)), "<u4")
             ends = np.flatnonzero(self.ends_piece[ids]) + 1
             if len(ends) == pieces.sum():
-                stops = np.concatenate(([0], ends))[np.cumsum(pieces)] * 4
-                data, begin = ids.tobytes(), 0
-                for word, stop in zip(plain, stops.tolist(), strict=True):
-                    self.words[word] = data[begin:stop]
-                    begin = stop
+                self._keep(plain, ids, np.concatenate(([0], ends))[np.cumsum(pieces)])
                 batch = [w for w in batch if "<|" in w]
             for word in batch:
-                self.words[word] = np.asarray(self._ids(word), "<u4").tobytes()
+                self.words[word] = np.asarray(self._ids(self.tokenizer, word), "<u4").tobytes()
+
+    def _keep(self, words: list[str], ids: np.ndarray, stops: np.ndarray) -> None:
+        data, begin = ids.tobytes(), 0
+        for word, stop in zip(words, (stops * 4).tolist(), strict=True):
+            self.words[word] = data[begin:stop]
+            begin = stop
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 @lru_cache(maxsize=1)
@@ -190,8 +228,8 @@ def pack(
             return _batch(rows)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 strings = [t.decode("utf-8", "replace") for t in part.column(1).to_pylist()]
                 for doc_id, encoded in zip(part.column(0).to_pylist(), tokenizer.encode(strings), strict=True):
                     ids.append(doc_id)

@@ -284,6 +284,17 @@ def test_a_full_word_cache_changes_no_ids():
     assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
 
 
+def test_words_found_apart_have_the_ids_of_their_text():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(3)
+    parts = ["a", "e\u0301", "\u00df", "\u03a3", "\u03c2", "\u0130", "\u0439", "\uac00", "5", "\u00b2", "'s", "...", ",", "?", "_", "\n", " ", "<|endoftext|>"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    whole = tokenizer.tokenizer.encode_batch_fast(odd, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(odd)] == [text.ids for text in whole]
+    letters = " ".join(packing.LETTERS)
+    assert tokenizer.plain.encode(letters).ids == tokenizer.tokenizer.encode(letters).ids
+
+
 def test_tokenizer_gives_equal_ids_after_it_was_stored():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [prose(4, 300), "", "one, two.  3,000 \u00e9t\u00e9?!"]
