@@ -298,32 +298,51 @@ def uptake_of_ranges(found: Ranges, openings: DataFrame, kind: ItemKind) -> Data
 
 # Articles of one reader that a task pairs with all others of the reader.
 PAIRED_ARTICLES = 500
+# Readers of more articles than that whose articles are compared by their numbers of readers instead.
+BUSIEST_READERS = 4
 
 
 def related_articles(openings: DataFrame, articles: DataFrame, reads: DataFrame, most: int = 10) -> DataFrame:
     """For each article the others with the most readers in common, as a share of the readers of either.
 
-    A reader counts once per article, so the pairs of one reader are bounded by the catalogue.  Readers of very many
-    articles, such as a shared account, are split: each task pairs some of their articles with all of them.
+    A reader counts once per article.  The busiest readers, such as a shared account, may have read most of the
+    catalogue, so their articles are not all paired.  Articles that only these readers share are the more alike the
+    fewer readers they have, so those with the fewest are enough.  Other readers of very many articles are split: each
+    task pairs some of their articles with all of them.
     """
+    spark = articles.sparkSession
     known = articles.select(F.col("article_id").alias("item_id")).distinct()
-    stored = reads.where((F.col("item_kind") == ARTICLE.name) & (F.col("user_id") != "")).select("user_id", "item_id")
-    readers = openings.select("user_id", "item_id").unionByName(stored.join(known, "item_id", "left_semi")).distinct()
-    sizes = readers.groupBy("item_id").agg(F.count(F.lit(1)).alias("readers"))
-    parts = readers.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PAIRED_ARTICLES).alias("parts"))
+    listed = reads.where((F.col("item_kind") == ARTICLE.name) & (F.col("user_id") != "")).select("user_id", "item_id")
+    found = openings.select("user_id", "item_id").unionByName(listed.join(known, "item_id", "left_semi")).distinct()
+    path = new_work_dir(spark, "readers")
+    found.write.parquet(path)
+    readers = spark.read.schema(found.schema).parquet(path)
+
+    read = readers.groupBy("user_id").agg(F.count(F.lit(1)).alias("read"))
+    many = read.where(F.col("read") > PAIRED_ARTICLES).orderBy(F.desc("read"), "user_id").limit(BUSIEST_READERS)
+    busiest = [row["user_id"] for row in many.collect()]
+    bit = sum((F.when(F.col("user_id") == user, 1 << n).otherwise(0) for n, user in enumerate(busiest)), F.lit(0))
+    sizes = readers.groupBy("item_id").agg(F.count(F.lit(1)).alias("readers"), F.sum(bit).alias("busy"))
+
+    parts = read.where(~F.col("user_id").isin(busiest)).select("user_id", F.ceil(F.col("read") / PAIRED_ARTICLES).alias("parts"))
     split = readers.join(parts, "user_id")
     left = split.select("user_id", F.pmod(F.xxhash64("item_id"), "parts").alias("part"), F.col("item_id").alias("article_id"))
     right = split.select(
         "user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("item_id").alias("related_id")
     )
+    paired = left.join(right, ["user_id", "part"]).where(F.col("article_id") < F.col("related_id"))
     common = (
-        left.join(right, ["user_id", "part"])
-        .where(F.col("article_id") < F.col("related_id"))
+        paired.select("article_id", "related_id", F.lit(1).alias("shared"))
+        .unionByName(_least_read(sizes.where("busy > 0"), most + 1))
         .groupBy("article_id", "related_id")
-        .agg(F.count(F.lit(1)).alias("common_readers"))
+        .agg(F.sum("shared").alias("shared"))
     )
-    pairs = common.join(sizes.toDF("article_id", "_a"), "article_id").join(sizes.toDF("related_id", "_b"), "related_id")
-    alike = pairs.withColumn("similarity", F.col("common_readers") / (F.col("_a") + F.col("_b") - F.col("common_readers")))
+    pairs = common.join(sizes.toDF("article_id", "_a", "_busy_a"), "article_id").join(
+        sizes.toDF("related_id", "_b", "_busy_b"), "related_id"
+    )
+    alike = pairs.withColumn(
+        "common_readers", F.col("shared") + F.bit_count(F.col("_busy_a").bitwiseAND(F.col("_busy_b")))
+    ).withColumn("similarity", F.col("common_readers") / (F.col("_a") + F.col("_b") - F.col("common_readers")))
     columns = ["common_readers", "similarity"]
     turned = F.struct(F.col("related_id").alias("article_id"), F.col("article_id").alias("related_id"))
     both = F.array(F.struct("article_id", "related_id"), turned)
@@ -335,3 +354,17 @@ def related_articles(openings: DataFrame, articles: DataFrame, reads: DataFrame,
         .where(F.col("position") <= most)
         .select("article_id", "related_id", "position", *columns)
     )
+
+
+def _least_read(sizes: DataFrame, most: int) -> DataFrame:
+    """Each article paired with the ``most`` least read ones of every set of busiest readers that shares one with it.
+
+    ``busy`` holds a bit for each busiest reader of the article, so there are few different sets.
+    """
+    ranked = Window.partitionBy("busy").orderBy("readers", "item_id")
+    least = sizes.withColumn("_place", F.row_number().over(ranked)).where(F.col("_place") <= most)
+    other = F.broadcast(least.select(F.col("item_id").alias("_other"), F.col("busy").alias("_busy")))
+    shares = (F.col("busy").bitwiseAND(F.col("_busy")) != 0) & (F.col("item_id") != F.col("_other"))
+    return sizes.join(other, shares).select(
+        F.least("item_id", "_other").alias("article_id"), F.greatest("item_id", "_other").alias("related_id"), F.lit(0).alias("shared")
+    )

@@ -1,6 +1,7 @@
 """Small hand-built inputs (made up for the test) with known answers, including odd rows (nulls, repeats, ties)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -501,3 +502,22 @@ def test_related_articles_with_a_reader_split_over_tasks(spark, monkeypatch):
     assert len(rows) == 10
     assert rows[1, 1] == (2, 1, 2, 2 / 3) and rows[1, 2] == (3, 2, 2, 2 / 3)
     assert rows[2, 1] == (3, 1, 2, 1.0) and rows[4, 1] == (5, 1, 1, 1.0)
+
+
+def test_related_articles_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Three readers of most articles, of which two count as the busiest, among readers of a few."""
+    rng = random.Random(3)
+    read = {(f"busy{k}", n) for k in range(3) for n in rng.sample(range(60), 50 - 6 * k)}
+    read |= {(f"u{k}", n) for k in range(40) for n in rng.sample(range(60), 3)}
+    readers = {n: {user for user, item in read if item == n} for n in range(60)}
+    expected = set()
+    for a in readers:
+        shares = {b: len(readers[a] & readers[b]) for b in readers if b != a}
+        alike = sorted((-n / len(readers[a] | readers[b]), b, n) for b, n in shares.items() if n)
+        expected |= {(a, b, place, n, -share) for place, (share, b, n) in enumerate(alike[:4], 1)}
+    monkeypatch.setattr(recommend, "PAIRED_ARTICLES", 20)
+    monkeypatch.setattr(recommend, "BUSIEST_READERS", 2)
+    articles = spark.createDataFrame([(n,) for n in range(60)], "article_id long")
+    opened = spark.createDataFrame([(*pair, None) for pair in sorted(read)], "user_id string, item_id long, event_time timestamp_ntz")
+    reads = spark.createDataFrame([], "user_id string, item_kind string, item_id long")
+    assert {tuple(r) for r in recommend.related_articles(opened, articles, reads, most=4).collect()} == expected
